@@ -20,3 +20,19 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def job(fn):
+    """Mark a function of ``(spark, folder)`` as a job: it runs with the
+    session settings the jobs rely on (UTC time, ANSI arithmetic, adaptive
+    execution), whatever session it is given."""
+    import functools
+
+    from strata.session import apply_required_conf
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, folder: str, *args, **kwargs):
+        apply_required_conf(spark)
+        return fn(spark, folder, *args, **kwargs)
+
+    return run

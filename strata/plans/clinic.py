@@ -9,25 +9,29 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from strata.operators import clinic
-from strata.plans.catalog import read_table
+from strata.plans.catalog import job, read_table
 
 DEFAULT_AS_OF = "2026-09-30"
 DEFAULT_DATA_DATE = "2026-09-30"
 
 
+@job
 def dwd_patient(spark, folder, as_of: str = DEFAULT_AS_OF):
     return clinic.clean_patients(read_table(spark, folder, "patients"),
                                  F.lit(as_of).cast("date"))
 
 
+@job
 def dwd_department(spark, folder):
     return clinic.clean_departments(read_table(spark, folder, "departments"))
 
 
+@job
 def dwd_doctor(spark, folder):
     return clinic.clean_doctors(read_table(spark, folder, "doctors"))
 
 
+@job
 def dwd_medicine(spark, folder):
     return clinic.clean_medicines(read_table(spark, folder, "medicines"))
 
@@ -38,10 +42,12 @@ def _clinic(spark, folder, flags=False, doctor_key="doctor_id"):
                                 with_match_flags=flags)
 
 
+@job
 def dwd_clinic(spark, folder):
     return _clinic(spark, folder)
 
 
+@job
 def dwd_clinic_dept_join(spark, folder):
     return _clinic(spark, folder, doctor_key="dept_id").select(
         "clinic_id", "patient_id", "patient_name", "dept_id", "dept_name", "doctor_id",
@@ -56,39 +62,48 @@ def _prescriptions(spark, folder, flags=False):
                                      with_match_flags=flags)
 
 
+@job
 def dwd_prescription(spark, folder):
     return _prescriptions(spark, folder)
 
 
+@job
 def clinic_load_audit(spark, folder):
     return clinic.load_audit(_clinic(spark, folder, flags=True),
                              _prescriptions(spark, folder, flags=True))
 
 
+@job
 def patient_visit_stats(spark, folder):
     return clinic.patient_visit_stats(dwd_clinic(spark, folder))
 
 
+@job
 def patient_frequent_department(spark, folder):
     return clinic.frequent_department(dwd_clinic(spark, folder))
 
 
+@job
 def patient_frequent_doctor(spark, folder):
     return clinic.frequent_doctor(dwd_clinic(spark, folder))
 
 
+@job
 def patient_main_diagnosis(spark, folder):
     return clinic.main_diagnosis(dwd_clinic(spark, folder))
 
 
+@job
 def patient_prescription_totals(spark, folder):
     return clinic.prescription_totals(dwd_prescription(spark, folder))
 
 
+@job
 def dws_patient_clinic_summary(spark, folder):
     return clinic.patient_summary(dwd_clinic(spark, folder), dwd_prescription(spark, folder))
 
 
+@job
 def patient_summary_for_date(spark, folder, data_date: str = DEFAULT_DATA_DATE):
     return clinic.patient_summary_for_date(dwd_clinic(spark, folder),
                                            dwd_prescription(spark, folder), data_date)
