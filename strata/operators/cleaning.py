@@ -38,23 +38,25 @@ def valid_order_status(decoded: DataFrame) -> DataFrame:
                  .withColumn("channel", normalize_code("channel")))
 
 
-def clean_order_status(decoded: DataFrame, etl_time: Column | None = None) -> DataFrame:
+def clean_order_status(decoded: DataFrame, etl_time: Column | None = None,
+                       cuts: list | None = None) -> DataFrame:
     """Cleaned status detail rows.
 
     Validate, then normalise, then deduplicate per (order, status): a row
     passes when it is the first of its pair or strictly newer than every
     earlier row of the pair, so exact re-sends and older repeats drop while a
     newer repeat passes.  ``etl_time`` defaults to the processing time.
+    ``cuts`` split arrival order into chunks for the running comparison.
     """
-    kept = keep_newer(valid_order_status(decoded), ["order_id", "status"])
+    kept = keep_newer(valid_order_status(decoded), ["order_id", "status"], cuts=cuts)
     stamp = etl_time if etl_time is not None else F.current_timestamp()
     return kept.select(*ORDER_STATUS_COLUMNS, stamp.alias("etl_time"))
 
 
-def clean_order_paid(decoded: DataFrame) -> DataFrame:
+def clean_order_paid(decoded: DataFrame, cuts: list | None = None) -> DataFrame:
     """Cleaned payments: validate each row, then keep newer repeats per order."""
     valid = valid_rows(tag_rejects(decoded, "order_paid_log"))
-    return keep_newer(valid, ["order_id"]).select(*ORDER_PAID_COLUMNS)
+    return keep_newer(valid, ["order_id"], cuts=cuts).select(*ORDER_PAID_COLUMNS)
 
 
 def clean_user_click(decoded: DataFrame, keys: list[str] = CLICK_KEYS) -> DataFrame:
@@ -73,12 +75,12 @@ def clean_user_register(decoded: DataFrame) -> DataFrame:
     return keep_first(valid, ["user_id"], "msg_seq")
 
 
-def user_dimension_changelog(decoded: DataFrame) -> DataFrame:
+def user_dimension_changelog(decoded: DataFrame, cuts: list | None = None) -> DataFrame:
     """User dimension change log: per user in arrival order, a valid
     registration passes when it is the first or strictly earlier than all
     earlier ones, so the earliest registration wins."""
     valid = valid_rows(tag_rejects(decoded, "user_register_log")).select(*USER_DIM_COLUMNS)
-    return keep_earlier(valid, ["user_id"])
+    return keep_earlier(valid, ["user_id"], cuts=cuts)
 
 
 def user_dimension_snapshot(decoded: DataFrame) -> DataFrame:

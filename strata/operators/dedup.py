@@ -39,9 +39,9 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str] | str = "msg_seq
 
 
 def _keep_by_running(df: DataFrame, keys: list[str], time_col: str, order_col: str,
-                     how: str) -> DataFrame:
+                     how: str, cuts: list | None) -> DataFrame:
     scanned = running_aggregate(df, time_col, order_col, how=how, keys=keys,
-                                inclusive=False, out_col="_prev")
+                                inclusive=False, out_col="_prev", cuts=cuts)
     prev = F.col("_prev")
     t = F.col(time_col)
     passes = prev.isNull() | ((t > prev) if how == "max" else (t < prev))
@@ -49,12 +49,14 @@ def _keep_by_running(df: DataFrame, keys: list[str], time_col: str, order_col: s
 
 
 def keep_newer(df: DataFrame, keys: list[str], time_col: str = "event_time",
-               order_col: str = "msg_seq") -> DataFrame:
-    """Rows that are the first of their key or strictly newer than all earlier ones."""
-    return _keep_by_running(df, keys, time_col, order_col, "max")
+               order_col: str = "msg_seq", cuts: list | None = None) -> DataFrame:
+    """Rows that are the first of their key or strictly newer than all earlier
+    ones.  ``cuts`` are chunk boundaries of ``order_col`` (see
+    ``strata.operators.scan``)."""
+    return _keep_by_running(df, keys, time_col, order_col, "max", cuts)
 
 
 def keep_earlier(df: DataFrame, keys: list[str], time_col: str = "event_time",
-                 order_col: str = "msg_seq") -> DataFrame:
+                 order_col: str = "msg_seq", cuts: list | None = None) -> DataFrame:
     """Rows that are the first of their key or strictly older than all earlier ones."""
-    return _keep_by_running(df, keys, time_col, order_col, "min")
+    return _keep_by_running(df, keys, time_col, order_col, "min", cuts)

@@ -12,24 +12,31 @@ DEFAULT_LATENESS_SECONDS = 7 * 60
 
 
 def cumulative_gmv(trade: DataFrame) -> DataFrame:
-    """Each summary window with the total GMV of all windows up to it."""
+    """Each summary window with the total GMV of all windows up to it.
+
+    The scan is chunked by calendar day of the window, so no extra pass is
+    needed to find chunk boundaries and each task holds one day of windows.
+    """
+    day = F.unix_date(F.to_date("window_start"))
     scanned = running_aggregate(trade.select("window_start", "window_end", "gmv"),
-                                "gmv", "window_start", how="sum", out_col="cumulative_gmv")
+                                "gmv", "window_start", how="sum", out_col="cumulative_gmv",
+                                chunk=day)
     return scanned.select("window_start", "window_end", "gmv", "cumulative_gmv")
 
 
-def purchase_running_gmv(behavior: DataFrame) -> DataFrame:
+def purchase_running_gmv(behavior: DataFrame, cuts: list | None = None) -> DataFrame:
     """Running total of purchase amounts in arrival order; a null amount adds
     0 and repeated messages count again."""
     purchases = behavior.filter(F.col("parse_ok") & (F.col("action") == "purchase")) \
         .select("msg_seq", "order_id", "user_id", "amount")
     scanned = running_aggregate(purchases, F.coalesce(F.col("amount"), F.lit(0)),
-                                "msg_seq", how="sum", out_col="running_gmv")
+                                "msg_seq", how="sum", out_col="running_gmv", cuts=cuts)
     return scanned.select("msg_seq", "order_id", "user_id", "amount", "running_gmv")
 
 
 def late_rows(ledger: DataFrame, width: str = "10 seconds",
-              lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+              lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+              cuts: list | None = None) -> DataFrame:
     """Rows that a streaming window aggregate with this lateness would drop.
 
     ``bound`` is the largest event time among rows that arrived earlier,
@@ -39,7 +46,7 @@ def late_rows(ledger: DataFrame, width: str = "10 seconds",
     staged = with_tumbling_window(ledger.select("msg_seq", "order_id", "event_time"),
                                   "event_time", width)
     scanned = running_aggregate(staged, "event_time", "msg_seq", how="max",
-                                inclusive=False, out_col="_prev_max")
+                                inclusive=False, out_col="_prev_max", cuts=cuts)
     bound = F.col("_prev_max") - F.make_dt_interval(secs=F.lit(lateness_seconds))
     return (scanned.withColumn("bound", bound)
                    .filter(F.col("window_end") <= F.col("bound"))

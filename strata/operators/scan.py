@@ -5,7 +5,8 @@ preceding frame.  Written naively, a global running total moves every row into
 one task, and a per-key running total moves a hot key's rows into one task.
 
 ``running_aggregate`` splits the order column into ranges ("chunks") of about
-equal row count, taken from approximate quantiles, and works in three steps:
+equal row count, taken from approximate quantiles, and works in three steps
+(when the input fits in one chunk it is a single window instead):
 
 1. total per (key, chunk): a partial aggregate, so a hot key shrinks before
    the shuffle;
@@ -44,20 +45,22 @@ def _numeric_order(df: DataFrame, order_col: str) -> Column:
     return F.col(order_col).cast("long")
 
 
-def chunk_boundaries(df: DataFrame, order_col: str, rows_per_chunk: int,
-                     max_chunks: int) -> list[int]:
-    """Sorted, distinct cut points splitting ``order_col`` into equal-count ranges."""
-    num = _numeric_order(df, order_col)
-    probs = [i / max_chunks for i in range(1, max_chunks)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx(num, probs, 10000).alias("q")).first()
-    n = row["n"] or 0
-    if n == 0 or not row["q"]:
+def chunk_boundaries(df: DataFrame, order_col: str, rows_per_chunk: int = 2_000_000,
+                     max_chunks: int = 1024) -> list[int]:
+    """Sorted, distinct cut points splitting ``order_col`` into ranges of
+    about ``rows_per_chunk`` rows (at most ``max_chunks`` ranges).
+
+    Counts the rows first (answered from Parquet footers when ``df`` is a bare
+    table scan) and runs the quantile pass only when more than one chunk is
+    needed.
+    """
+    n = df.count()
+    if n <= rows_per_chunk:
         return []
-    k = min(max_chunks, max(1, math.ceil(n / rows_per_chunk)))
-    step = max_chunks // k
-    cuts = [row["q"][i * step - 1] for i in range(1, k)]
-    return sorted(set(c for c in cuts if c is not None))
+    k = min(max_chunks, math.ceil(n / rows_per_chunk))
+    probs = [i / k for i in range(1, k)]
+    q = df.agg(F.percentile_approx(_numeric_order(df, order_col), probs, 10000)).first()[0]
+    return sorted(set(c for c in (q or []) if c is not None))
 
 
 def chunk_expression(value: Column, cuts: list[int]) -> Column:
@@ -87,31 +90,49 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
 def running_aggregate(df: DataFrame, value: Column | str, order_col: str,
                       how: str = "sum", keys: list[str] | tuple = (),
                       inclusive: bool = True, out_col: str = "running",
+                      cuts: list | None = None, chunk: Column | None = None,
                       rows_per_chunk: int = 2_000_000,
                       max_chunks: int = 1024) -> DataFrame:
     """Add ``out_col``: the ``how`` aggregate of ``value`` over rows of the same
     ``keys`` ordered by ``order_col`` up to this row (``inclusive``) or before
     it.  ``order_col`` must be unique within a key.  Nulls in ``value`` are
     skipped; with no value to aggregate the result is null.
+
+    Chunks come from ``chunk`` (a column that never decreases along
+    ``order_col``, such as the day of a time), else from ``cuts`` (see
+    ``chunk_boundaries``; cheapest when taken from the source table's order
+    column alone), else from quantiles of ``df`` itself, which costs one
+    extra pass over it.
     """
     agg = _AGGS[how]
     keys = list(keys)
     value = F.col(value) if isinstance(value, str) else value
-    cuts = chunk_boundaries(df, order_col, rows_per_chunk, max_chunks)
-    staged = (df.withColumn("_scan_v", value)
-                .withColumn("_chunk", chunk_expression(_numeric_order(df, order_col), cuts)))
-
-    totals = staged.groupBy(*keys, "_chunk").agg(agg("_scan_v").alias("_ctot"))
+    if chunk is None and cuts is None:
+        cuts = chunk_boundaries(df, order_col, rows_per_chunk, max_chunks)
+    end = 0 if inclusive else -1
+    if chunk is None and not cuts:
+        # Everything fits in one chunk: a single window, one shuffle, one pass.
+        # Without keys that window runs in one task, which the chunk size
+        # bounds (at most ``rows_per_chunk`` rows when the cuts were measured).
+        w = Window.partitionBy(*keys).orderBy(order_col) \
+            .rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(out_col, agg(value).over(w))
+
+    if chunk is None:
+        chunk = chunk_expression(_numeric_order(df, order_col), cuts)
+    staged = df.withColumn("_scan_v", value).withColumn("_chunk", chunk)
+    parts = keys + ["_chunk"]
+
+    totals = staged.groupBy(*parts).agg(agg("_scan_v").alias("_ctot"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_chunk", agg("_ctot").over(earlier).alias("_coff"))
-    if not keys:
-        # At most max_chunks rows: a proven bound, so ship it to every task.
+    offsets = totals.select(*parts, agg("_ctot").over(earlier).alias("_coff"))
+    if not keys and cuts is not None:
+        # At most len(cuts) + 1 rows: a proven bound, so ship it to every task.
         offsets = F.broadcast(offsets)
-    joined = _null_safe_join(staged, offsets, keys + ["_chunk"])
+    joined = _null_safe_join(staged, offsets, parts)
 
-    end = 0 if inclusive else -1
-    within_w = Window.partitionBy(*keys, "_chunk").orderBy(order_col) \
+    within_w = Window.partitionBy(*parts).orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, end)
     within = agg("_scan_v").over(within_w)
     off = F.col("_coff")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import approx, cleaning, funnels, products, running, trade
 from strata.operators.quality import reject_counts, tag_rejects
+from strata.operators.scan import chunk_boundaries
 from strata.plans.catalog import job, read_table
 from strata.sources.feeds import decode_feed
 from strata.sources.messages import to_messages
@@ -26,6 +27,12 @@ def decoded(spark: SparkSession, folder: str, feed: str, keep_text: bool = False
     return decode_feed(read_table(spark, folder, feed), feed, keep_text=keep_text)
 
 
+def arrival_cuts(spark: SparkSession, folder: str, feed: str) -> list[int]:
+    """Chunk boundaries of a feed's arrival order, from its ``msg_seq`` column
+    alone (no message is decoded for this)."""
+    return chunk_boundaries(read_table(spark, folder, feed).select("msg_seq"), "msg_seq")
+
+
 @job
 def ingest_order_status_log(spark, folder):
     """Typed order status messages; malformed ones flagged."""
@@ -57,7 +64,8 @@ def ingest_user_behavior(spark, folder):
 
 @job
 def dwd_order_status(spark, folder):
-    return cleaning.clean_order_status(decoded(spark, folder, "order_status_log"))
+    return cleaning.clean_order_status(decoded(spark, folder, "order_status_log"),
+                                       cuts=arrival_cuts(spark, folder, "order_status_log"))
 
 
 @job
@@ -67,7 +75,8 @@ def order_status_reject_counts(spark, folder):
 
 @job
 def dwd_order_paid(spark, folder):
-    return cleaning.clean_order_paid(decoded(spark, folder, "order_paid_log"))
+    return cleaning.clean_order_paid(decoded(spark, folder, "order_paid_log"),
+                                     cuts=arrival_cuts(spark, folder, "order_paid_log"))
 
 
 @job
@@ -101,7 +110,8 @@ def user_register_rejects(spark, folder):
 
 @job
 def dim_user_register_changelog(spark, folder):
-    return cleaning.user_dimension_changelog(decoded(spark, folder, "user_register_log"))
+    return cleaning.user_dimension_changelog(decoded(spark, folder, "user_register_log"),
+                                             cuts=arrival_cuts(spark, folder, "user_register_log"))
 
 
 @job
@@ -113,8 +123,10 @@ def dim_user_register_snapshot(spark, folder):
 def feed_quality_report(spark, folder):
     """Messages of each feed that were malformed, invalid, duplicate or accepted."""
     cleaners = {
-        "order_status_log": cleaning.clean_order_status,
-        "order_paid_log": cleaning.clean_order_paid,
+        "order_status_log": lambda d: cleaning.clean_order_status(
+            d, cuts=arrival_cuts(spark, folder, "order_status_log")),
+        "order_paid_log": lambda d: cleaning.clean_order_paid(
+            d, cuts=arrival_cuts(spark, folder, "order_paid_log")),
         "user_click_log": cleaning.clean_user_click,
         "user_register_log": cleaning.clean_user_register,
     }
@@ -167,12 +179,14 @@ def cumulative_gmv(spark, folder):
 
 @job
 def order_status_late_rows(spark, folder):
-    return running.late_rows(gmv_signed_ledger(spark, folder))
+    return running.late_rows(gmv_signed_ledger(spark, folder),
+                             cuts=arrival_cuts(spark, folder, "order_status_log"))
 
 
 @job
 def purchase_running_gmv(spark, folder):
-    return running.purchase_running_gmv(decoded(spark, folder, "user_behavior"))
+    return running.purchase_running_gmv(decoded(spark, folder, "user_behavior"),
+                                        cuts=arrival_cuts(spark, folder, "user_behavior"))
 
 
 @job

@@ -92,4 +92,9 @@ def decode_feed(raw: DataFrame, feed: str, keep_text: bool = False) -> DataFrame
         else:
             out.append(field(name).alias(name))
     keep = ["msg_seq", "msg_time", "parse_ok"] + (["msg_value"] if keep_text else [])
-    return staged.select(*keep, *out)
+    typed = staged.select(*keep, *out)
+    # Emit the decoded row through a one-row generator.  Filters on decoded
+    # columns then stay above the generator instead of being pushed into the
+    # scan with the JSON parse copied into every predicate, so each message is
+    # parsed exactly once.
+    return typed.select(F.inline(F.array(F.struct(*typed.columns))))
