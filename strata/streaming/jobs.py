@@ -1,0 +1,250 @@
+"""Structured Streaming forms of the cleaning, summary and report jobs.
+
+Sources are folders of raw feed files taken oldest first (a broker topic in a
+deployment, see ``strata.sources.feeds.read_feed_stream``).  Window
+aggregates run in *update* mode and every micro-batch is upserted by key into
+a ``VersionedTable``: a window is never counted twice, windows still open
+when the input ends are present with the rows seen so far, a replayed batch
+changes nothing and a restart resumes from the checkpoint.
+
+Lateness follows the batch rule of ``strata.operators.running.late_rows``: a
+row is too late when its window ends at or before the largest event time seen
+before it minus the allowed lateness.  Spark's watermark lags that bound by up
+to one micro-batch, so it may keep a row the rule calls late, but it never
+drops a row the rule keeps.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from strata.functions.ratios import ratio
+from strata.operators.cleaning import (CLICK_KEYS, ORDER_STATUS_COLUMNS, USER_CLICK_COLUMNS,
+                                       valid_order_status)
+from strata.operators.products import (BEHAVIOR_COLUMNS, PRODUCT_ATTRS, with_product_attrs)
+from strata.operators.quality import tag_rejects, valid_rows
+from strata.operators.trade import TRADE_COLUMNS, signed_ledger
+from strata.sources.feeds import decode_feed, read_feed_stream
+from strata.sources.tables import VersionedTable
+from strata.streaming.state import dedup_stream
+
+SHORT_WIDTH_SECONDS = 10
+TRADE_LATENESS_SECONDS = 7 * 60   # 2-minute watermark plus 5 minutes allowed lateness
+CLICK_LATENESS_SECONDS = 2 * 60
+ONE_DAY_MS = 24 * 3600 * 1000
+
+
+def _delta() -> Column:
+    return F.col("amount_delta")
+
+
+def _distinct_count(value: Column) -> Column:
+    # Exact distinct count inside a streaming aggregate (count_distinct is
+    # not supported there); the set is bounded by one short window's activity.
+    return F.size(F.collect_set(value))
+
+
+def _window_start(ts: str, width_seconds: int) -> Column:
+    ms = F.unix_millis(F.col(ts))
+    width = width_seconds * 1000
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(width)))
+
+
+# ------------------------------------------------------------------ cleaning
+
+def cleaned_order_status_stream(raw: DataFrame, ttl_ms: int | None = None) -> DataFrame:
+    """Decode, validate, normalise and deduplicate a status stream.  With
+    ``ttl_ms`` a key's state expires that long after its last write."""
+    valid = valid_order_status(decode_feed(raw, "order_status_log")).select(*ORDER_STATUS_COLUMNS)
+    return dedup_stream(valid, ["order_id", "status"], newer=True, ttl_ms=ttl_ms)
+
+
+def start_order_status_cleaning(spark: SparkSession, source: str, checkpoint: str,
+                                table_path: str, ttl_ms: int | None = ONE_DAY_MS,
+                                max_files_per_trigger: int = 1,
+                                available_now: bool = True) -> StreamingQuery:
+    """Continuous status cleaning into a Parquet table (exactly-once file
+    sink).  Deduplication state expires ``ttl_ms`` after its last write.
+
+    Expiry runs on processing-time timers, which keep scheduling empty
+    micro-batches; a finite (available-now) run therefore uses a child
+    session with empty batches turned off so that it ends with its input.
+    """
+    if available_now:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    cleaned = cleaned_order_status_stream(raw, ttl_ms).withColumn("etl_time", F.current_timestamp())
+    writer = (cleaned.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", table_path))
+    return _trigger(writer, available_now).start()
+
+
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+
+# ------------------------------------------------------------------ trade summary
+
+def trade_summary_updates(ledger: DataFrame, width_seconds: int = SHORT_WIDTH_SECONDS,
+                          lateness_seconds: int = TRADE_LATENESS_SECONDS) -> DataFrame:
+    """Streaming 10-second trade aggregate with a helper ``_payments`` count."""
+    pos = _delta() > 0
+    wm = ledger.withWatermark("event_time", f"{lateness_seconds} seconds")
+    g = wm.groupBy(F.window("event_time", f"{width_seconds} seconds")).agg(
+        F.sum(_delta()).alias("gmv"),
+        F.sum(F.when(_delta() < 0, -_delta()).otherwise(F.lit(0))).alias("refund_amount"),
+        _distinct_count(F.when(pos, F.col("order_id"))).alias("order_count"),
+        F.count_if(pos).alias("pay_user_count"),
+        _distinct_count(F.when(pos & (F.col("is_new_user") == 1), F.col("user_id"))).alias("new_user_count"),
+        _distinct_count(F.when(pos & (F.col("is_new_user") != 1), F.col("user_id"))).alias("old_user_count"),
+        F.count_if(pos).alias("_payments"))
+    return g.select(F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"),
+                    *TRADE_COLUMNS[2:], "_payments")
+
+
+def start_trade_summary(spark: SparkSession, source: str, checkpoint: str, table_path: str,
+                        max_files_per_trigger: int = 1, available_now: bool = True,
+                        lateness_seconds: int = TRADE_LATENESS_SECONDS) -> StreamingQuery:
+    """Status feed → cleaned statuses → signed ledger → 10-second trade
+    summary, upserted by window into ``table_path``.  Windows holding only
+    refunds are left out, as in the batch summary."""
+    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    updates = trade_summary_updates(signed_ledger(cleaned_order_status_stream(raw)),
+                                    lateness_seconds=lateness_seconds)
+    table = VersionedTable(spark, table_path, ["window_start"])
+    sink = table.foreach_batch(
+        lambda b: b.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS))
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
+    return _trigger(writer, available_now).start()
+
+
+# ------------------------------------------------------------------ product behaviour
+
+def product_behavior_updates(raw: DataFrame, width_seconds: int = SHORT_WIDTH_SECONDS,
+                             lateness_seconds: int = CLICK_LATENESS_SECONDS) -> DataFrame:
+    """Streaming click counts per product and window.
+
+    The watermark is set on the window start with the window width added to
+    the delay, so both the click dedup and the aggregate drop only rows whose
+    window ended before the lateness bound.
+    """
+    clicks = valid_rows(tag_rejects(decode_feed(raw, "user_click_log"), "user_click_log")) \
+        .select(*USER_CLICK_COLUMNS) \
+        .withColumn("window_start", _window_start("event_time", width_seconds))
+    wm = clicks.withWatermark("window_start", f"{lateness_seconds + width_seconds} seconds")
+    unique = wm.dropDuplicates(CLICK_KEYS + ["window_start"])
+    a = F.col("action")
+    return unique.groupBy("product_id", "window_start").agg(
+        F.count_if(a == "view").alias("count_view"),
+        F.count_if(a == "click").alias("count_click"),
+        F.count_if(a.isin("add_to_cart", "cart")).alias("count_cart"))
+
+
+def start_product_behavior(spark: SparkSession, source: str, dim: DataFrame, checkpoint: str,
+                           table_path: str, max_files_per_trigger: int = 1,
+                           available_now: bool = True) -> StreamingQuery:
+    """Click feed → product behaviour per 10 seconds with product attributes,
+    upserted by (product, window)."""
+    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    updates = product_behavior_updates(raw)
+    table = VersionedTable(spark, table_path, ["product_id", "window_start"])
+
+    def shape(batch: DataFrame) -> DataFrame:
+        b = batch.withColumn("window_end", F.col("window_start") + F.expr(
+            f"INTERVAL {SHORT_WIDTH_SECONDS} SECONDS"))
+        return with_product_attrs(b, dim).select(*BEHAVIOR_COLUMNS)
+
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch(shape)))
+    return _trigger(writer, available_now).start()
+
+
+# ------------------------------------------------------------------ product ranking
+
+RANKING_PUBLISHED_COLUMNS = ["product_id", "window_start", "window_end", "gmv", "refund_amount",
+                             "order_count", "pay_user_count", "refund_rate", "aov"]
+
+
+def product_trade_updates(ledger: DataFrame, width_seconds: int = SHORT_WIDTH_SECONDS,
+                          lateness_seconds: int = TRADE_LATENESS_SECONDS) -> DataFrame:
+    pos = _delta() > 0
+    wm = ledger.withWatermark("event_time", f"{lateness_seconds} seconds")
+    g = wm.groupBy("product_id", F.window("event_time", f"{width_seconds} seconds")).agg(
+        F.sum(_delta()).alias("product_gmv"),
+        F.sum(F.when(_delta() < 0, -_delta()).otherwise(F.lit(0))).alias("refund_amount"),
+        _distinct_count(F.when(pos, F.col("order_id"))).alias("order_count"),
+        _distinct_count(F.when(pos, F.col("user_id"))).alias("pay_user_count"),
+        F.count_if(pos).alias("_payments"))
+    return g.select("product_id", F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "product_gmv", "refund_amount",
+                    "order_count", "pay_user_count", "_payments")
+
+
+def _minute_rollup(short: DataFrame) -> DataFrame:
+    staged = short.withColumn("_m", F.window("window_start", "1 minute"))
+    rolled = staged.groupBy("product_id", F.col("_m.start").alias("window_start"),
+                            F.col("_m.end").alias("window_end")).agg(
+        F.sum("product_gmv").alias("gmv"), F.sum("refund_amount").alias("refund_amount"),
+        F.sum("order_count").alias("order_count"), F.sum("pay_user_count").alias("pay_user_count"))
+    gross = F.col("gmv") + F.col("refund_amount")
+    return rolled.select(*RANKING_PUBLISHED_COLUMNS[:7],
+                         ratio(F.col("refund_amount"), gross, 4).alias("refund_rate"),
+                         ratio(gross, F.col("order_count"), 2, precision=20).alias("aov"))
+
+
+def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, short_path: str,
+                          ranking_path: str, max_files_per_trigger: int = 1,
+                          available_now: bool = True) -> StreamingQuery:
+    """Status feed → product trade per 10 seconds (upserted into
+    ``short_path``) → per-minute ranking rows of the minutes touched by the
+    batch, recomputed from the 10-second table and upserted by (product,
+    minute) into ``ranking_path``.  Re-emitted windows replace, never add."""
+    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    updates = product_trade_updates(signed_ledger(cleaned_order_status_stream(raw)))
+    short = VersionedTable(spark, short_path, ["product_id", "window_start"])
+    ranking = VersionedTable(spark, ranking_path, ["product_id", "window_start"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("_payments") > 0).drop("_payments")
+        short.upsert(rows, version=batch_id + 1)
+        touched = rows.select("product_id",
+                              F.window("window_start", "1 minute").start.alias("_minute")).distinct()
+        current = short.read()
+        if current is None:
+            return
+        keyed = current.withColumn("_minute", F.window("window_start", "1 minute").start)
+        cond = (keyed["product_id"].eqNullSafe(touched["product_id"])
+                & (keyed["_minute"] == touched["_minute"]))
+        affected = keyed.join(touched, cond, "left_semi").drop("_minute")
+        ranking.upsert(_minute_rollup(affected), version=batch_id + 1)
+
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return _trigger(writer, available_now).start()
+
+
+# ------------------------------------------------------------------ progress
+
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped behind the watermark, over
+    the progress reports the query still holds."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
+
+
+def run_to_end(query: StreamingQuery, timeout_seconds: int = 600) -> StreamingQuery:
+    """Wait for an available-now query to finish, stopping it at the timeout."""
+    query.awaitTermination(timeout_seconds)
+    if query.isActive:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return query

@@ -10,6 +10,9 @@ sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 os.environ["TZ"] = "UTC"
+# Python workers (pandas stateful processors) import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [ROOT] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
 time.tzset()
 
 
