@@ -248,3 +248,77 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int = 600) -> StreamingQu
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
+
+
+# ------------------------------------------------------------------ funnel and dashboard
+
+FUNNEL_LATENESS_SECONDS = 10 * 60
+
+
+def cleaned_payment_stream(raw: DataFrame) -> DataFrame:
+    from strata.operators.cleaning import ORDER_PAID_COLUMNS
+
+    valid = valid_rows(tag_rejects(decode_feed(raw, "order_paid_log"), "order_paid_log"))
+    return dedup_stream(valid.select(*ORDER_PAID_COLUMNS), ["order_id"], newer=True)
+
+
+def valid_registration_stream(raw: DataFrame) -> DataFrame:
+    return valid_rows(tag_rejects(decode_feed(raw, "user_register_log"), "user_register_log")) \
+        .select("user_id", "msg_seq", "event_time")
+
+
+def start_user_funnel(spark: SparkSession, payment_source: str, register_source: str,
+                      checkpoint: str, table_path: str, max_files_per_trigger: int = 1,
+                      available_now: bool = True) -> StreamingQuery:
+    """Payment and registration feeds → conversions → per-10-second funnel
+    counts by payment time, upserted by window.  A payment waits in state
+    until its user's registration is known; the funnel aggregate's watermark
+    allows ``FUNNEL_LATENESS_SECONDS`` for such late pairs."""
+    from strata.streaming.state import conversion_stream
+
+    if available_now:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    pays = cleaned_payment_stream(read_feed_stream(spark, payment_source, max_files_per_trigger))
+    regs = valid_registration_stream(read_feed_stream(spark, register_source, max_files_per_trigger))
+    conv = conversion_stream(pays, regs)
+    counts = (conv.withWatermark("order_time", f"{FUNNEL_LATENESS_SECONDS} seconds")
+              .groupBy(F.window("order_time", f"{SHORT_WIDTH_SECONDS} seconds"))
+              .agg(F.count(F.lit(1)).alias("register_count"),
+                   F.count_if(F.col("is_converted")).alias("converted_count"))
+              .select(F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "register_count",
+                      "converted_count"))
+    table = VersionedTable(spark, table_path, ["window_start"])
+    writer = (counts.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch()))
+    return _trigger(writer, available_now).start()
+
+
+def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
+                            checkpoint: str, trade_path: str, dashboard_path: str,
+                            max_files_per_trigger: int = 1,
+                            available_now: bool = True) -> StreamingQuery:
+    """Status feed → 10-second trade summary (upserted into ``trade_path``);
+    each micro-batch refreshes the dashboard rows of its windows by joining
+    the funnel table kept by ``start_user_funnel`` as it is at that moment."""
+    from strata.operators.funnels import overall_dashboard
+
+    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    updates = trade_summary_updates(signed_ledger(cleaned_order_status_stream(raw)))
+    trade_table = VersionedTable(spark, trade_path, ["window_start"])
+    funnel_table = VersionedTable(spark, funnel_path, ["window_start"])
+    dashboard = VersionedTable(spark, dashboard_path, ["window_start"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS)
+        trade_table.upsert(rows, version=batch_id + 1)
+        funnel = funnel_table.read()
+        if funnel is None:
+            funnel = spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
+                                               "register_count long, converted_count long")
+        dashboard.upsert(overall_dashboard(rows, funnel), version=batch_id + 1)
+
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return _trigger(writer, available_now).start()

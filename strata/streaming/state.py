@@ -15,6 +15,7 @@ from typing import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -84,3 +85,90 @@ def dedup_stream(df: DataFrame, keys: list[str], newer: bool = True,
         outputStructType=df.schema,
         outputMode="Append",
         timeMode="ProcessingTime" if ttl_ms else "None")
+
+
+# Conversion rows emitted by the funnel processor.
+CONVERSION_SCHEMA = T.StructType([
+    T.StructField("msg_seq", T.LongType(), True),
+    T.StructField("order_id", T.LongType(), True),
+    T.StructField("user_id", T.LongType(), True),
+    T.StructField("register_time", T.TimestampType(), True),
+    T.StructField("order_time", T.TimestampType(), True),
+    T.StructField("is_converted", T.BooleanType(), True),
+])
+
+_PENDING_SCHEMA = T.StructType([
+    T.StructField("msg_seq", T.LongType(), True),
+    T.StructField("order_id", T.LongType(), True),
+    T.StructField("order_ns", T.LongType(), True),
+])
+
+
+class ConversionProcessor(StatefulProcessor):
+    """Per user: remember the first registration (by arrival) and pair each
+    payment with it.
+
+    Input rows carry ``kind`` ('registration' or 'payment'), ``msg_seq``,
+    ``order_id`` and ``event_time``.  A payment arriving before the user's
+    registration is known waits in state (expiring ``pending_ttl_ms`` after
+    it was stored); when the registration comes, waiting payments at or after
+    it are emitted.  A payment before the registration time gives no row.
+    """
+
+    def __init__(self, horizon_ms: int, pending_ttl_ms: int | None):
+        self.horizon_ns = horizon_ms * 1_000_000
+        self.pending_ttl_ms = pending_ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.registered = handle.getValueState("registered", _STATE_SCHEMA)
+        self.pending = handle.getListState("pending", _PENDING_SCHEMA, self.pending_ttl_ms)
+
+    def _row(self, user, seq, order, reg_ns, order_ns):
+        return (seq, order, user, pd.Timestamp(reg_ns), pd.Timestamp(order_ns),
+                order_ns - reg_ns <= self.horizon_ns)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("msg_seq", kind="stable")
+        times = pd.to_datetime(batch["event_time"]).astype("datetime64[ns]").astype("int64")
+        reg = self.registered.get()[0] if self.registered.exists() else None
+        out = []
+        for kind, seq, order, t in zip(batch["kind"], batch["msg_seq"], batch["order_id"], times):
+            if kind == "registration":
+                if reg is None:
+                    reg = int(t)
+                    self.registered.update((reg,))
+                    if self.pending.exists():
+                        for p_seq, p_order, p_ns in self.pending.get():
+                            if p_ns >= reg:
+                                out.append(self._row(user, p_seq, p_order, reg, p_ns))
+                        self.pending.clear()
+            elif reg is not None:
+                if int(t) >= reg:
+                    out.append(self._row(user, int(seq), int(order), reg, int(t)))
+            else:
+                self.pending.appendValue((int(seq), int(order), int(t)))
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in CONVERSION_SCHEMA.fields])
+
+    def close(self) -> None:
+        pass
+
+
+def conversion_stream(payments: DataFrame, registrations: DataFrame,
+                      horizon_ms: int = 30 * 60 * 1000,
+                      pending_ttl_ms: int | None = 24 * 3600 * 1000) -> DataFrame:
+    """Streaming form of ``strata.operators.funnels.conversions`` over cleaned
+    payments and valid registrations (the processor keeps each user's first
+    registration by arrival)."""
+    cols = ["user_id", "msg_seq", "order_id", "event_time"]
+    pay = payments.select(*cols, F.lit("payment").alias("kind"))
+    reg = registrations.select("user_id", "msg_seq", F.lit(None).cast("long").alias("order_id"),
+                               "event_time", F.lit("registration").alias("kind"))
+    both = pay.unionByName(reg)
+    both.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return both.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=ConversionProcessor(horizon_ms, pending_ttl_ms),
+        outputStructType=CONVERSION_SCHEMA,
+        outputMode="Append",
+        timeMode="ProcessingTime" if pending_ttl_ms else "None")
