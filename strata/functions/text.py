@@ -66,3 +66,19 @@ def standard_gender(col: Column | str) -> Column:
     return (F.when(c.isin(MALE_CODES), F.lit(MALE))
             .when(c.isin(FEMALE_CODES), F.lit(FEMALE))
             .otherwise(F.lit(OTHER_GENDER)))
+
+
+def typed_product_attrs(category_id: Column | str, price: Column | str) -> tuple[Column, Column]:
+    """Typed category id and price from a text-valued product lookup.
+
+    Category id: null or the text 'null' give null, else a long.  Price: null
+    or empty give null; text that is not a number gives 0.
+    """
+    cat = F.col(category_id) if isinstance(category_id, str) else category_id
+    pr = F.col(price) if isinstance(price, str) else price
+    typed_cat = F.when(cat.isNull() | (cat == "null"), F.lit(None).cast("long")) \
+        .otherwise(cat.try_cast("long"))
+    typed_price = (F.when(pr.isNull() | (pr == ""), F.lit(None).cast("decimal(10,2)"))
+                   .otherwise(F.coalesce(pr.try_cast("decimal(10,2)"),
+                                         F.lit(0).cast("decimal(10,2)"))))
+    return typed_cat, typed_price

@@ -307,3 +307,25 @@ def patient_summary_for_date(clinic: DataFrame, rx: DataFrame, data_date: str) -
                           F.coalesce("total_medicine_count", F.lit(0)).cast("long"))
               .withColumn("data_date", F.lit(data_date)))
     return out.select(*DATED_SUMMARY_COLUMNS)
+
+
+def frequent_department_ranked(clinic: DataFrame) -> DataFrame:
+    """Ranking form of ``frequent_department``: count per department, then keep
+    rank 1 per patient (most visits, then larger id, then larger name).
+    Spark plans the rank filter with a per-task group limit, so each task
+    ships one candidate per patient; the result equals the aggregate form."""
+    from pyspark.sql import Window
+
+    counted = clinic.groupBy("patient_id", "dept_id", "dept_name").agg(
+        F.count(F.lit(1)).alias("visit_count"))
+    w = Window.partitionBy("patient_id").orderBy(
+        F.col("visit_count").desc(), F.col("dept_id").desc_nulls_last(),
+        F.col("dept_name").desc_nulls_last())
+    return (counted.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+            .select("patient_id", F.col("dept_id").alias("frequent_dept_id"),
+                    F.col("dept_name").alias("frequent_dept_name"), "visit_count"))
+
+
+def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows by ``order`` (a stable look at a table)."""
+    return df.orderBy(*order).limit(n)

@@ -98,3 +98,23 @@ def decode_feed(raw: DataFrame, feed: str, keep_text: bool = False) -> DataFrame
     # scan with the JSON parse copied into every predicate, so each message is
     # parsed exactly once.
     return typed.select(F.inline(F.array(F.struct(*typed.columns))))
+
+
+def read_topic_stream(spark: SparkSession, servers: str, topic: str,
+                      starting_offsets: str = "earliest") -> DataFrame:
+    """Read a broker topic as a raw feed stream: committed records only, from
+    the earliest offset, as ``msg_seq`` (offset), ``msg_key``, ``msg_value``
+    and ``msg_time``.  Needs the Spark Kafka connector on the classpath.
+    Offsets order records within one topic partition, which is how producers
+    keyed by order or user keep a key's messages in order.
+    """
+    records = (spark.readStream.format("kafka")
+               .option("kafka.bootstrap.servers", servers)
+               .option("subscribe", topic)
+               .option("startingOffsets", starting_offsets)
+               .option("kafka.isolation.level", "read_committed")
+               .load())
+    return records.select(F.col("offset").alias("msg_seq"),
+                          F.col("key").cast("string").alias("msg_key"),
+                          F.col("value").cast("string").alias("msg_value"),
+                          F.col("timestamp").alias("msg_time"))

@@ -34,3 +34,11 @@ def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None
     ``format("kafka")`` and a ``topic`` option; both are at-least-once.
     """
     messages.select("msg_key", "msg_value").write.mode(mode).json(path)
+
+
+def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish messages to a broker topic (at least once).  Needs the Spark
+    Kafka connector on the classpath."""
+    (messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).save())

@@ -92,6 +92,26 @@ class VersionedTable:
         """A ``foreachBatch`` function that upserts each micro-batch as version
         batch id + 1, so a replayed batch is skipped."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            rows = transform(batch) if transform else batch
-            self.upsert(rows, version=batch_id + 1)
+            # The upsert reads the batch twice (keys and rows); keep it
+            # rather than recompute the stateful plan behind it.
+            batch.persist()
+            try:
+                rows = transform(batch) if transform else batch
+                self.upsert(rows, version=batch_id + 1)
+            finally:
+                batch.unpersist()
         return write
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict | None = None,
+                      batch_size: int = 1000):
+    """A ``foreachBatch`` function appending each micro-batch to a database
+    table over JDBC, ``batch_size`` rows per insert round trip.  The driver
+    class must be on the classpath and named in ``properties``."""
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.jdbc(url, table, mode="append", properties=props)
+
+    return write

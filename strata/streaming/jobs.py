@@ -210,6 +210,13 @@ def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, sho
     ranking = VersionedTable(spark, ranking_path, ["product_id", "window_start"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _write_ranking(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write_ranking(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("_payments") > 0).drop("_payments")
         short.upsert(rows, version=batch_id + 1)
         touched = rows.select("product_id",
@@ -311,6 +318,13 @@ def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
     dashboard = VersionedTable(spark, dashboard_path, ["window_start"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _refresh(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _refresh(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS)
         trade_table.upsert(rows, version=batch_id + 1)
         funnel = funnel_table.read()
@@ -322,3 +336,24 @@ def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     return _trigger(writer, available_now).start()
+
+
+def start_console(df: DataFrame, output_mode: str = "append") -> StreamingQuery:
+    """Print a stream's rows to the driver log, for inspection."""
+    return df.writeStream.format("console").outputMode(output_mode) \
+        .option("truncate", "false").start()
+
+
+def start_reject_quarantine(spark: SparkSession, source: str, feed: str, checkpoint: str,
+                            table_path: str, max_files_per_trigger: int = 1,
+                            available_now: bool = True) -> StreamingQuery:
+    """Continuously write a feed's rejected messages, with their reason and
+    raw text, to a quarantine table (exactly-once file sink).  Runs beside
+    the cleaning query over the same source; rejects need no state."""
+    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    tagged = tag_rejects(decode_feed(raw, feed, keep_text=True), feed)
+    rejects = tagged.filter(F.col("reject_reason").isNotNull()) \
+        .select("msg_seq", "msg_time", "msg_value", "reject_reason")
+    writer = (rejects.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", table_path))
+    return _trigger(writer, available_now).start()

@@ -49,3 +49,18 @@ def test_null_diagnosis_wins_only_outright(spark):
     dept = {r.patient_id: r.frequent_dept_id
             for r in clinic.frequent_department(_clinic_rows(spark, rows)).collect()}
     assert dept == {1: 3, 2: 4}
+
+
+def test_ranked_favourite_department_equals_aggregate(spark):
+    import support
+    from strata.plans import clinic as jobs
+
+    c = jobs.dwd_clinic(spark, support.data_dir("sf0.01"))
+    a = sorted(map(tuple, clinic.frequent_department(c).collect()), key=str)
+    b = sorted(map(tuple, clinic.frequent_department_ranked(c).collect()), key=str)
+    assert a == b
+    d = dt.date(2026, 1, 1)
+    rows = [(1, "A*", "男", 30, 3, "a", "D1", "x", d, None, None, "x")] * 2 + \
+           [(1, "A*", "男", 30, 9, "b", "D1", "x", d, None, None, "x")] * 2
+    tie = _clinic_rows(spark, rows)
+    assert clinic.frequent_department_ranked(tie).collect()[0].frequent_dept_id == 9

@@ -75,3 +75,13 @@ def test_ratio_half_up_exact(spark):
                    None, Decimal("0.1250"), Decimal("-0.1250"), Decimal("32.0000")]
     nullable = _one(spark, ratio("n", "d", 4, on_zero=None), [(5, 0)], "n long, d long")
     assert nullable == [None]
+
+
+def test_typed_product_attrs(spark):
+    from strata.functions.text import typed_product_attrs
+
+    rows = [("101", "12.5"), ("null", ""), (None, "abc"), ("7", None)]
+    df = spark.createDataFrame(rows, "c string, p string")
+    cat, price = typed_product_attrs("c", "p")
+    got = [tuple(r) for r in df.select(cat, price).collect()]
+    assert got == [(101, Decimal("12.50")), (None, None), (None, Decimal("0.00")), (7, None)]
