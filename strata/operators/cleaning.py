@@ -105,32 +105,56 @@ def clicks_with_rejects(decoded: DataFrame) -> DataFrame:
 
 FEED_OUTCOMES = ["malformed", "invalid", "duplicate", "accepted"]
 
-
-def feed_outcomes(feed: str, decoded: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Per-message outcome kinds of one feed, for ``quality_report``."""
+# Deduplication rule of each cleaned feed: (keys, rule), where "newer" keeps
+# the first and every strictly newer row of a key in arrival order and
+# "first" keeps only the first message of a key.
+FEED_DEDUP = {
+    "order_status_log": (["order_id", "status"], "newer"),
+    "order_paid_log": (["order_id"], "newer"),
+    "user_click_log": (CLICK_KEYS, "first"),
+    "user_register_log": (["user_id"], "first"),
+}
+
+
+def feed_outcome_counts(feed: str, decoded: DataFrame, cuts: list | None = None) -> DataFrame:
+    """One row: the feed's messages that were malformed, invalid, duplicate
+    (valid but not kept) or accepted, from a single pass over the decoded
+    feed.
+
+    For "first" feeds the accepted count is the number of distinct keys among
+    valid rows; for "newer" feeds each valid row is flagged by the running
+    comparison of the cleaning job (invalid rows carry no time into it).
+    """
+    keys, rule = FEED_DEDUP[feed]
     tagged = tag_rejects(decoded, feed)
+    if feed == "order_status_log":
+        tagged = tagged.withColumn("status", normalize_code("status"))
     reason = F.col("reject_reason")
-    kinds = tagged.select(F.lit(feed).alias("feed"),
-                          F.when(reason == "malformed", "malformed")
-                           .when(reason.isNotNull(), "invalid")
-                           .otherwise("valid").alias("kind"))
-    accepted = cleaned.select(F.lit(feed).alias("feed"), F.lit("accepted").alias("kind"))
-    return kinds.unionByName(accepted)
-
-
-def quality_report(outcomes: DataFrame, feeds: list[str]) -> DataFrame:
-    """Messages per feed and outcome: malformed, invalid, duplicate (valid but
-    not kept) or accepted, zero counts included."""
-    spark = outcomes.sparkSession
-    scaffold = spark.createDataFrame([(f, "none") for f in feeds], "feed string, kind string")
-    kind = F.col("kind")
-    per_feed = (outcomes.unionByName(scaffold).groupBy("feed").agg(
-        F.count_if(kind == "malformed").alias("malformed"),
-        F.count_if(kind == "invalid").alias("invalid"),
-        F.count_if(kind == "valid").alias("valid"),
-        F.count_if(kind == "accepted").alias("accepted")))
-    per_feed = per_feed.withColumn("duplicate", F.col("valid") - F.col("accepted"))
-    stacked = per_feed.select(
+    valid = reason.isNull()
+    if rule == "newer":
+        from strata.operators.scan import running_aggregate
+
+        scanned = running_aggregate(tagged, F.when(valid, F.col("event_time")), "msg_seq",
+                                    how="max", keys=keys, inclusive=False, out_col="_prev",
+                                    cuts=cuts)
+        prev, t = F.col("_prev"), F.col("event_time")
+        accepted = F.count_if(valid & (prev.isNull() | (t > prev)))
+        source = scanned
+    else:
+        accepted = F.count_distinct(F.when(valid, F.struct(*keys)))
+        source = tagged
+    counts = source.agg(
+        F.count_if(reason == "malformed").alias("malformed"),
+        F.count_if(reason.isNotNull() & (reason != "malformed")).alias("invalid"),
+        F.count_if(valid).alias("_valid"),
+        accepted.alias("accepted"))
+    return counts.select(F.lit(feed).alias("feed"), "malformed", "invalid",
+                         (F.col("_valid") - F.col("accepted")).alias("duplicate"), "accepted")
+
+
+def quality_report(counts: DataFrame) -> DataFrame:
+    """Stack per-feed outcome counts into one row per feed and outcome."""
+    stacked = counts.select(
         "feed",
         F.expr("stack(4, 'malformed', malformed, 'invalid', invalid, "
                "'duplicate', duplicate, 'accepted', accepted) as (outcome, messages)"))

@@ -98,12 +98,25 @@ def patient_prescription_totals(spark, folder):
     return clinic.prescription_totals(dwd_prescription(spark, folder))
 
 
+def _visit_facts_once(spark, folder):
+    """The visit facts, written once to the shared checkpoint folder when the
+    session names one: the summaries read them in four branches, and reading
+    the written rows is cheaper than repeating the scan and the patient join
+    (a shuffle) for each branch.  It also cuts the lineage, so a lost
+    executor costs no recomputation of the joins."""
+    facts = dwd_clinic(spark, folder)
+    if spark.sparkContext.getCheckpointDir():
+        return facts.checkpoint(eager=True)
+    return facts
+
+
 @job
 def dws_patient_clinic_summary(spark, folder):
-    return clinic.patient_summary(dwd_clinic(spark, folder), dwd_prescription(spark, folder))
+    return clinic.patient_summary(_visit_facts_once(spark, folder),
+                                  dwd_prescription(spark, folder))
 
 
 @job
 def patient_summary_for_date(spark, folder, data_date: str = DEFAULT_DATA_DATE):
-    return clinic.patient_summary_for_date(dwd_clinic(spark, folder),
+    return clinic.patient_summary_for_date(_visit_facts_once(spark, folder),
                                            dwd_prescription(spark, folder), data_date)

@@ -122,22 +122,14 @@ def dim_user_register_snapshot(spark, folder):
 @job
 def feed_quality_report(spark, folder):
     """Messages of each feed that were malformed, invalid, duplicate or accepted."""
-    cleaners = {
-        "order_status_log": lambda d: cleaning.clean_order_status(
-            d, cuts=arrival_cuts(spark, folder, "order_status_log")),
-        "order_paid_log": lambda d: cleaning.clean_order_paid(
-            d, cuts=arrival_cuts(spark, folder, "order_paid_log")),
-        "user_click_log": cleaning.clean_user_click,
-        "user_register_log": cleaning.clean_user_register,
-    }
     parts = []
     for feed in FEEDS:
-        d = decoded(spark, folder, feed)
-        parts.append(cleaning.feed_outcomes(feed, d, cleaners[feed](d)))
-    outcomes = parts[0]
+        cuts = arrival_cuts(spark, folder, feed) if feed in ("order_status_log", "order_paid_log") else None
+        parts.append(cleaning.feed_outcome_counts(feed, decoded(spark, folder, feed), cuts))
+    counts = parts[0]
     for p in parts[1:]:
-        outcomes = outcomes.unionByName(p)
-    return cleaning.quality_report(outcomes, FEEDS)
+        counts = counts.unionByName(p)
+    return cleaning.quality_report(counts)
 
 
 # ------------------------------------------------------------------ ledger and trade
