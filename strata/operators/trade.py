@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.ratios import trade_kpis
+from strata.functions.ratios import ratio, trade_kpis
 from strata.functions.times import with_tumbling_window
 from strata.operators.dedup import keep_first
 
@@ -164,3 +164,36 @@ def rollup_trade(summary: DataFrame, width: str = REPORT_WINDOW) -> DataFrame:
         *[F.sum(m).alias(m) for m in MEASURES])
     return rolled.select("window_start", "window_end", *MEASURES,
                          *[c.alias(n) for n, c in trade_kpis().items()])
+
+
+def regional_daily_trade(ledger: DataFrame) -> DataFrame:
+    """Net GMV, refunds, distinct orders and distinct payers per UTC day,
+    channel and province of the ledger (provinces as decoded text, so raw
+    UTF-8 and escaped forms of a name are one province)."""
+    pos = _payment()
+    return ledger.groupBy(F.to_date("event_time").alias("day"), "channel", "province").agg(
+        F.sum(_delta()).alias("gmv"),
+        _refund().alias("refund_amount"),
+        F.count_distinct(F.when(pos, F.col("order_id"))).alias("order_count"),
+        F.count_distinct(F.when(pos, F.col("user_id"))).alias("payer_count"))
+
+
+def refund_latency_daily(status: DataFrame) -> DataFrame:
+    """Per UTC day of payment: refunded orders and the time from an order's
+    first payment to its first refund (mean rounded half up, min and max, in
+    milliseconds).  Refunds stamped before the payment are left out."""
+    s = F.col("status")
+    firsts = status.groupBy("order_id").agg(
+        F.min(F.when(s == "PAID", F.col("event_time"))).alias("paid_time"),
+        F.min(F.when(s == "REFUNDED", F.col("event_time"))).alias("refund_time"))
+    pairs = firsts.filter(F.col("paid_time").isNotNull() & F.col("refund_time").isNotNull()
+                          & (F.col("refund_time") >= F.col("paid_time")))
+    latency = F.unix_millis("refund_time") - F.unix_millis("paid_time")
+    staged = pairs.select(F.to_date("paid_time").alias("day"), latency.alias("latency_ms"))
+    n = F.count(F.lit(1))
+    mean = ratio(F.sum("latency_ms"), n, 0, precision=20)
+    return staged.groupBy("day").agg(
+        n.alias("refunded_orders"),
+        mean.cast("long").alias("avg_latency_ms"),
+        F.min("latency_ms").alias("min_latency_ms"),
+        F.max("latency_ms").alias("max_latency_ms"))

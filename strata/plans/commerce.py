@@ -274,3 +274,17 @@ def ads_overall_dashboard(spark, folder):
 def ads_gmv_with_conversion(spark, folder):
     return funnels.gmv_with_conversion(ads_realtime_gmv_1min(spark, folder),
                                        dws_user_funnel(spark, folder))
+
+
+# ------------------------------------------------------------------ regional and refund reports
+
+@job
+def channel_province_gmv_daily(spark, folder):
+    """Daily net revenue, refunds, orders and payers per channel and province."""
+    return trade.regional_daily_trade(gmv_signed_ledger(spark, folder))
+
+
+@job
+def order_refund_latency_daily(spark, folder):
+    """Daily count of refunded orders and payment-to-refund latency."""
+    return trade.refund_latency_daily(dwd_order_status(spark, folder))
