@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from strata.operators import approx, cleaning, funnels, products, running, trade
 from strata.operators.quality import reject_counts, tag_rejects
 from strata.operators.scan import chunk_boundaries
-from strata.plans.catalog import job, read_table
-from strata.sources.feeds import decode_feed
+from strata.plans.catalog import job, read_table, table_path
+from strata.sources.feeds import decode_feed, read_feed
 from strata.sources.messages import to_messages
 
 FEEDS = ["order_status_log", "order_paid_log", "user_click_log", "user_register_log"]
@@ -24,7 +24,7 @@ FEEDS = ["order_status_log", "order_paid_log", "user_click_log", "user_register_
 # ------------------------------------------------------------------ decoding
 
 def decoded(spark: SparkSession, folder: str, feed: str, keep_text: bool = False) -> DataFrame:
-    return decode_feed(read_table(spark, folder, feed), feed, keep_text=keep_text)
+    return decode_feed(read_feed(spark, table_path(folder, feed)), feed, keep_text=keep_text)
 
 
 def arrival_cuts(spark: SparkSession, folder: str, feed: str) -> list[int]:

@@ -23,9 +23,20 @@ from strata.schemas import FEED_COLUMNS, FEED_FIELDS, RAW_FEED_SCHEMA
 _CORRUPT = "_corrupt_record"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored feed (Parquet) from its first message."""
-    return spark.read.parquet(path)
+def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read a stored feed (Parquet) from its first message.
+
+    Decoding JSON costs far more than reading it, so when the scan yields
+    fewer partitions than ``min_partitions`` (default: the cluster's
+    parallelism), as a feed of one Parquet row group does, the raw records are
+    spread over that many partitions first.  Large feeds already have more
+    partitions and are read as they are.
+    """
+    raw = spark.read.parquet(path)
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < target:
+        raw = raw.repartition(target)
+    return raw
 
 
 def read_feed_stream(spark: SparkSession, path: str,
