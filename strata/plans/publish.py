@@ -78,7 +78,8 @@ def publish_reports(spark: SparkSession, folder: str, out: str) -> None:
                  "dws_user_funnel", "ads_realtime_gmv_1min", "ads_product_funnel",
                  "ads_overall_dashboard", "ads_gmv_with_conversion"]:
         overwrite_table(getattr(commerce, name)(spark, folder), _p(out, name))
-    VersionedTable(spark, _p(out, "ads_product_ranking"), ["product_id", "window_start"]) \
+    VersionedTable(spark, _p(out, "ads_product_ranking"), ["product_id", "window_start"],
+                   part_time="window_start") \
         .upsert(commerce.ads_product_ranking(spark, folder))
     write_messages(commerce.publish_order_trade_messages(spark, folder),
                    _p(out, "topic_dws_order_trade"))

@@ -1,9 +1,9 @@
 """Table sinks: full overwrite, partition overwrite, and keyed upsert.
 
 Plain Parquet and ORC folders have no ``MERGE``.  ``VersionedTable`` gives
-upsert-by-key on top of them: each write produces a complete new version in
-its own folder ``<path>/version=<n>``, readers take the highest version, and
-a write tagged with a version that already exists is skipped, which makes a
+upsert-by-key on top of them: each write produces new versions of the
+partitions it touches, readers take each partition's highest version, and a
+write tagged with a version that already exists is skipped, which makes a
 replayed streaming micro-batch change nothing.  Old versions stay readable
 (and are the table's history); nothing is deleted.
 """
@@ -44,56 +44,86 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 class VersionedTable:
-    """A Parquet table updated by key, one complete version per write."""
+    """A Parquet table updated by key, one new version per write.
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    Rows are stored under ``<path>/_part=<p>/version=<n>``.  ``part_time``
+    names a timestamp column whose UTC day is the partition, so an upsert
+    rewrites only the days its rows touch and the cost of a write follows
+    the size of the update, not of the table; without it the table is one
+    partition.  Readers take each partition's highest version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str],
+                 part_time: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.part_time = part_time
 
-    def latest_version(self) -> int | None:
+    def _part(self):
+        if self.part_time is None:
+            return F.lit("all")
+        return F.concat(F.lit("d"), F.date_format(F.col(self.part_time), "yyyyMMdd"))
+
+    def _stored(self) -> DataFrame | None:
         try:
-            row = (self.spark.read.parquet(self.path)
-                   .agg(F.max("version").alias("v")).first())
+            return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+
+    def latest_version(self) -> int | None:
+        stored = self._stored()
+        if stored is None:
+            return None
+        row = stored.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v is None:
+    def _current(self, parts: list | None = None) -> DataFrame | None:
+        stored = self._stored()
+        if stored is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/version={v}")
+        if parts is not None:
+            stored = stored.filter(F.col("_part").isin(parts))
+        newest = stored.groupBy("_part").agg(F.max("version").alias("version"))
+        return stored.join(newest, ["_part", "version"], "left_semi")
+
+    def read(self) -> DataFrame | None:
+        current = self._current()
+        return None if current is None else current.drop("_part", "version")
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> int:
         """Replace stored rows whose key appears in ``updates`` and add new keys.
 
-        ``version`` tags the write (a streaming batch id + 1, say); when that
-        version already exists the call does nothing.  Keys compare null-safe.
-        Returns the table's latest version.
+        ``version`` tags the write (a streaming batch id + 1, say); when a
+        version at least as high exists the call does nothing.  Keys compare
+        null-safe.  Returns the table's latest version.
         """
         latest = self.latest_version()
         target = (0 if latest is None else latest + 1) if version is None else version
         if latest is not None and target <= latest:
             return latest
-        current = self.read(latest) if latest is not None else None
+        staged = updates.withColumn("_part", self._part())
+        # The partitions this write touches: a handful of days per batch.
+        parts = [r[0] for r in staged.select("_part").distinct().collect()]
+        current = self._current(parts) if latest is not None else None
         if current is None:
-            merged = updates
+            merged = staged
         else:
-            keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
+            keys = staged.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
             cond = reduce(lambda a, b: a & b,
                           [current[k].eqNullSafe(keys[f"_u_{k}"]) for k in self.keys])
-            kept = current.join(keys, cond, "left_anti")
-            merged = kept.unionByName(updates.select(*current.columns))
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={target}")
+            kept = current.join(keys, cond, "left_anti").drop("version")
+            merged = kept.unionByName(staged.select(*kept.columns))
+        (merged.withColumn("version", F.lit(target))
+               .write.mode("append").partitionBy("_part", "version").parquet(self.path))
         return target
 
     def foreach_batch(self, transform=None):
         """A ``foreachBatch`` function that upserts each micro-batch as version
         batch id + 1, so a replayed batch is skipped."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            # The upsert reads the batch twice (keys and rows); keep it
-            # rather than recompute the stateful plan behind it.
+            # The upsert reads the batch more than once; keep it rather than
+            # recompute the stateful plan behind it.
             batch.persist()
             try:
                 rows = transform(batch) if transform else batch

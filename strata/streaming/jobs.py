@@ -115,7 +115,7 @@ def start_trade_summary(spark: SparkSession, source: str, checkpoint: str, table
     raw = read_feed_stream(spark, source, max_files_per_trigger)
     updates = trade_summary_updates(signed_ledger(cleaned_order_status_stream(raw)),
                                     lateness_seconds=lateness_seconds)
-    table = VersionedTable(spark, table_path, ["window_start"])
+    table = VersionedTable(spark, table_path, ["window_start"], part_time="window_start")
     sink = table.foreach_batch(
         lambda b: b.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS))
     writer = (updates.writeStream.outputMode("update")
@@ -152,7 +152,7 @@ def start_product_behavior(spark: SparkSession, source: str, dim: DataFrame, che
     upserted by (product, window)."""
     raw = read_feed_stream(spark, source, max_files_per_trigger)
     updates = product_behavior_updates(raw)
-    table = VersionedTable(spark, table_path, ["product_id", "window_start"])
+    table = VersionedTable(spark, table_path, ["product_id", "window_start"], part_time="window_start")
 
     def shape(batch: DataFrame) -> DataFrame:
         b = batch.withColumn("window_end", F.col("window_start") + F.expr(
@@ -206,8 +206,10 @@ def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, sho
     minute) into ``ranking_path``.  Re-emitted windows replace, never add."""
     raw = read_feed_stream(spark, source, max_files_per_trigger)
     updates = product_trade_updates(signed_ledger(cleaned_order_status_stream(raw)))
-    short = VersionedTable(spark, short_path, ["product_id", "window_start"])
-    ranking = VersionedTable(spark, ranking_path, ["product_id", "window_start"])
+    short = VersionedTable(spark, short_path, ["product_id", "window_start"],
+                           part_time="window_start")
+    ranking = VersionedTable(spark, ranking_path, ["product_id", "window_start"],
+                             part_time="window_start")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -296,7 +298,7 @@ def start_user_funnel(spark: SparkSession, payment_source: str, register_source:
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "register_count",
                       "converted_count"))
-    table = VersionedTable(spark, table_path, ["window_start"])
+    table = VersionedTable(spark, table_path, ["window_start"], part_time="window_start")
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch()))
     return _trigger(writer, available_now).start()
@@ -313,9 +315,9 @@ def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
 
     raw = read_feed_stream(spark, source, max_files_per_trigger)
     updates = trade_summary_updates(signed_ledger(cleaned_order_status_stream(raw)))
-    trade_table = VersionedTable(spark, trade_path, ["window_start"])
-    funnel_table = VersionedTable(spark, funnel_path, ["window_start"])
-    dashboard = VersionedTable(spark, dashboard_path, ["window_start"])
+    trade_table = VersionedTable(spark, trade_path, ["window_start"], part_time="window_start")
+    funnel_table = VersionedTable(spark, funnel_path, ["window_start"], part_time="window_start")
+    dashboard = VersionedTable(spark, dashboard_path, ["window_start"], part_time="window_start")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -99,3 +99,20 @@ def test_publish_clinic_writes_partitions(spark):
     assert glob.glob(os.path.join(out, "dwd_clinic", "dt=*"))
     assert glob.glob(os.path.join(out, "dwd_prescription", "visit_date=*"))
     assert spark.table("dws_patient_clinic_summary").count() > 0
+
+
+def test_day_partitioned_upsert_rewrites_only_touched_days(spark):
+    import datetime as dt
+    import glob as g
+
+    path = tempfile.mkdtemp(prefix="upsert-days-")
+    t = VersionedTable(spark, path, ["k"], part_time="ts")
+    d1, d2 = dt.datetime(2026, 10, 1, 1), dt.datetime(2026, 10, 2, 1)
+    t.upsert(spark.createDataFrame([(1, d1, "a"), (2, d2, "b")], "k long, ts timestamp, v string"),
+             version=1)
+    t.upsert(spark.createDataFrame([(2, d2, "B"), (3, d2, "c")], "k long, ts timestamp, v string"),
+             version=2)
+    assert _rows(t.read().select("k", "v")) == [(1, "a"), (2, "B"), (3, "c")]
+    assert g.glob(os.path.join(path, "_part=d20261001", "version=1"))
+    assert not g.glob(os.path.join(path, "_part=d20261001", "version=2"))
+    assert g.glob(os.path.join(path, "_part=d20261002", "version=2"))
