@@ -14,7 +14,6 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import cleaning
 from strata.operators.quality import observe_reject_counts, tag_rejects
 from strata.plans import clinic, commerce
 from strata.sources.messages import write_messages

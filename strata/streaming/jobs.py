@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.ratios import ratio
 from strata.operators.cleaning import (CLICK_KEYS, ORDER_STATUS_COLUMNS, USER_CLICK_COLUMNS,
                                        valid_order_status)
-from strata.operators.products import (BEHAVIOR_COLUMNS, PRODUCT_ATTRS, with_product_attrs)
+from strata.operators.products import BEHAVIOR_COLUMNS, with_product_attrs
 from strata.operators.quality import tag_rejects, valid_rows
 from strata.operators.trade import TRADE_COLUMNS, signed_ledger
 from strata.sources.feeds import decode_feed, read_feed_stream

@@ -7,7 +7,6 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from strata.operators import cleaning, funnels, products, trade
 from strata.sources.feeds import decode_feed

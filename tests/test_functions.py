@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from strata.functions import (age_group, completed_years, iso_weekday_text, leading_hour,
                               mask_id_card, mask_name, mask_phone, normalize_code, ratio,
