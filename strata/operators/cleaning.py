@@ -97,10 +97,20 @@ def feed_rejects(decoded: DataFrame, feed: str, columns: list[str]) -> DataFrame
 
 def clicks_with_rejects(decoded: DataFrame) -> DataFrame:
     """One click stream: kept clicks (null reason) and rejected clicks with
-    their reason.  Valid duplicates are left out."""
-    rejects = feed_rejects(decoded, "user_click_log", USER_CLICK_COLUMNS)
-    kept = clean_user_click(decoded).withColumn("reject_reason", F.lit(None).cast("string"))
-    return kept.unionByName(rejects)
+    their reason.  Valid duplicates are left out.
+
+    One pass over the decoded feed: a valid click's group is its dedup key,
+    a rejected click's group is its own ``msg_seq``, and one ``keep_first``
+    aggregate keeps the first message of every group.
+    """
+    tagged = tag_rejects(decoded, "user_click_log").select(*USER_CLICK_COLUMNS, "reject_reason")
+    valid = F.col("reject_reason").isNull()
+    group = F.when(valid, F.struct(*[F.col(k) for k in CLICK_KEYS],
+                                   F.lit(None).cast("long").alias("_seq"))) \
+        .otherwise(F.struct(*[F.lit(None).cast(tagged.schema[k].dataType).alias(k)
+                              for k in CLICK_KEYS], F.col("msg_seq").alias("_seq")))
+    kept = keep_first(tagged.withColumn("_group", group), ["_group"], "msg_seq")
+    return kept.drop("_group")
 
 
 FEED_OUTCOMES = ["malformed", "invalid", "duplicate", "accepted"]
