@@ -65,21 +65,22 @@ class VersionedTable:
             return F.lit("all")
         return F.concat(F.lit("d"), F.date_format(F.col(self.part_time), "yyyyMMdd"))
 
-    def _stored(self) -> DataFrame | None:
+    def _stored(self, session: SparkSession | None = None) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return (session or self.spark).read.parquet(self.path)
         except AnalysisException:
             return None
 
-    def latest_version(self) -> int | None:
-        stored = self._stored()
+    def latest_version(self, session: SparkSession | None = None) -> int | None:
+        stored = self._stored(session)
         if stored is None:
             return None
         row = stored.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def _current(self, parts: list | None = None) -> DataFrame | None:
-        stored = self._stored()
+    def _current(self, parts: list | None = None,
+                 session: SparkSession | None = None) -> DataFrame | None:
+        stored = self._stored(session)
         if stored is None:
             return None
         if parts is not None:
@@ -87,8 +88,10 @@ class VersionedTable:
         newest = stored.groupBy("_part").agg(F.max("version").alias("version"))
         return stored.join(newest, ["_part", "version"], "left_semi")
 
-    def read(self) -> DataFrame | None:
-        current = self._current()
+    def read(self, session: SparkSession | None = None) -> DataFrame | None:
+        """The table's current rows, read through ``session`` (default: the
+        table's own), e.g. a micro-batch's session inside ``foreachBatch``."""
+        current = self._current(session=session)
         return None if current is None else current.drop("_part", "version")
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> int:
@@ -98,14 +101,20 @@ class VersionedTable:
         version at least as high exists the call does nothing.  Keys compare
         null-safe.  Returns the table's latest version.
         """
-        latest = self.latest_version()
+        # Read through the session of the update (inside foreachBatch, the
+        # query's own, with its partition settings).
+        session = updates.sparkSession
+        latest = self.latest_version(session)
         target = (0 if latest is None else latest + 1) if version is None else version
         if latest is not None and target <= latest:
             return latest
+        if latest is not None and updates.isEmpty():
+            # Nothing to change (a micro-batch that only moved the watermark).
+            return latest
         staged = updates.withColumn("_part", self._part())
         # The partitions this write touches: a handful of days per batch.
         parts = [r[0] for r in staged.select("_part").distinct().collect()]
-        current = self._current(parts) if latest is not None else None
+        current = self._current(parts, session) if latest is not None else None
         if current is None:
             merged = staged
         else:

@@ -64,7 +64,8 @@ def cleaned_order_status_stream(raw: DataFrame, ttl_ms: int | None = None) -> Da
 def start_order_status_cleaning(spark: SparkSession, source: str, checkpoint: str,
                                 table_path: str, ttl_ms: int | None = ONE_DAY_MS,
                                 max_files_per_trigger: int = 1,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Continuous status cleaning into a Parquet table (exactly-once file
     sink).  Deduplication state expires ``ttl_ms`` after its last write.
 
@@ -79,13 +80,32 @@ def start_order_status_cleaning(spark: SparkSession, source: str, checkpoint: st
     cleaned = cleaned_order_status_stream(raw, ttl_ms).withColumn("etl_time", F.current_timestamp())
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_path))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query with a fixed number of state partitions.
+
+    A stateful query keeps its shuffle partition count in its checkpoint for
+    life, so it is set here from the job's parameter (default: the cluster's
+    parallelism) rather than taken from whatever the session happens to use.
+    The setting is restored once the query has started (the query runs in its
+    own copy of the session).
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 # ------------------------------------------------------------------ trade summary
 
 def trade_summary_updates(ledger: DataFrame, width_seconds: int = SHORT_WIDTH_SECONDS,
@@ -108,6 +128,7 @@ def trade_summary_updates(ledger: DataFrame, width_seconds: int = SHORT_WIDTH_SE
 
 def start_trade_summary(spark: SparkSession, source: str, checkpoint: str, table_path: str,
                         max_files_per_trigger: int = 1, available_now: bool = True,
+                        state_partitions: int | None = None,
                         lateness_seconds: int = TRADE_LATENESS_SECONDS) -> StreamingQuery:
     """Status feed → cleaned statuses → signed ledger → 10-second trade
     summary, upserted by window into ``table_path``.  Windows holding only
@@ -120,7 +141,7 @@ def start_trade_summary(spark: SparkSession, source: str, checkpoint: str, table
         lambda b: b.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS))
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
 # ------------------------------------------------------------------ product behaviour
@@ -147,7 +168,8 @@ def product_behavior_updates(raw: DataFrame, width_seconds: int = SHORT_WIDTH_SE
 
 def start_product_behavior(spark: SparkSession, source: str, dim: DataFrame, checkpoint: str,
                            table_path: str, max_files_per_trigger: int = 1,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Click feed → product behaviour per 10 seconds with product attributes,
     upserted by (product, window)."""
     raw = read_feed_stream(spark, source, max_files_per_trigger)
@@ -161,7 +183,7 @@ def start_product_behavior(spark: SparkSession, source: str, dim: DataFrame, che
 
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch(shape)))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
 # ------------------------------------------------------------------ product ranking
@@ -199,7 +221,8 @@ def _minute_rollup(short: DataFrame) -> DataFrame:
 
 def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, short_path: str,
                           ranking_path: str, max_files_per_trigger: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Status feed → product trade per 10 seconds (upserted into
     ``short_path``) → per-minute ranking rows of the minutes touched by the
     batch, recomputed from the 10-second table and upserted by (product,
@@ -223,7 +246,7 @@ def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, sho
         short.upsert(rows, version=batch_id + 1)
         touched = rows.select("product_id",
                               F.window("window_start", "1 minute").start.alias("_minute")).distinct()
-        current = short.read()
+        current = short.read(batch.sparkSession)
         if current is None:
             return
         keyed = current.withColumn("_minute", F.window("window_start", "1 minute").start)
@@ -234,7 +257,7 @@ def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, sho
 
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
 # ------------------------------------------------------------------ progress
@@ -278,7 +301,8 @@ def valid_registration_stream(raw: DataFrame) -> DataFrame:
 
 def start_user_funnel(spark: SparkSession, payment_source: str, register_source: str,
                       checkpoint: str, table_path: str, max_files_per_trigger: int = 1,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Payment and registration feeds → conversions → per-10-second funnel
     counts by payment time, upserted by window.  A payment waits in state
     until its user's registration is known; the funnel aggregate's watermark
@@ -301,13 +325,14 @@ def start_user_funnel(spark: SparkSession, payment_source: str, register_source:
     table = VersionedTable(spark, table_path, ["window_start"], part_time="window_start")
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch()))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
 def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
                             checkpoint: str, trade_path: str, dashboard_path: str,
                             max_files_per_trigger: int = 1,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Status feed → 10-second trade summary (upserted into ``trade_path``);
     each micro-batch refreshes the dashboard rows of its windows by joining
     the funnel table kept by ``start_user_funnel`` as it is at that moment."""
@@ -329,7 +354,7 @@ def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
     def _refresh(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS)
         trade_table.upsert(rows, version=batch_id + 1)
-        funnel = funnel_table.read()
+        funnel = funnel_table.read(batch.sparkSession)
         if funnel is None:
             funnel = spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
                                                "register_count long, converted_count long")
@@ -337,7 +362,7 @@ def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
 
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
 def start_console(df: DataFrame, output_mode: str = "append") -> StreamingQuery:
@@ -348,7 +373,8 @@ def start_console(df: DataFrame, output_mode: str = "append") -> StreamingQuery:
 
 def start_reject_quarantine(spark: SparkSession, source: str, feed: str, checkpoint: str,
                             table_path: str, max_files_per_trigger: int = 1,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Continuously write a feed's rejected messages, with their reason and
     raw text, to a quarantine table (exactly-once file sink).  Runs beside
     the cleaning query over the same source; rejects need no state."""
@@ -358,4 +384,4 @@ def start_reject_quarantine(spark: SparkSession, source: str, feed: str, checkpo
         .select("msg_seq", "msg_time", "msg_value", "reject_reason")
     writer = (rejects.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_path))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), spark, state_partitions)
