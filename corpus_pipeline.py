@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm import language, mixing, ngram_join, quality_ledger
 from strata.llm.byte_bpe import ByteBpe, count_ids
 from strata.llm.queries import rank_file
-from strata.llm.storage import use_checkpoints
+from strata.llm.storage import use_checkpoints, use_small_batches
 from strata.llm.words import fresh
 from strata.session import scratch_path
 
@@ -29,6 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The languages are learned from the documents' own labels; without at least
     two labelled languages there is nothing to tell apart, and all stay.
     """
+    use_small_batches(spark)
     model = language.train(docs)
     if len(model.languages) < 2:
         return docs
@@ -50,11 +51,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encodes the texts, and tells whether the ids decode to the same text."""
-    bpe = ByteBpe(spark, rank_file())
+    use_small_batches(spark)
     text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", "source", text.alias("text"), bpe.encode(text).alias("ids"))
-    return encoded.select("doc_id", "source", count_ids(F.col("ids")).alias("n_tokens"), "ids",
-                          (bpe.decode(F.col("ids")) == F.col("text")).alias("decodes"))
+    encoded = docs.select("doc_id", "source", text.alias("text"), ByteBpe(spark, rank_file()).round_trip(text).alias("r"))
+    return encoded.select("doc_id", "source", count_ids(F.col("r.ids")).alias("n_tokens"), "r.ids",
+                          (F.col("r.decoded") == F.col("text")).alias("decodes"))
 
 
 STAGES = [

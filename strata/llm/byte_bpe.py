@@ -67,16 +67,18 @@ def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
 class Transducer:
     """Maps the bytes of one piece of text to token ids."""
 
-    def __init__(self, ranks: dict[bytes, int], max_arcs: int = 700_000, max_pieces: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], max_arcs: int = 400_000, max_pieces: int = 250_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.max_arcs, self.max_pieces = max_arcs, max_pieces
         self.children: dict[int, int] = {}
         self.token_at = [-1]
+        self.inner = {ROOT}  # nodes that a longer token passes through
         for token, rank in ranks.items():
             node = ROOT
             for byte in token:
                 key = node << 8 | byte
+                self.inner.add(node)
                 node = self.children.get(key, 0)
                 if not node:
                     node = self.children[key] = len(self.token_at)
@@ -117,7 +119,8 @@ class Transducer:
             child = self.children.get(node << 8 | byte)
             if child is None:
                 continue
-            readings.append((child, last, waiting))
+            if child in self.inner:
+                readings.append((child, last, waiting))
             token = self.token_at[child]
             if token >= 0:
                 complete.append((len(self.tokens[token]), last, token, waiting))
@@ -212,6 +215,20 @@ class ByteBpe:
         texts.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
         return F.pandas_udf(texts, "string")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct ``ids``, ``decoded``: the packed ids and the text they
+        decode to.  Both come from one process, which holds the states once."""
+        name, pattern = self.name, self.pattern
+
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            transducer, pieces = _transducer(name), regex.compile(pattern)
+            for texts in batches:
+                ids = [transducer.encode(t, pieces) if t else b"" for t in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": [transducer.decode(i) for i in ids]}, dtype=object)
+
+        both.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+        return F.pandas_udf(both, "ids binary, decoded string")(text)
+
 
 def count_ids(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import language, main_text, mixing, ngram_join, quality_ledger, sharding, token_counts, url_rules
 from strata.llm.byte_bpe import ByteBpe, count_ids
+from strata.llm.storage import use_small_batches
 
 # Sites that are always allowed or blocked, with all their subdomains.
 LISTED_SITES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -29,6 +30,7 @@ def rank_file(tokenizers: str | None = None) -> str:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length in characters."""
+    use_small_batches(spark)
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))
@@ -55,6 +57,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Words and unigram tokens of every document."""
+    use_small_batches(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return docs.select("doc_id", token_counts.count_tokens(spark, F.col("text"), rank_file()).alias("n")) \
         .select("doc_id", "n.n_words", "n.n_tokens")
@@ -73,6 +76,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of them."""
+    use_small_batches(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = language.train(docs.where(~held_out()))
     return docs.select("doc_id", held_out().alias("held_out"), language.identify(F.col("text"), model).alias("p")) \
@@ -87,8 +91,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    bpe = ByteBpe(spark, rank_file())
-    encoded = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", count_ids(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode(bpe.decode(F.col("ids")), "UTF-8"), 256).alias("decoded_sha256"))
+    use_small_batches(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return docs.select("doc_id", ByteBpe(spark, rank_file()).round_trip(F.col("text")).alias("r")).select(
+        "doc_id", count_ids(F.col("r.ids")).alias("n_tokens"), F.sha2("r.ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("r.decoded", "UTF-8"), 256).alias("decoded_sha256"))

@@ -25,6 +25,14 @@ def use_checkpoints(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand Python tasks at most ``rows`` texts at a time; texts are long, and
+    Spark's default of 10,000 rows would hold tens of megabytes several times."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the checkpoint folder, which outlives executors."""
     use_checkpoints(df.sparkSession)
