@@ -11,8 +11,10 @@ def _c(col):
 
 
 def from_epoch_millis(col: Column | str) -> Column:
-    """Epoch milliseconds to a UTC timestamp; null stays null."""
-    return F.timestamp_millis(_c(col))
+    """Epoch milliseconds to a UTC timestamp.  Null stays null; a value outside
+    the years 1 to 9999 is no usable time and gives null too."""
+    ms = _c(col)
+    return F.timestamp_millis(F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms))
 
 
 def epoch_millis(col: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.bands import AGE_LABELS_DATED, age_group, stock_band
+from strata.functions.ratios import ratio
 from strata.functions.text import mask_id_card, mask_name, mask_phone, standard_gender
 from strata.functions.times import (completed_years, iso_weekday_text, leading_hour,
                                     parse_date, parse_timestamp)
@@ -186,6 +187,11 @@ def _interval(first: Column, last: Column, days: Column, floor: bool) -> Column:
     return F.when(days <= 1, F.lit(0)).otherwise(q)
 
 
+def _mean_fee(total: Column, fees: Column, scale: int, precision: int) -> Column:
+    # Both sides in cents, so that the mean is exact until it is rounded, once.
+    return ratio(total * 100, fees * 100, scale, precision=precision)
+
+
 def patient_visit_stats(clinic: DataFrame) -> DataFrame:
     """Per patient (id, name, gender, age): visits, fee sum, mean, max and min
     (rounded half up to 2 places), first and last visit date, distinct visit
@@ -193,7 +199,7 @@ def patient_visit_stats(clinic: DataFrame) -> DataFrame:
     fee = F.col("fee")
     g = clinic.groupBy(*STATS_KEYS).agg(
         F.count(F.lit(1)).alias("total_visit_count"),
-        F.sum(fee).alias("_sum"), F.avg(fee).alias("_avg"),
+        F.sum(fee).alias("_sum"), F.count(fee).alias("_fees"),
         F.max(fee).alias("max_fee"), F.min(fee).alias("min_fee"),
         F.min("visit_date").alias("first_visit_date"),
         F.max("visit_date").alias("last_visit_date"),
@@ -201,7 +207,7 @@ def patient_visit_stats(clinic: DataFrame) -> DataFrame:
     return g.select(
         *STATS_KEYS, age_group("patient_age").alias("age_group"), "total_visit_count",
         F.round("_sum", 2).cast("decimal(20,2)").alias("total_fee"),
-        F.round("_avg", 2).cast("decimal(20,2)").alias("avg_fee_per_visit"),
+        _mean_fee(F.col("_sum"), F.col("_fees"), 2, 20).alias("avg_fee_per_visit"),
         F.round("max_fee", 2).cast("decimal(10,2)").alias("max_fee"),
         F.round("min_fee", 2).cast("decimal(10,2)").alias("min_fee"),
         "first_visit_date", "last_visit_date", "visit_days_count",
@@ -284,12 +290,13 @@ def patient_summary_for_date(clinic: DataFrame, rx: DataFrame, data_date: str) -
         F.max("patient_age").alias("age"),
         F.count(F.lit(1)).alias("total_visit_count"),
         F.sum(fee).cast("decimal(20,2)").alias("total_fee"),
-        F.avg(fee).cast("decimal(14,6)").alias("avg_fee_per_visit"),
+        _mean_fee(F.sum(fee), F.count(fee), 6, 14).alias("avg_fee_per_visit"),
         F.max(fee).alias("max_fee"), F.min(fee).alias("min_fee"),
         F.min("visit_date").alias("first_visit_date"),
         F.max("visit_date").alias("last_visit_date"),
         F.count_distinct("visit_date").alias("visit_days_count"))
-    base = base.withColumn("age_group", age_group("age", AGE_LABELS_DATED)).withColumn(
+    label = F.when(F.col("patient_id").isNotNull(), age_group("age", AGE_LABELS_DATED))
+    base = base.withColumn("age_group", label).withColumn(
         "avg_visit_interval",
         _interval(F.col("first_visit_date"), F.col("last_visit_date"),
                   F.col("visit_days_count"), floor=True).cast("long"))
@@ -309,6 +316,30 @@ def patient_summary_for_date(clinic: DataFrame, rx: DataFrame, data_date: str) -
     return out.select(*DATED_SUMMARY_COLUMNS)
 
 
+def department_months(visits: DataFrame, prescriptions: DataFrame, departments: DataFrame) -> DataFrame:
+    """Visits, patients, fees and medicine sales per department and month.
+
+    Repeated rows count once.  A prescription belongs to every department and
+    month that its visit id occurs in; medicine sales are summed per visit
+    first, so the join carries one row per visit.  Visits without a readable
+    date share the null month, those without a department the null department.
+    """
+    rows = visits.filter(F.col("id").isNotNull()).distinct().withColumn(
+        "month", F.trunc(parse_date("visit_date"), "month"))
+    group = ["month", "dept_id"]
+    counts = rows.groupBy(*group).agg(F.count_distinct("id").alias("visit_count"),
+                                      F.count_distinct("patient_id").alias("patient_count"),
+                                      F.sum("fee").cast("decimal(20,2)").alias("fee_total"))
+    sales = prescriptions.distinct().groupBy("visit_id").agg(F.sum("total_price").alias("price"))
+    placed = rows.select("id", *group).distinct().join(sales, F.col("id") == F.col("visit_id"))
+    medicine = placed.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(
+        F.sum("price").cast("decimal(20,2)").alias("medicine_total"))
+    names = departments.groupBy("dep_id").agg(F.max("dept_name").alias("dept_name"))
+    same = F.col("month").eqNullSafe(F.col("_month")) & F.col("dept_id").eqNullSafe(F.col("_dept_id"))
+    return counts.join(medicine, same, "left").join(names, F.col("dept_id") == F.col("dep_id"), "left").select(
+        "month", F.col("dept_id").cast("long"), "dept_name", "visit_count", "patient_count", "fee_total", "medicine_total")
+
+
 def frequent_department_ranked(clinic: DataFrame) -> DataFrame:
     """Ranking form of ``frequent_department``: count per department, then keep
     rank 1 per patient (most visits, then larger id, then larger name).

@@ -70,6 +70,7 @@ RULES = {
     "order_paid_log": order_paid_rules,
     "user_click_log": user_click_rules,
     "user_register_log": user_register_rules,
+    "user_behavior": lambda: [],  # only malformed messages are rejected
 }
 
 

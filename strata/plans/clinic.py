@@ -1,7 +1,7 @@
 """Clinic jobs as queries over an input folder.
 
 ``as_of`` (for patient ages) and ``data_date`` (for the dated summary) are
-parameters; the defaults are the last day of the visit records.
+parameters.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from strata.operators import clinic
 from strata.plans.catalog import job, read_table
 
 DEFAULT_AS_OF = "2026-09-30"
-DEFAULT_DATA_DATE = "2026-09-30"
+DEFAULT_DATA_DATE = "2026-03-19"
 
 
 @job
@@ -120,3 +120,9 @@ def dws_patient_clinic_summary(spark, folder):
 def patient_summary_for_date(spark, folder, data_date: str = DEFAULT_DATA_DATE):
     return clinic.patient_summary_for_date(_visit_facts_once(spark, folder),
                                            dwd_prescription(spark, folder), data_date)
+
+
+@job
+def clinic_department_monthly(spark, folder):
+    """The clinic's monthly business figures per department."""
+    return clinic.department_months(*[read_table(spark, folder, t) for t in ("visits", "prescriptions", "departments")])

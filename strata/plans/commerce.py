@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import approx, cleaning, funnels, products, running, trade
+from strata.operators import approx, cleaning, funnels, journeys, products, running, trade
 from strata.operators.quality import reject_counts, tag_rejects
 from strata.operators.scan import chunk_boundaries
 from strata.plans.catalog import job, read_table, table_path
@@ -288,3 +288,30 @@ def channel_province_gmv_daily(spark, folder):
 def order_refund_latency_daily(spark, folder):
     """Daily count of refunded orders and payment-to-refund latency."""
     return trade.refund_latency_daily(dwd_order_status(spark, folder))
+
+
+# ------------------------------------------------------------------ journeys
+
+@job
+def order_lifecycle(spark, folder):
+    """How far each order came, and whether it went through its stages in order."""
+    return journeys.order_lifecycle(dwd_order_status(spark, folder))
+
+
+@job
+def payment_reconciliation(spark, folder):
+    """Payments that the status feed and the payment feed tell differently."""
+    return journeys.payment_reconciliation(dwd_order_status(spark, folder), dwd_order_paid(spark, folder))
+
+
+@job
+def payment_last_click(spark, folder):
+    """The click, and so the channel, that each payment is credited to."""
+    return journeys.last_click_before_payment(dwd_order_paid(spark, folder), dwd_user_click(spark, folder))
+
+
+@job
+def user_retention_daily(spark, folder):
+    """Share of each day's new users who were active on that and later days."""
+    return journeys.daily_retention(dim_user_register_snapshot(spark, folder), dwd_user_click(spark, folder),
+                                    dwd_order_paid(spark, folder))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators.quality import observe_reject_counts, tag_rejects
 from strata.plans import clinic, commerce
 from strata.sources.messages import write_messages
-from strata.sources.tables import (VersionedTable, append_table, overwrite_external_table,
+from strata.sources.tables import (VersionedTable, overwrite_external_table,
                                    overwrite_table, write_partitions)
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def publish_order_status(spark: SparkSession, folder: str, out: str) -> dict:
     logs the reject counts per reason."""
     decoded = commerce.decoded(spark, folder, "order_status_log", keep_text=True)
     tagged, obs = observe_reject_counts(tag_rejects(decoded, "order_status_log"))
-    append_table(tagged.filter(F.col("reject_reason").isNotNull())
+    overwrite_table(tagged.filter(F.col("reject_reason").isNotNull())
                  .select("msg_seq", "msg_value", "reject_reason"),
                  _p(out, "dwd_order_status_rejects"))
     counts = obs.get
@@ -60,8 +60,8 @@ def publish_user_register(spark: SparkSession, folder: str, out: str) -> None:
     overwrite_table(commerce.dwd_user_register(spark, folder), _p(out, "dwd_user_register"))
     overwrite_table(commerce.dim_user_register_snapshot(spark, folder),
                     _p(out, "dim_user_register"))
-    append_table(commerce.dim_user_register_changelog(spark, folder),
-                 _p(out, "dim_user_register_changelog"))
+    overwrite_table(commerce.dim_user_register_changelog(spark, folder),
+                    _p(out, "dim_user_register_changelog"))
 
 
 def publish_product_dim(spark: SparkSession, folder: str, out: str) -> int:

@@ -72,26 +72,3 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def package_zip(dest_dir: str) -> str:
-    """Zip this package into ``dest_dir`` for ``--py-files`` or
-    ``SparkContext.addPyFile``, so Python workers (pandas stateful
-    processors) can import it.  Returns the zip's path."""
-    import zipfile
-
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg)
-    path = os.path.join(dest_dir, "strata.zip")
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, root))
-    return path
-
-
-def ship_package(spark: SparkSession, dest_dir: str) -> None:
-    """Make this package importable by the session's Python workers."""
-    spark.sparkContext.addPyFile(package_zip(dest_dir))

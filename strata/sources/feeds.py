@@ -53,10 +53,24 @@ def read_feed_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def _one_object(text: Column) -> Column:
+    # The schema reader stops after the first complete value.  A text with a
+    # single "}" at its end cannot hold more; any other is read as the only
+    # item of a list, which fails when something follows the object.
+    closing = F.length(text) - F.length(F.replace(text, F.lit("}"), F.lit("")))
+    return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & ((closing == 1) | (F.size(_strict(text)) == 1))
+
+
+def _strict(text: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+
+
 def _wrong_string_type(text: Column, field: str) -> Column:
-    # A declared text field whose JSON value is not a string and not null:
-    # Spark's JSON reader would otherwise turn the number or object into text.
-    return text.rlike(r'"' + field + r'"\s*:\s*[^"\sn]')
+    # A declared text field whose JSON value is not a string and not null: the
+    # schema reader would turn the number or object into text.  The pattern
+    # finds the few messages worth a look at the type of the top-level field.
+    kind = F.schema_of_variant(F.try_variant_get(F.get(_strict(text), F.lit(0)), f"$.{field}", "variant"))
+    return text.rlike(r'"' + field + r'"\s*:\s*[^"\sn]') & ~F.coalesce(kind, F.lit("VOID")).isin("STRING", "VOID")
 
 
 def decode_feed(raw: DataFrame, feed: str, keep_text: bool = False) -> DataFrame:
@@ -71,17 +85,14 @@ def decode_feed(raw: DataFrame, feed: str, keep_text: bool = False) -> DataFrame
     schema = T.StructType([T.StructField(n, t, True) for n, t in fields]
                           + [T.StructField(_CORRUPT, T.StringType(), True)])
     text = F.col("msg_value")
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE",
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                                         "columnNameOfCorruptRecord": _CORRUPT})
     staged = raw.withColumn("_m", parsed)
     m = F.col("_m")
     checks = [
         m.isNotNull(),
         m[_CORRUPT].isNull(),
-        # One object and nothing after it: Spark stops reading after the
-        # first complete value.
-        text.rlike(r"^\s*\{"),
-        text.rlike(r"\}\s*$"),
+        _one_object(text),
     ]
     for name, dtype in fields:
         if isinstance(dtype, T.StringType):

@@ -2,19 +2,19 @@
 
 Plain Parquet and ORC folders have no ``MERGE``.  ``VersionedTable`` gives
 upsert-by-key on top of them: each write produces new versions of the
-partitions it touches, readers take each partition's highest version, and a
-write tagged with a version that already exists is skipped, which makes a
-replayed streaming micro-batch change nothing.  Old versions stay readable
-(and are the table's history); nothing is deleted.
+partitions it touches and readers take each partition's newest finished one.
+Old versions stay on disk as the table's history but are not read.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = "number long, version string, part string, query string, batch long"
 
 
 def overwrite_external_table(df: DataFrame, name: str, path: str, fmt: str = "orc",
@@ -39,18 +39,25 @@ def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parque
        .partitionBy(*by).save(path))
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.format(fmt).mode("append").save(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 class VersionedTable:
     """A Parquet table updated by key, one new version per write.
 
-    Rows are stored under ``<path>/_part=<p>/version=<n>``.  ``part_time``
+    Rows are stored under ``<path>/_part=<p>/version=<v>``.  ``part_time``
     names a timestamp column whose UTC day is the partition, so an upsert
     rewrites only the days its rows touch and the cost of a write follows
     the size of the update, not of the table; without it the table is one
-    partition.  Readers take each partition's highest version.
+    partition.
+
+    After its data, a write adds one row per partition to ``<path>/_commits``.
+    Only versions found there are ever read, so a write that stopped half-way
+    leaves no trace in the table and is done again.  A commit also names the
+    streaming query and batch it came from: a replayed batch is skipped, while
+    a query with a new checkpoint, whose batches count from 0 again, is not.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
@@ -65,28 +72,25 @@ class VersionedTable:
             return F.lit("all")
         return F.concat(F.lit("d"), F.date_format(F.col(self.part_time), "yyyyMMdd"))
 
-    def _stored(self, session: SparkSession | None = None) -> DataFrame | None:
-        try:
-            return (session or self.spark).read.parquet(self.path)
-        except AnalysisException:
-            return None
+    def _commits(self, session: SparkSession) -> DataFrame | None:
+        path = f"{self.path}/_commits"
+        return session.read.schema(COMMIT_SCHEMA).parquet(path) if path_exists(session, path) else None
 
     def latest_version(self, session: SparkSession | None = None) -> int | None:
-        stored = self._stored(session)
-        if stored is None:
-            return None
-        row = stored.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        commits = self._commits(session or self.spark)
+        return None if commits is None else commits.agg(F.max("number")).first()[0]
 
     def _current(self, parts: list | None = None,
                  session: SparkSession | None = None) -> DataFrame | None:
-        stored = self._stored(session)
-        if stored is None:
+        session = session or self.spark
+        commits = self._commits(session)
+        if commits is None:
             return None
-        if parts is not None:
-            stored = stored.filter(F.col("_part").isin(parts))
-        newest = stored.groupBy("_part").agg(F.max("version").alias("version"))
-        return stored.join(newest, ["_part", "version"], "left_semi")
+        # One row per partition; as a filter on partition columns it keeps the
+        # scan away from the files of older versions.
+        newest = commits.groupBy("part").agg(F.max_by("version", "number").alias("version")).collect()
+        live = [f"{r['part']}/{r['version']}" for r in newest if parts is None or r["part"] in parts]
+        return session.read.parquet(self.path).filter(F.concat_ws("/", "_part", "version").isin(live))
 
     def read(self, session: SparkSession | None = None) -> DataFrame | None:
         """The table's current rows, read through ``session`` (default: the
@@ -94,27 +98,28 @@ class VersionedTable:
         current = self._current(session=session)
         return None if current is None else current.drop("_part", "version")
 
-    def upsert(self, updates: DataFrame, version: int | None = None) -> int:
+    def upsert(self, updates: DataFrame, batch: int | None = None, query: str = "") -> int | None:
         """Replace stored rows whose key appears in ``updates`` and add new keys.
 
-        ``version`` tags the write (a streaming batch id + 1, say); when a
-        version at least as high exists the call does nothing.  Keys compare
-        null-safe.  Returns the table's latest version.
+        A write tagged with a streaming ``query`` and ``batch`` that the table
+        already holds does nothing.  Keys compare null-safe.  Returns the
+        number of the table's latest write.
         """
         # Read through the session of the update (inside foreachBatch, the
         # query's own, with its partition settings).
         session = updates.sparkSession
+        commits = self._commits(session)
         latest = self.latest_version(session)
-        target = (0 if latest is None else latest + 1) if version is None else version
-        if latest is not None and target <= latest:
-            return latest
-        if latest is not None and updates.isEmpty():
-            # Nothing to change (a micro-batch that only moved the watermark).
+        if commits is not None and batch is not None and \
+                not commits.filter((F.col("query") == query) & (F.col("batch") == batch)).isEmpty():
             return latest
         staged = updates.withColumn("_part", self._part())
         # The partitions this write touches: a handful of days per batch.
         parts = [r[0] for r in staged.select("_part").distinct().collect()]
-        current = self._current(parts, session) if latest is not None else None
+        if not parts and latest is not None:
+            # Nothing to change (a micro-batch that only moved the watermark).
+            return latest
+        current = self._current(parts, session)
         if current is None:
             merged = staged
         else:
@@ -123,25 +128,34 @@ class VersionedTable:
                           [current[k].eqNullSafe(keys[f"_u_{k}"]) for k in self.keys])
             kept = current.join(keys, cond, "left_anti").drop("version")
             merged = kept.unionByName(staged.select(*kept.columns))
-        (merged.withColumn("version", F.lit(target))
+        number = 1 + (latest or 0)
+        version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+        (merged.withColumn("version", F.lit(version))
                .write.mode("append").partitionBy("_part", "version").parquet(self.path))
-        return target
+        session.createDataFrame([(number, version, p, query, batch) for p in parts or ["all"]], COMMIT_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        return number
 
-    def foreach_batch(self, transform=None):
-        """A ``foreachBatch`` function that upserts each micro-batch as version
-        batch id + 1, so a replayed batch is skipped."""
+    def foreach_batch(self, checkpoint: str, transform=None):
+        """A ``foreachBatch`` function that upserts each micro-batch of the
+        query whose checkpoint is given, so a replayed batch is skipped."""
         def write(batch: DataFrame, batch_id: int) -> None:
             # The upsert reads the batch more than once; keep it rather than
             # recompute the stateful plan behind it.
             batch.persist()
             try:
                 rows = transform(batch) if transform else batch
-                self.upsert(rows, version=batch_id + 1)
+                self.upsert(rows, batch_id, query_id(batch.sparkSession, checkpoint))
             finally:
                 batch.unpersist()
         return write
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint for life."""
+    return spark.read.text(f"{checkpoint}/metadata").first()[0]
+
+
 def jdbc_batch_writer(url: str, table: str, properties: dict | None = None,
                       batch_size: int = 1000):
     """A ``foreachBatch`` function appending each micro-batch to a database

@@ -27,7 +27,7 @@ from strata.operators.products import BEHAVIOR_COLUMNS, with_product_attrs
 from strata.operators.quality import tag_rejects, valid_rows
 from strata.operators.trade import TRADE_COLUMNS, signed_ledger
 from strata.sources.feeds import decode_feed, read_feed_stream
-from strata.sources.tables import VersionedTable
+from strata.sources.tables import VersionedTable, query_id
 from strata.streaming.state import dedup_stream
 
 SHORT_WIDTH_SECONDS = 10
@@ -63,7 +63,7 @@ def cleaned_order_status_stream(raw: DataFrame, ttl_ms: int | None = None) -> Da
 
 def start_order_status_cleaning(spark: SparkSession, source: str, checkpoint: str,
                                 table_path: str, ttl_ms: int | None = ONE_DAY_MS,
-                                max_files_per_trigger: int = 1,
+                                max_files_per_trigger: int | None = None,
                                 available_now: bool = True,
                                 state_partitions: int | None = None) -> StreamingQuery:
     """Continuous status cleaning into a Parquet table (exactly-once file
@@ -127,7 +127,7 @@ def trade_summary_updates(ledger: DataFrame, width_seconds: int = SHORT_WIDTH_SE
 
 
 def start_trade_summary(spark: SparkSession, source: str, checkpoint: str, table_path: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True,
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
                         state_partitions: int | None = None,
                         lateness_seconds: int = TRADE_LATENESS_SECONDS) -> StreamingQuery:
     """Status feed → cleaned statuses → signed ledger → 10-second trade
@@ -138,7 +138,7 @@ def start_trade_summary(spark: SparkSession, source: str, checkpoint: str, table
                                     lateness_seconds=lateness_seconds)
     table = VersionedTable(spark, table_path, ["window_start"], part_time="window_start")
     sink = table.foreach_batch(
-        lambda b: b.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS))
+        checkpoint, lambda b: b.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS))
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     return _start(_trigger(writer, available_now), spark, state_partitions)
@@ -167,7 +167,7 @@ def product_behavior_updates(raw: DataFrame, width_seconds: int = SHORT_WIDTH_SE
 
 
 def start_product_behavior(spark: SparkSession, source: str, dim: DataFrame, checkpoint: str,
-                           table_path: str, max_files_per_trigger: int = 1,
+                           table_path: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True,
                            state_partitions: int | None = None) -> StreamingQuery:
     """Click feed → product behaviour per 10 seconds with product attributes,
@@ -182,7 +182,7 @@ def start_product_behavior(spark: SparkSession, source: str, dim: DataFrame, che
         return with_product_attrs(b, dim).select(*BEHAVIOR_COLUMNS)
 
     writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch(shape)))
+              .option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch(checkpoint, shape)))
     return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
@@ -220,7 +220,7 @@ def _minute_rollup(short: DataFrame) -> DataFrame:
 
 
 def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, short_path: str,
-                          ranking_path: str, max_files_per_trigger: int = 1,
+                          ranking_path: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True,
                           state_partitions: int | None = None) -> StreamingQuery:
     """Status feed → product trade per 10 seconds (upserted into
@@ -243,7 +243,8 @@ def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, sho
 
     def _write_ranking(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("_payments") > 0).drop("_payments")
-        short.upsert(rows, version=batch_id + 1)
+        query = query_id(batch.sparkSession, checkpoint)
+        short.upsert(rows, batch_id, query)
         touched = rows.select("product_id",
                               F.window("window_start", "1 minute").start.alias("_minute")).distinct()
         current = short.read(batch.sparkSession)
@@ -253,7 +254,7 @@ def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, sho
         cond = (keyed["product_id"].eqNullSafe(touched["product_id"])
                 & (keyed["_minute"] == touched["_minute"]))
         affected = keyed.join(touched, cond, "left_semi").drop("_minute")
-        ranking.upsert(_minute_rollup(affected), version=batch_id + 1)
+        ranking.upsert(_minute_rollup(affected), batch_id, query)
 
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
@@ -272,11 +273,14 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
     return total
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 600) -> StreamingQuery:
-    """Wait for an available-now query to finish, stopping it at the timeout."""
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
+def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> StreamingQuery:
+    """Wait until an available-now query has read all its input.  A query that
+    is not done within the timeout (none by default) is stopped and raises, so
+    a part of the input never passes for the whole."""
+    finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination() or True
+    if not finished:
         query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_seconds} seconds")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
@@ -284,9 +288,6 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int = 600) -> StreamingQu
 
 # ------------------------------------------------------------------ funnel and dashboard
 
-FUNNEL_LATENESS_SECONDS = 10 * 60
-
-
 def cleaned_payment_stream(raw: DataFrame) -> DataFrame:
     from strata.operators.cleaning import ORDER_PAID_COLUMNS
 
@@ -300,44 +301,75 @@ def valid_registration_stream(raw: DataFrame) -> DataFrame:
 
 
 def start_user_funnel(spark: SparkSession, payment_source: str, register_source: str,
-                      checkpoint: str, table_path: str, max_files_per_trigger: int = 1,
+                      checkpoint: str, table_path: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Payment and registration feeds → conversions → per-10-second funnel
-    counts by payment time, upserted by window.  A payment waits in state
-    until its user's registration is known; the funnel aggregate's watermark
-    allows ``FUNNEL_LATENESS_SECONDS`` for such late pairs."""
+    counts by payment time, upserted by window.
+
+    A payment waits in state until its user's registration arrives, however
+    late.  Conversions go to the table ``<table_path>_conversions``, and each
+    micro-batch counts its windows anew from there, so no window closes and a
+    late pair is counted like any other.
+    """
     from strata.streaming.state import conversion_stream
 
-    if available_now:
-        spark = spark.newSession()
-        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     pays = cleaned_payment_stream(read_feed_stream(spark, payment_source, max_files_per_trigger))
     regs = valid_registration_stream(read_feed_stream(spark, register_source, max_files_per_trigger))
-    conv = conversion_stream(pays, regs)
-    counts = (conv.withWatermark("order_time", f"{FUNNEL_LATENESS_SECONDS} seconds")
-              .groupBy(F.window("order_time", f"{SHORT_WIDTH_SECONDS} seconds"))
-              .agg(F.count(F.lit(1)).alias("register_count"),
-                   F.count_if(F.col("is_converted")).alias("converted_count"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "register_count",
-                      "converted_count"))
-    table = VersionedTable(spark, table_path, ["window_start"], part_time="window_start")
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch()))
+    conversions = conversion_stream(pays, regs, pending_ttl_ms=None)
+    stored = table_path.rstrip("/") + "_conversions"
+    funnel = VersionedTable(spark, table_path, ["window_start"], part_time="window_start")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = batch.withColumn("window_start", _window_start("order_time", SHORT_WIDTH_SECONDS)) \
+                .withColumn("day", F.to_date("order_time"))
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            if not days:
+                return
+            rows.write.mode("append").partitionBy("day").parquet(stored)
+            # A replayed batch is stored twice and counted once.
+            touched = batch.sparkSession.read.parquet(stored).filter(F.col("day").isin(days)) \
+                .join(rows.select("window_start").distinct(), "window_start", "left_semi").dropDuplicates(["msg_seq"])
+            counts = touched.groupBy("window_start").agg(
+                F.count(F.lit(1)).alias("register_count"), F.count_if("is_converted").alias("converted_count"))
+            end = F.col("window_start") + F.expr(f"INTERVAL {SHORT_WIDTH_SECONDS} SECONDS")
+            funnel.upsert(counts.select("window_start", end.alias("window_end"), "register_count", "converted_count"),
+                          batch_id, query_id(batch.sparkSession, checkpoint))
+        finally:
+            batch.unpersist()
+
+    writer = (conversions.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
     return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
+def refresh_dashboard(session: SparkSession, trade: VersionedTable, funnel: VersionedTable,
+                      dashboard: VersionedTable) -> None:
+    """Bring the dashboard up to date with both of its tables.  Only rows that
+    changed are written, whichever side the change came from."""
+    from strata.operators.funnels import overall_dashboard
+
+    trades, counts, shown = trade.read(session), funnel.read(session), dashboard.read(session)
+    if trades is None:
+        return
+    if counts is None:
+        counts = session.createDataFrame([], "window_start timestamp, window_end timestamp, "
+                                             "register_count long, converted_count long")
+    rows = overall_dashboard(trades, counts)
+    dashboard.upsert(rows if shown is None else rows.exceptAll(shown.select(*rows.columns)))
+
+
 def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
                             checkpoint: str, trade_path: str, dashboard_path: str,
-                            max_files_per_trigger: int = 1,
+                            max_files_per_trigger: int | None = None,
                             available_now: bool = True,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Status feed → 10-second trade summary (upserted into ``trade_path``);
-    each micro-batch refreshes the dashboard rows of its windows by joining
-    the funnel table kept by ``start_user_funnel`` as it is at that moment."""
-    from strata.operators.funnels import overall_dashboard
-
+    each micro-batch then refreshes the dashboard from it and from the funnel
+    table kept by ``start_user_funnel``.  Run ``refresh_dashboard`` when the
+    funnel changes while no trade arrives."""
     raw = read_feed_stream(spark, source, max_files_per_trigger)
     updates = trade_summary_updates(signed_ledger(cleaned_order_status_stream(raw)))
     trade_table = VersionedTable(spark, trade_path, ["window_start"], part_time="window_start")
@@ -353,12 +385,8 @@ def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
 
     def _refresh(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS)
-        trade_table.upsert(rows, version=batch_id + 1)
-        funnel = funnel_table.read(batch.sparkSession)
-        if funnel is None:
-            funnel = spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
-                                               "register_count long, converted_count long")
-        dashboard.upsert(overall_dashboard(rows, funnel), version=batch_id + 1)
+        trade_table.upsert(rows, batch_id, query_id(batch.sparkSession, checkpoint))
+        refresh_dashboard(batch.sparkSession, trade_table, funnel_table, dashboard)
 
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
@@ -372,7 +400,7 @@ def start_console(df: DataFrame, output_mode: str = "append") -> StreamingQuery:
 
 
 def start_reject_quarantine(spark: SparkSession, source: str, feed: str, checkpoint: str,
-                            table_path: str, max_files_per_trigger: int = 1,
+                            table_path: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Continuously write a feed's rejected messages, with their reason and

@@ -20,14 +20,28 @@ def test_upsert_replaces_by_key_and_skips_replayed_versions(spark):
     path = tempfile.mkdtemp(prefix="upsert-")
     t = VersionedTable(spark, path, ["k", "w"])
     first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (None, 1, "n")], "k long, w long, v string")
-    assert t.upsert(first, version=1) == 1
+    assert t.upsert(first, 0, "q") == 1
     second = spark.createDataFrame([(2, 1, "B"), (3, 1, "c"), (None, 1, "N")], "k long, w long, v string")
-    assert t.upsert(second, version=2) == 2
+    assert t.upsert(second, 1, "q") == 2
     want = [(1, 1, "a"), (2, 1, "B"), (3, 1, "c"), (None, 1, "N")]
     assert _rows(t.read()) == sorted(want, key=str)
-    # A replayed write of version 2 changes nothing.
-    t.upsert(spark.createDataFrame([(2, 1, "X")], "k long, w long, v string"), version=2)
+    # A replayed batch changes nothing.
+    t.upsert(spark.createDataFrame([(2, 1, "X")], "k long, w long, v string"), 1, "q")
     assert _rows(t.read()) == sorted(want, key=str)
+    # A query with a new checkpoint counts its batches from 0 again.
+    t.upsert(spark.createDataFrame([(2, 1, "X")], "k long, w long, v string"), 0, "other")
+    assert (2, 1, "X") in _rows(t.read())
+
+
+def test_half_written_version_is_not_read(spark):
+    path = tempfile.mkdtemp(prefix="half-")
+    t = VersionedTable(spark, path, ["k"])
+    t.upsert(spark.createDataFrame([(1, "a")], "k long, v string"), 0, "q")
+    # Data without a commit, as a write that died leaves it.
+    spark.createDataFrame([(1, "half")], "k long, v string").write.parquet(f"{path}/_part=all/version=000000002-dead")
+    assert _rows(t.read()) == [(1, "a")]
+    t.upsert(spark.createDataFrame([(1, "b")], "k long, v string"), 1, "q")
+    assert _rows(t.read()) == [(1, "b")]
 
 
 def test_product_dim_reload_leaves_content_unchanged(spark):
@@ -109,10 +123,10 @@ def test_day_partitioned_upsert_rewrites_only_touched_days(spark):
     t = VersionedTable(spark, path, ["k"], part_time="ts")
     d1, d2 = dt.datetime(2026, 10, 1, 1), dt.datetime(2026, 10, 2, 1)
     t.upsert(spark.createDataFrame([(1, d1, "a"), (2, d2, "b")], "k long, ts timestamp, v string"),
-             version=1)
+             0, "q")
     t.upsert(spark.createDataFrame([(2, d2, "B"), (3, d2, "c")], "k long, ts timestamp, v string"),
-             version=2)
+             1, "q")
     assert _rows(t.read().select("k", "v")) == [(1, "a"), (2, "B"), (3, "c")]
-    assert g.glob(os.path.join(path, "_part=d20261001", "version=1"))
-    assert not g.glob(os.path.join(path, "_part=d20261001", "version=2"))
-    assert g.glob(os.path.join(path, "_part=d20261002", "version=2"))
+    assert g.glob(os.path.join(path, "_part=d20261001", "version=000000001-*"))
+    assert not g.glob(os.path.join(path, "_part=d20261001", "version=000000002-*"))
+    assert g.glob(os.path.join(path, "_part=d20261002", "version=000000002-*"))

@@ -12,7 +12,10 @@ import time
 
 import pytest
 
-from strata.sources.tables import VersionedTable
+from pyspark.sql import functions as F
+
+from strata.operators.trade import TRADE_COLUMNS
+from strata.sources.tables import VersionedTable, query_id
 from strata.streaming import jobs
 
 T0 = dt.datetime(2026, 10, 1, 0, 0, 0)
@@ -61,7 +64,8 @@ def test_late_row_kept_then_dropped(spark, root):
     ]
     source = _write_slices(spark, root, slices)
     table = os.path.join(root, "trade")
-    q = jobs.start_trade_summary(spark, source, os.path.join(root, "ckpt"), table)
+    q = jobs.start_trade_summary(spark, source, os.path.join(root, "ckpt"), table,
+                                 max_files_per_trigger=1)
     jobs.run_to_end(q, 300)
     got = _windows(spark, table)
     assert got[0.0].gmv == 105 and got[0.0].order_count == 2
@@ -74,16 +78,17 @@ def test_status_dedup_and_replayed_batch(spark, root):
               [_status(4, 1, "PAID", 100, 8), _status(5, 1, "REFUNDED", 100, 9)]]
     source = _write_slices(spark, root, slices)
     table = os.path.join(root, "trade")
-    q = jobs.start_trade_summary(spark, source, os.path.join(root, "ckpt"), table)
+    q = jobs.start_trade_summary(spark, source, os.path.join(root, "ckpt"), table,
+                                 max_files_per_trigger=1)
     jobs.run_to_end(q, 300)
     got = _windows(spark, table)
     # Payments at 5 and 8 pass; the equal repeat and the older one drop.
     assert (got[0.0].gmv, got[0.0].refund_amount, got[0.0].pay_user_count) == (100, 100, 2)
     t = VersionedTable(spark, table, ["window_start"])
     before = t.latest_version()
-    # A replayed batch id leaves the table as it was.
-    t.upsert(t.read().limit(0), version=before)
-    assert t.latest_version() == before
+    # The first batch again, with other content, leaves the table as it was.
+    t.upsert(t.read().withColumn("gmv", F.lit(-1).cast("long")), 0, query_id(spark, os.path.join(root, "ckpt")))
+    assert t.latest_version() == before and _windows(spark, table)[0.0].gmv == 100
 
 
 def test_cleaning_state_expires(spark, root):
@@ -109,5 +114,47 @@ def test_cleaning_state_without_expiry_drops_repeat(spark, root):
                                          [_status(2, 1, "PAID", 100, 5)]])
     table = os.path.join(root, "dwd")
     jobs.run_to_end(jobs.start_order_status_cleaning(spark, source, os.path.join(root, "c"),
-                                                     table, ttl_ms=None), 300)
+                                                     table, ttl_ms=None, max_files_per_trigger=1), 300)
     assert [r.msg_seq for r in spark.read.parquet(table).collect()] == [1]
+
+
+def _message(seq, key, fields):
+    """A made-up feed message."""
+    return (seq, str(key), json.dumps(fields), dt.datetime(2026, 10, 1))
+
+
+def test_late_registration_counts_in_streamed_funnel(spark, root):
+    base = _ms(0)
+    pay = [_message(1, 1, {"order_id": 1, "user_id": 7, "product_id": 1, "category_id": 1, "amount": 5,
+                           "timestamp": base + 60_000}),
+           _message(2, 2, {"order_id": 2, "user_id": 8, "product_id": 1, "category_id": 1, "amount": 5,
+                           "timestamp": base + 3_700_000})]
+    reg = [_message(1, 8, {"user_id": 8, "user_name": "ab", "age": 30, "timestamp": base + 3_690_000})]
+    late = [_message(2, 7, {"user_id": 7, "user_name": "cd", "age": 30, "timestamp": base})]
+    pays = _write_slices(spark, os.path.join(root, "pay"), [pay])
+    # User 7's registration arrives after payments of an hour later.
+    regs = _write_slices(spark, os.path.join(root, "reg"), [reg, late])
+    table = os.path.join(root, "funnel")
+    jobs.run_to_end(jobs.start_user_funnel(spark, pays, regs, os.path.join(root, "ckpt"), table, max_files_per_trigger=1))
+    rows = VersionedTable(spark, table, ["window_start"]).read().collect()
+    assert sorted((r.register_count, r.converted_count) for r in rows) == [(1, 1), (1, 1)]
+
+
+def test_unfinished_stream_raises(spark, root):
+    source = _write_slices(spark, root, [[_status(i, i, "PAID", 100, i)] for i in range(1, 9)])
+    query = jobs.start_trade_summary(spark, source, os.path.join(root, "c"), os.path.join(root, "t"), max_files_per_trigger=1)
+    with pytest.raises(TimeoutError):
+        jobs.run_to_end(query, 1)
+
+
+def test_dashboard_follows_the_funnel(spark, root):
+    tables = [VersionedTable(spark, os.path.join(root, n), ["window_start"], "window_start") for n in ("trade", "funnel", "board")]
+    start, end = dt.datetime(2026, 10, 1), dt.datetime(2026, 10, 1, 0, 0, 10)
+    tables[0].upsert(spark.createDataFrame([(start, end, 100, 0, 1, 1, 0, 1)], ", ".join(
+        f"{c} {'timestamp' if c.startswith('window') else 'long'}" for c in TRADE_COLUMNS)))
+    jobs.refresh_dashboard(spark, *tables)
+    assert tables[2].read().first().register_count is None
+    tables[1].upsert(spark.createDataFrame([(start, end, 4, 3)], "window_start timestamp, window_end timestamp, "
+                                                                 "register_count long, converted_count long"))
+    jobs.refresh_dashboard(spark, *tables)
+    assert tables[2].read().first().register_count == 4
