@@ -103,7 +103,7 @@ class VersionedTable:
 
         A write tagged with a streaming ``query`` and ``batch`` that the table
         already holds does nothing.  Keys compare null-safe.  Returns the
-        number of the table's latest write.
+        number of the table's latest write; without rows nothing is written.
         """
         # Read through the session of the update (inside foreachBatch, the
         # query's own, with its partition settings).
@@ -116,7 +116,7 @@ class VersionedTable:
         staged = updates.withColumn("_part", self._part())
         # The partitions this write touches: a handful of days per batch.
         parts = [r[0] for r in staged.select("_part").distinct().collect()]
-        if not parts and latest is not None:
+        if not parts:
             # Nothing to change (a micro-batch that only moved the watermark).
             return latest
         current = self._current(parts, session)
@@ -132,7 +132,7 @@ class VersionedTable:
         version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
         (merged.withColumn("version", F.lit(version))
                .write.mode("append").partitionBy("_part", "version").parquet(self.path))
-        session.createDataFrame([(number, version, p, query, batch) for p in parts or ["all"]], COMMIT_SCHEMA) \
+        session.createDataFrame([(number, version, p, query, batch) for p in parts], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
         return number
 

@@ -1,7 +1,7 @@
 """Structured Streaming forms of the cleaning, summary and report jobs.
 
-Sources are folders of raw feed files taken oldest first (a broker topic in a
-deployment, see ``strata.sources.feeds.read_feed_stream``).  Window
+A ``source`` is a folder of raw feed files, taken oldest first, or a stream of
+raw messages such as ``strata.sources.feeds.read_topic_stream`` returns.  Window
 aggregates run in *update* mode and every micro-batch is upserted by key into
 a ``VersionedTable``: a window is never counted twice, windows still open
 when the input ends are present with the rows seen so far, a replayed batch
@@ -16,19 +16,24 @@ drops a row the rule keeps.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.ratios import ratio
-from strata.operators.cleaning import (CLICK_KEYS, ORDER_STATUS_COLUMNS, USER_CLICK_COLUMNS,
-                                       valid_order_status)
-from strata.operators.products import BEHAVIOR_COLUMNS, with_product_attrs
+from strata.operators.cleaning import (CLICK_KEYS, ORDER_PAID_COLUMNS, ORDER_STATUS_COLUMNS, USER_CLICK_COLUMNS,
+                                       USER_REGISTER_COLUMNS, valid_order_status)
+from strata.operators.dedup import keep_first
+from strata.operators.products import BEHAVIOR_COLUMNS, product_funnel, product_trade_wide, with_product_attrs
 from strata.operators.quality import tag_rejects, valid_rows
-from strata.operators.trade import TRADE_COLUMNS, signed_ledger
+from strata.operators.trade import TRADE_COLUMNS, rollup_trade, signed_ledger
 from strata.sources.feeds import decode_feed, read_feed_stream
-from strata.sources.tables import VersionedTable, query_id
-from strata.streaming.state import dedup_stream
+from strata.sources.tables import VersionedTable, path_exists, query_id
+from strata.streaming.state import dedup_stream, first_in_period
 
 SHORT_WIDTH_SECONDS = 10
 TRADE_LATENESS_SECONDS = 7 * 60   # 2-minute watermark plus 5 minutes allowed lateness
@@ -36,6 +41,10 @@ CLICK_LATENESS_SECONDS = 2 * 60
 ONE_DAY_MS = 24 * 3600 * 1000
 
 
+def _messages(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    return read_feed_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
+
+
 def _delta() -> Column:
     return F.col("amount_delta")
 
@@ -43,7 +52,7 @@ def _delta() -> Column:
 def _distinct_count(value: Column) -> Column:
     # Exact distinct count inside a streaming aggregate (count_distinct is
     # not supported there); the set is bounded by one short window's activity.
-    return F.size(F.collect_set(value))
+    return F.size(F.collect_set(value)).cast("long")
 
 
 def _window_start(ts: str, width_seconds: int) -> Column:
@@ -61,7 +70,7 @@ def cleaned_order_status_stream(raw: DataFrame, ttl_ms: int | None = None) -> Da
     return dedup_stream(valid, ["order_id", "status"], newer=True, ttl_ms=ttl_ms)
 
 
-def start_order_status_cleaning(spark: SparkSession, source: str, checkpoint: str,
+def start_order_status_cleaning(spark: SparkSession, source: str | DataFrame, checkpoint: str,
                                 table_path: str, ttl_ms: int | None = ONE_DAY_MS,
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = True,
@@ -73,13 +82,69 @@ def start_order_status_cleaning(spark: SparkSession, source: str, checkpoint: st
     micro-batches; a finite (available-now) run therefore uses a child
     session with empty batches turned off so that it ends with its input.
     """
-    if available_now:
+    if available_now and isinstance(source, str):
         spark = spark.newSession()
         spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    raw = _messages(spark, source, max_files_per_trigger)
     cleaned = cleaned_order_status_stream(raw, ttl_ms).withColumn("etl_time", F.current_timestamp())
-    writer = (cleaned.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table_path))
+    return _start(_trigger(_table_writer(cleaned, checkpoint, table_path), available_now), spark, state_partitions)
+
+
+def start_payment_cleaning(spark: SparkSession, source: str | DataFrame, checkpoint: str, table_path: str,
+                           max_files_per_trigger: int | None = None, available_now: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Continuous payment cleaning into a Parquet table (exactly-once file
+    sink).  An order is remembered for good, however late its next payment
+    arrives.  Rejected messages are written by ``start_reject_quarantine``."""
+    cleaned = cleaned_payment_stream(_messages(spark, source, max_files_per_trigger))
+    return _start(_trigger(_table_writer(cleaned, checkpoint, table_path), available_now), spark, state_partitions)
+
+
+def start_registration_cleaning(spark: SparkSession, source: str | DataFrame, checkpoint: str, table_path: str,
+                                max_files_per_trigger: int | None = None, available_now: bool = True,
+                                state_partitions: int | None = None) -> StreamingQuery:
+    """Continuous registration cleaning into a Parquet table (exactly-once file
+    sink): a user's first registration passes, and again one 30 days later."""
+    cleaned = cleaned_registration_stream(_messages(spark, source, max_files_per_trigger))
+    return _start(_trigger(_table_writer(cleaned, checkpoint, table_path), available_now), spark, state_partitions)
+
+
+def _table_writer(df: DataFrame, checkpoint: str, table_path: str):
+    return (df.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", table_path))
+
+
+def start_click_cleaning(spark: SparkSession, source: str | DataFrame, checkpoint: str, table_path: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Continuous click cleaning into a Parquet table partitioned by day.
+
+    A repeat carries the time of its first click, so the stored clicks of the
+    same days serve as memory: each micro-batch keeps its first click per key
+    and drops those already stored.  A micro-batch has its own partition, which
+    a replay replaces.
+    """
+    raw = _messages(spark, source, max_files_per_trigger)
+    valid = valid_rows(tag_rejects(decode_feed(raw, "user_click_log"), "user_click_log")).select(*USER_CLICK_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        name = f"{json.loads(query_id(session, checkpoint))['id']}-{batch_id}"
+        batch.persist()
+        try:
+            rows = keep_first(batch, CLICK_KEYS).withColumn("day", F.date_format("event_time", "'d'yyyyMMdd"))
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            if days and path_exists(session, table_path):
+                stored = session.read.parquet(table_path).filter(F.col("day").isin(days) & (F.col("batch") != name)) \
+                    .select(*[F.col(k).alias(f"_s_{k}") for k in CLICK_KEYS])
+                same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(stored[f"_s_{k}"]) for k in CLICK_KEYS])
+                rows = rows.join(stored, same, "left_anti")
+            rows.withColumn("batch", F.lit(name)).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(table_path)
+        finally:
+            batch.unpersist()
+
+    writer = valid.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
@@ -126,14 +191,14 @@ def trade_summary_updates(ledger: DataFrame, width_seconds: int = SHORT_WIDTH_SE
                     *TRADE_COLUMNS[2:], "_payments")
 
 
-def start_trade_summary(spark: SparkSession, source: str, checkpoint: str, table_path: str,
+def start_trade_summary(spark: SparkSession, source: str | DataFrame, checkpoint: str, table_path: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         state_partitions: int | None = None,
                         lateness_seconds: int = TRADE_LATENESS_SECONDS) -> StreamingQuery:
     """Status feed → cleaned statuses → signed ledger → 10-second trade
     summary, upserted by window into ``table_path``.  Windows holding only
     refunds are left out, as in the batch summary."""
-    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    raw = _messages(spark, source, max_files_per_trigger)
     updates = trade_summary_updates(signed_ledger(cleaned_order_status_stream(raw)),
                                     lateness_seconds=lateness_seconds)
     table = VersionedTable(spark, table_path, ["window_start"], part_time="window_start")
@@ -166,13 +231,13 @@ def product_behavior_updates(raw: DataFrame, width_seconds: int = SHORT_WIDTH_SE
         F.count_if(a.isin("add_to_cart", "cart")).alias("count_cart"))
 
 
-def start_product_behavior(spark: SparkSession, source: str, dim: DataFrame, checkpoint: str,
+def start_product_behavior(spark: SparkSession, source: str | DataFrame, dim: DataFrame, checkpoint: str,
                            table_path: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True,
                            state_partitions: int | None = None) -> StreamingQuery:
     """Click feed → product behaviour per 10 seconds with product attributes,
     upserted by (product, window)."""
-    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    raw = _messages(spark, source, max_files_per_trigger)
     updates = product_behavior_updates(raw)
     table = VersionedTable(spark, table_path, ["product_id", "window_start"], part_time="window_start")
 
@@ -201,10 +266,12 @@ def product_trade_updates(ledger: DataFrame, width_seconds: int = SHORT_WIDTH_SE
         F.sum(F.when(_delta() < 0, -_delta()).otherwise(F.lit(0))).alias("refund_amount"),
         _distinct_count(F.when(pos, F.col("order_id"))).alias("order_count"),
         _distinct_count(F.when(pos, F.col("user_id"))).alias("pay_user_count"),
+        _distinct_count(F.when(pos & (F.col("is_new_user") == 1), F.col("user_id"))).alias("new_user_count"),
+        _distinct_count(F.when(pos & (F.col("is_new_user") != 1), F.col("user_id"))).alias("old_user_count"),
         F.count_if(pos).alias("_payments"))
     return g.select("product_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "product_gmv", "refund_amount",
-                    "order_count", "pay_user_count", "_payments")
+                    "order_count", "pay_user_count", "new_user_count", "old_user_count", "_payments")
 
 
 def _minute_rollup(short: DataFrame) -> DataFrame:
@@ -219,7 +286,23 @@ def _minute_rollup(short: DataFrame) -> DataFrame:
                          ratio(gross, F.col("order_count"), 2, precision=20).alias("aov"))
 
 
-def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, short_path: str,
+def _roll_up(rows: DataFrame, batch_id: int, query: str, short: VersionedTable, report: VersionedTable,
+             by_minute: Callable[[DataFrame], DataFrame]) -> None:
+    """Store changed short windows, then compute the minutes they belong to
+    anew.  A short window that changes again replaces its earlier share."""
+    short.upsert(rows, batch_id, query)
+    current = short.read(rows.sparkSession)
+    if current is None:
+        return
+    minute = F.window("window_start", "1 minute").start
+    keys = [k for k in short.keys if k != "window_start"] + ["_minute"]
+    touched = rows.withColumn("_minute", minute).select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    keyed = current.withColumn("_minute", minute)
+    same = reduce(lambda a, b: a & b, [keyed[k].eqNullSafe(touched[f"_t_{k}"]) for k in keys])
+    report.upsert(by_minute(keyed.join(touched, same, "left_semi").drop("_minute")), batch_id, query)
+
+
+def start_product_ranking(spark: SparkSession, source: str | DataFrame, checkpoint: str, short_path: str,
                           ranking_path: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True,
                           state_partitions: int | None = None) -> StreamingQuery:
@@ -227,7 +310,7 @@ def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, sho
     ``short_path``) → per-minute ranking rows of the minutes touched by the
     batch, recomputed from the 10-second table and upserted by (product,
     minute) into ``ranking_path``.  Re-emitted windows replace, never add."""
-    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    raw = _messages(spark, source, max_files_per_trigger)
     updates = product_trade_updates(signed_ledger(cleaned_order_status_stream(raw)))
     short = VersionedTable(spark, short_path, ["product_id", "window_start"],
                            part_time="window_start")
@@ -243,24 +326,91 @@ def start_product_ranking(spark: SparkSession, source: str, checkpoint: str, sho
 
     def _write_ranking(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("_payments") > 0).drop("_payments")
-        query = query_id(batch.sparkSession, checkpoint)
-        short.upsert(rows, batch_id, query)
-        touched = rows.select("product_id",
-                              F.window("window_start", "1 minute").start.alias("_minute")).distinct()
-        current = short.read(batch.sparkSession)
-        if current is None:
-            return
-        keyed = current.withColumn("_minute", F.window("window_start", "1 minute").start)
-        cond = (keyed["product_id"].eqNullSafe(touched["product_id"])
-                & (keyed["_minute"] == touched["_minute"]))
-        affected = keyed.join(touched, cond, "left_semi").drop("_minute")
-        ranking.upsert(_minute_rollup(affected), batch_id, query)
+        _roll_up(rows, batch_id, query_id(batch.sparkSession, checkpoint), short, ranking, _minute_rollup)
+
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return _start(_trigger(writer, available_now), spark, state_partitions)
+
+
+# ------------------------------------------------------------------ revenue per minute
+
+def start_minute_revenue(spark: SparkSession, source: str | DataFrame, checkpoint: str, short_path: str,
+                         report_path: str, max_files_per_trigger: int | None = None,
+                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+    """Status feed → 10-second trade summary (upserted into ``short_path``) →
+    revenue report with one row per minute, upserted into ``report_path``."""
+    raw = _messages(spark, source, max_files_per_trigger)
+    updates = trade_summary_updates(signed_ledger(cleaned_order_status_stream(raw)))
+    short, report = (VersionedTable(spark, p, ["window_start"], part_time="window_start")
+                     for p in (short_path, report_path))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = batch.filter(F.col("_payments") > 0).select(*TRADE_COLUMNS)
+            _roll_up(rows, batch_id, query_id(batch.sparkSession, checkpoint), short, report, rollup_trade)
+        finally:
+            batch.unpersist()
+
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return _start(_trigger(writer, available_now), spark, state_partitions)
+
+
+# ------------------------------------------------------------------ product trade and funnel
+
+def start_product_trade(spark: SparkSession, source: str | DataFrame, dim: DataFrame, checkpoint: str,
+                        table_path: str, max_files_per_trigger: int | None = None, available_now: bool = True,
+                        state_partitions: int | None = None,
+                        after: Callable[[SparkSession], None] | None = None) -> StreamingQuery:
+    """Status feed → product trade per 10 seconds with product attributes,
+    upserted by (product, window).  ``after`` is called with the session of
+    each micro-batch once its rows are stored."""
+    raw = _messages(spark, source, max_files_per_trigger)
+    updates = product_trade_updates(signed_ledger(cleaned_order_status_stream(raw)))
+    table = VersionedTable(spark, table_path, ["product_id", "window_start"], part_time="window_start")
+    store = table.foreach_batch(checkpoint, lambda b: product_trade_wide(b.filter(F.col("_payments") > 0), dim))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        if after:
+            after(batch.sparkSession)
 
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     return _start(_trigger(writer, available_now), spark, state_partitions)
 
 
+def _replace_changed(table: VersionedTable, rows: DataFrame, session: SparkSession) -> None:
+    shown = table.read(session)
+    table.upsert(rows if shown is None else rows.exceptAll(shown.select(*rows.columns)))
+
+
+def refresh_product_funnel(session: SparkSession, behavior: VersionedTable, trade: VersionedTable,
+                           funnel: VersionedTable) -> None:
+    """Bring the product funnel up to date with both of its tables.  Only rows
+    that changed are written, whichever side the change came from."""
+    seen, paid = behavior.read(session), trade.read(session)
+    if seen is not None and paid is not None:
+        _replace_changed(funnel, product_funnel(seen, paid), session)
+
+
+def start_product_funnel(spark: SparkSession, source: str | DataFrame, dim: DataFrame, behavior_path: str,
+                         checkpoint: str, trade_path: str, funnel_path: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Status feed → product trade (upserted into ``trade_path``); each
+    micro-batch then refreshes the funnel from it and from the behaviour table
+    kept by ``start_product_behavior``.  Run ``refresh_product_funnel`` when
+    clicks arrive while no order does."""
+    keys = ["product_id", "window_start"]
+    behavior, trade, funnel = (VersionedTable(spark, p, keys, part_time="window_start")
+                               for p in (behavior_path, trade_path, funnel_path))
+    return start_product_trade(spark, source, dim, checkpoint, trade_path, max_files_per_trigger, available_now,
+                               state_partitions, lambda session: refresh_product_funnel(session, behavior, trade, funnel))
+
+
 # ------------------------------------------------------------------ progress
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:
@@ -289,18 +439,24 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> Str
 # ------------------------------------------------------------------ funnel and dashboard
 
 def cleaned_payment_stream(raw: DataFrame) -> DataFrame:
-    from strata.operators.cleaning import ORDER_PAID_COLUMNS
-
     valid = valid_rows(tag_rejects(decode_feed(raw, "order_paid_log"), "order_paid_log"))
     return dedup_stream(valid.select(*ORDER_PAID_COLUMNS), ["order_id"], newer=True)
 
 
+def cleaned_registration_stream(raw: DataFrame, period_ms: int = 30 * ONE_DAY_MS) -> DataFrame:
+    """Each user's first valid registration, remembered for ``period_ms`` of
+    arrival time."""
+    valid = valid_rows(tag_rejects(decode_feed(raw, "user_register_log"), "user_register_log"))
+    return first_in_period(valid.select(*USER_REGISTER_COLUMNS, "msg_time"), ["user_id"], period_ms) \
+        .select(*USER_REGISTER_COLUMNS)
+
+
 def valid_registration_stream(raw: DataFrame) -> DataFrame:
     return valid_rows(tag_rejects(decode_feed(raw, "user_register_log"), "user_register_log")) \
         .select("user_id", "msg_seq", "event_time")
 
 
-def start_user_funnel(spark: SparkSession, payment_source: str, register_source: str,
+def start_user_funnel(spark: SparkSession, payment_source: str | DataFrame, register_source: str | DataFrame,
                       checkpoint: str, table_path: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True,
                       state_partitions: int | None = None) -> StreamingQuery:
@@ -314,8 +470,8 @@ def start_user_funnel(spark: SparkSession, payment_source: str, register_source:
     """
     from strata.streaming.state import conversion_stream
 
-    pays = cleaned_payment_stream(read_feed_stream(spark, payment_source, max_files_per_trigger))
-    regs = valid_registration_stream(read_feed_stream(spark, register_source, max_files_per_trigger))
+    pays = cleaned_payment_stream(_messages(spark, payment_source, max_files_per_trigger))
+    regs = valid_registration_stream(_messages(spark, register_source, max_files_per_trigger))
     conversions = conversion_stream(pays, regs, pending_ttl_ms=None)
     stored = table_path.rstrip("/") + "_conversions"
     funnel = VersionedTable(spark, table_path, ["window_start"], part_time="window_start")
@@ -351,17 +507,16 @@ def refresh_dashboard(session: SparkSession, trade: VersionedTable, funnel: Vers
     changed are written, whichever side the change came from."""
     from strata.operators.funnels import overall_dashboard
 
-    trades, counts, shown = trade.read(session), funnel.read(session), dashboard.read(session)
+    trades, counts = trade.read(session), funnel.read(session)
     if trades is None:
         return
     if counts is None:
         counts = session.createDataFrame([], "window_start timestamp, window_end timestamp, "
                                              "register_count long, converted_count long")
-    rows = overall_dashboard(trades, counts)
-    dashboard.upsert(rows if shown is None else rows.exceptAll(shown.select(*rows.columns)))
+    _replace_changed(dashboard, overall_dashboard(trades, counts), session)
 
 
-def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
+def start_overall_dashboard(spark: SparkSession, source: str | DataFrame, funnel_path: str,
                             checkpoint: str, trade_path: str, dashboard_path: str,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True,
@@ -370,7 +525,7 @@ def start_overall_dashboard(spark: SparkSession, source: str, funnel_path: str,
     each micro-batch then refreshes the dashboard from it and from the funnel
     table kept by ``start_user_funnel``.  Run ``refresh_dashboard`` when the
     funnel changes while no trade arrives."""
-    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    raw = _messages(spark, source, max_files_per_trigger)
     updates = trade_summary_updates(signed_ledger(cleaned_order_status_stream(raw)))
     trade_table = VersionedTable(spark, trade_path, ["window_start"], part_time="window_start")
     funnel_table = VersionedTable(spark, funnel_path, ["window_start"], part_time="window_start")
@@ -399,17 +554,15 @@ def start_console(df: DataFrame, output_mode: str = "append") -> StreamingQuery:
         .option("truncate", "false").start()
 
 
-def start_reject_quarantine(spark: SparkSession, source: str, feed: str, checkpoint: str,
+def start_reject_quarantine(spark: SparkSession, source: str | DataFrame, feed: str, checkpoint: str,
                             table_path: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Continuously write a feed's rejected messages, with their reason and
     raw text, to a quarantine table (exactly-once file sink).  Runs beside
     the cleaning query over the same source; rejects need no state."""
-    raw = read_feed_stream(spark, source, max_files_per_trigger)
+    raw = _messages(spark, source, max_files_per_trigger)
     tagged = tag_rejects(decode_feed(raw, feed, keep_text=True), feed)
     rejects = tagged.filter(F.col("reject_reason").isNotNull()) \
         .select("msg_seq", "msg_time", "msg_value", "reject_reason")
-    writer = (rejects.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table_path))
-    return _start(_trigger(writer, available_now), spark, state_partitions)
+    return _start(_trigger(_table_writer(rejects, checkpoint, table_path), available_now), spark, state_partitions)

@@ -33,13 +33,14 @@ _STATE_SCHEMA = T.StructType([T.StructField("t_ns", T.LongType(), True)])
 class _RunningExtreme(StatefulProcessor):
     """Pass a row when it is the first of its key or beats every earlier row."""
 
-    newer = True
-
     def __init__(self, time_col: str, order_col: str, ttl_ms: int | None):
         self.time_col = time_col
         self.order_col = order_col
         self.ttl_ms = ttl_ms
 
+    def beats(self, t: int, best: int) -> bool:
+        raise NotImplementedError
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getValueState("seen", _STATE_SCHEMA, self.ttl_ms)
 
@@ -48,7 +49,7 @@ class _RunningExtreme(StatefulProcessor):
         best = self.seen.get()[0] if self.seen.exists() else None
         keep = []
         for t in pd.to_datetime(batch[self.time_col]).astype("datetime64[ns]").astype("int64"):
-            ok = best is None or (t > best if self.newer else t < best)
+            ok = best is None or self.beats(t, best)
             keep.append(ok)
             if ok:
                 best = t
@@ -63,11 +64,25 @@ class _RunningExtreme(StatefulProcessor):
 
 
 class NewerThanSeen(_RunningExtreme):
-    newer = True
+    def beats(self, t: int, best: int) -> bool:
+        return t > best
 
 
 class EarlierThanSeen(_RunningExtreme):
-    newer = False
+    def beats(self, t: int, best: int) -> bool:
+        return t < best
+
+
+class FirstInPeriod(_RunningExtreme):
+    """Pass a key's first row, and again one that comes ``period_ms`` or more
+    after the last row that passed."""
+
+    def __init__(self, time_col: str, order_col: str, period_ms: int):
+        super().__init__(time_col, order_col, None)
+        self.period_ns = period_ms * 1_000_000
+
+    def beats(self, t: int, best: int) -> bool:
+        return t - best >= self.period_ns
 
 
 def dedup_stream(df: DataFrame, keys: list[str], newer: bool = True,
@@ -79,12 +94,23 @@ def dedup_stream(df: DataFrame, keys: list[str], newer: bool = True,
     Needs the RocksDB state store provider.
     """
     cls = NewerThanSeen if newer else EarlierThanSeen
+    return _per_key(df, keys, cls(time_col, order_col, ttl_ms))
+
+
+def first_in_period(df: DataFrame, keys: list[str], period_ms: int, time_col: str = "msg_time",
+                    order_col: str = "msg_seq") -> DataFrame:
+    """Each key's first row by arrival, remembered for ``period_ms`` of
+    ``time_col``.  The clock is a column, so a replay gives the same rows."""
+    return _per_key(df, keys, FirstInPeriod(time_col, order_col, period_ms))
+
+
+def _per_key(df: DataFrame, keys: list[str], processor: _RunningExtreme) -> DataFrame:
     df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return df.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=cls(time_col, order_col, ttl_ms),
+        statefulProcessor=processor,
         outputStructType=df.schema,
         outputMode="Append",
-        timeMode="ProcessingTime" if ttl_ms else "None")
+        timeMode="ProcessingTime" if processor.ttl_ms else "None")
 
 
 # Conversion rows emitted by the funnel processor.

@@ -158,3 +158,41 @@ def test_dashboard_follows_the_funnel(spark, root):
                                                                  "register_count long, converted_count long"))
     jobs.refresh_dashboard(spark, *tables)
     assert tables[2].read().first().register_count == 4
+
+
+def _click(seq, second, province):
+    return (seq, "7", json.dumps({
+        "user_id": 7, "action": "view", "product_id": 1000, "category_id": 101, "province": province,
+        "channel": "APP", "timestamp": _ms(second)}), T0)
+
+
+def test_first_click_is_kept_within_and_across_batches(spark, root):
+    source = _write_slices(spark, root, [[_click(2, 1, "b"), _click(1, 1, "a")], [_click(3, 1, "c"), _click(4, 2, "d")]])
+    checkpoint, table = os.path.join(root, "ckpt"), os.path.join(root, "clicks")
+    for _ in range(2):  # the second run finds nothing new
+        jobs.run_to_end(jobs.start_click_cleaning(spark, source, checkpoint, table, max_files_per_trigger=1))
+        assert sorted((r.msg_seq, r.province) for r in spark.read.parquet(table).collect()) == [(1, "a"), (4, "d")]
+    # A new checkpoint reads all messages again, and the stored clicks still count.
+    jobs.run_to_end(jobs.start_click_cleaning(spark, source, checkpoint + "2", table))
+    assert spark.read.parquet(table).count() == 2
+
+
+def test_registration_is_remembered_for_thirty_days(spark, root):
+    def register(seq, day):
+        return (seq, "7", json.dumps({"user_id": 7, "user_name": "made up", "age": 30, "gender": 1, "province": "a",
+                                      "vip_level": 0, "timestamp": _ms(seq)}), T0 + dt.timedelta(days=day))
+
+    source = _write_slices(spark, root, [[register(1, 0), register(2, 29)], [register(3, 30), register(4, 59)], [register(5, 60)]])
+    table = os.path.join(root, "users")
+    jobs.run_to_end(jobs.start_registration_cleaning(spark, source, os.path.join(root, "ckpt"), table, max_files_per_trigger=1))
+    assert sorted(r.msg_seq for r in spark.read.parquet(table).collect()) == [1, 3, 5]
+
+
+def test_minute_revenue_replaces_changed_windows(spark, root):
+    source = _write_slices(spark, root, [[_status(1, 1, "PAID", 100, 1), _status(2, 2, "PAID", 50, 12)],
+                                         [_status(3, 3, "PAID", 25, 2)]])
+    report = os.path.join(root, "report")
+    jobs.run_to_end(jobs.start_minute_revenue(spark, source, os.path.join(root, "ckpt"), os.path.join(root, "short"),
+                                              report, max_files_per_trigger=1))
+    row, = _windows(spark, report).values()
+    assert (row.gmv, row.order_count, row.pay_user_count) == (175, 3, 3)
