@@ -236,9 +236,13 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     sets = ngram_sets(picked, n).dropDuplicates(["node"])
     roots = connected_components(links(members, sets, percent))
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = grouped.groupBy("root").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "root").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
+    # Only groups of several documents are looked up.  Stored, they are either
+    # sent to every task or joined by a shuffle that splits large groups.
+    least = stored(grouped.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+                   .where("rows > 1").select("root", "least"))
+    alone = (F.col("n_shingles") == 0) | F.col("least").isNull()
+    return grouped.join(sent_if_small(least), "root", "left").select(
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
 def keep_one(docs: DataFrame, joined: DataFrame, id_col: str = "doc_id") -> DataFrame:
