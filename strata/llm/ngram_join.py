@@ -230,12 +230,12 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     nodes = stored(sequences(texts, n))
     members = stored(clusters(leading_ngrams(texts, n, percent), percent))
     # One document stands for each text whose whole set of n-grams is needed.
-    chosen = stored(nodes.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                    .select("doc_id").distinct())
+    needed = sent_if_small(stored(members.select("node").distinct()))
+    chosen = stored(nodes.join(needed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
     picked = texts.join(sent_if_small(chosen), "doc_id")
     sets = ngram_sets(picked, n).dropDuplicates(["node"])
     roots = connected_components(links(members, sets, percent))
-    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = nodes.join(sent_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     # Only groups of several documents are looked up.  Stored, they are either
     # sent to every task or joined by a shuffle that splits large groups.
     least = stored(grouped.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
