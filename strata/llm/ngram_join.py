@@ -206,13 +206,14 @@ def link_cluster(grams: list[np.ndarray], percent: int) -> np.ndarray:
 
 def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges ``u``, ``v`` that connect each group of linked texts."""
-    tiles = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    tiles = stored(members.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).where("tiles > 1"))
     # Two tiles meet in one task, which compares all texts of both.
     mine = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     pairs = F.when(F.col("tiles") == 1, F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))).otherwise(
         F.transform(F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("tile")),
                     lambda t: F.struct(F.least(t, F.col("tile")).alias("a"), F.greatest(t, F.col("tile")).alias("b"))))
-    placed = members.join(tiles, "hub").withColumn("tile", mine).select("hub", "node", F.explode(pairs).alias("pair"))
+    placed = members.join(sent_if_small(tiles), "hub", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1))) \
+        .withColumn("tile", mine).select("hub", "node", F.explode(pairs).alias("pair"))
 
     def connect(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
