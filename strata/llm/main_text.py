@@ -3,16 +3,22 @@
 A page is cut into blocks at block-level tags, and the blocks are classified in
 two passes.
 
-First pass: parts that never belong to an article (menus, headers, footers,
-sidebars, notices, adverts, forms, reader comments) are unwanted, as are blocks
-that mostly consist of links.  Text inside an ``article`` or ``main`` element
-is wanted.  Elsewhere the text decides: long blocks with many stop words read
-like prose and are wanted, long ones without are lists or tables of labels and
-are not.
-
-Second pass: short blocks say too little about themselves, so they take the
-label of the nearest block decided in the first pass; headings look at what
-follows them first.
+Parts that never belong to an article (menus, headers, footers, sidebars,
+notices, adverts, forms, reader comments) are left out beforehand.
+
+First pass: blocks that mostly consist of links are unwanted.  For all others
+the evidence is added up.  Long blocks with many stop words read like prose,
+which speaks for them; very long ones with hardly any are lists or tables of
+labels, which speaks against them; a place inside an ``article`` or ``main``
+element speaks for a block.  Without any prose on the page its language may be
+one whose stop words are not listed, so a lack of them says nothing about
+blocks that hold sentences.
+
+Second pass: blocks with no evidence, or as much for as against them, look at
+the nearest decided blocks on both sides.  Long ones are unwanted only between
+unwanted blocks.  Short ones take the label of the nearest; headings look at
+what follows them first.  On a page where the first pass wants nothing they are
+all wanted.
 
 Each page is handled on its own, in one scan of its markup; nothing is
 shuffled.  Defined cases: a null or empty page, and one without wanted blocks,
@@ -39,6 +45,11 @@ STOP_WORDS = frozenset("""
     al como con del el ella en es esta las lo los más no o para pero por que se sin son su un una y
 """.split())
 
+WORD = re.compile(r"[^\W\d_]+")
+SENTENCE = re.compile(r"\w[.!?\u2026\u3002\u0964\u061f](?:\s|$)")
+# From how many words on the stop words of a block speak for it, and against it.
+LONG, VERY_LONG = 12, 30
+
 SKIPPED = frozenset("script style noscript template svg iframe head select textarea object button".split())
 UNWANTED = frozenset("nav header footer aside form menu dialog".split())
 MAIN = frozenset("article main".split())
@@ -126,22 +137,37 @@ def blocks(page: str) -> Iterator[Block]:
         yield block
 
 
-def first_label(block: Block) -> bool | None:
-    """Wanted, unwanted, or None for a block that is too short to tell."""
-    if 2 * block.linked > len(block.text):
-        return False
-    if block.inside:
-        return True
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
-    if len(words) < 12 or block.heading:
-        return None
-    return 100 * stops >= 20 * len(words)
+def prose(block: Block) -> int:
+    """1 for a block that reads like prose, -1 for one that reads like a list
+    of labels, 0 for one that is too short or in between."""
+    words = WORD.findall(block.text.lower())
+    stops = sum(w in STOP_WORDS for w in words)
+    if block.heading or len(words) < LONG:
+        return 0
+    if 100 * stops >= 20 * len(words):
+        return 1
+    return -1 if len(words) >= VERY_LONG and 100 * stops < 5 * len(words) else 0
+
+
+def first_labels(found: list[Block]) -> list[bool | None]:
+    """Wanted, unwanted, or None for blocks that the second pass decides."""
+    linked = [2 * b.linked > len(b.text) for b in found]
+    density = [0 if links else prose(b) for b, links in zip(found, linked)]
+    known = 1 in density
+    labels: list[bool | None] = []
+    for block, links, reads in zip(found, linked, density):
+        if reads < 0 and not known and SENTENCE.search(block.text):
+            reads = 0
+        evidence = reads + block.inside
+        labels.append(False if links else evidence > 0 if evidence else None)
+    return labels
 
 
 def classify(found: list[Block]) -> list[bool]:
     """Whether each block belongs to the main text."""
-    first = [first_label(b) for b in found]
+    first = first_labels(found)
+    if True not in first:
+        return [label is None and bool(WORD.search(b.text)) for b, label in zip(found, first)]
     before, after = [], []
     for order, seen in ((range(len(found)), before), (range(len(found) - 1, -1, -1), after)):
         last: tuple[int, bool] | None = None
@@ -156,8 +182,11 @@ def classify(found: list[Block]) -> list[bool]:
             near = [x for x in (after[i], before[i]) if x]
             if block.heading and after[i]:
                 near = [after[i]]
-            # At equal distance an unwanted neighbour decides.
-            label = min(near, key=lambda x: (abs(x[0] - i), x[1]))[1] if near else False
+            if not block.heading and len(WORD.findall(block.text)) >= LONG:
+                label = len(near) < 2 or near[0][1] or near[1][1]
+            else:
+                # At equal distance an unwanted neighbour decides.
+                label = min(near, key=lambda x: (abs(x[0] - i), x[1]))[1]
         final.append(label)
     return final
 

@@ -1,5 +1,8 @@
 """Web page operators on small made-up pages and URLs."""
 
+import re
+
+import support
 from strata.llm import queries, url_rules
 from strata.llm.main_text import extract, main_text
 from pyspark.sql import functions as F
@@ -19,6 +22,27 @@ def test_short_blocks_follow_their_neighbours():
     assert extract(page) == f"Heading {PROSE} Short. {PROSE}"
 
 
+def test_text_without_an_article_element(spark):
+    pages = [r.html or "" for r in spark.read.parquet(f"{support.data_dir('sf0.01')}/pages.parquet").select("html").collect()]
+    whole = [extract(p) for p in pages]
+    plain = [extract(re.sub(r"<(/?)article\b", r"<\1div", p)) for p in pages]
+    assert [bool(t) for t in plain] == [bool(t) for t in whole]
+    assert sum(map(len, plain)) > 0.97 * sum(map(len, whole))
+
+
+def test_density_is_weighed_with_the_place():
+    menu, labels = "<p><a href=x>Some link</a></p>", "red | green | blue | " * 12
+    few = "Ancient river valleys hold deep layers of gravel, sand, clay, peat, shells, bones. "
+    assert extract(f"<div><p>Short one.</p><p>Short two.</p></div>{menu}") == "Short one. Short two."
+    assert extract(f"{menu}<p>{few}</p><p>Short.</p><p>{PROSE}</p>") == f"{few}Short. {PROSE}"
+    # Polish, whose stop words are not listed.
+    polish = "Wczoraj wieczorem poszliśmy nad rzekę, gdzie dzieci karmiły kaczki. " * 5
+    assert extract(f"{menu}<p>{polish}</p>{menu}") == polish.strip()
+    assert extract(f"<p>{PROSE}</p><p>{labels}</p>") == PROSE
+    assert extract(f"<article><p>{PROSE}</p><p>{labels}</p></article>") == f"{PROSE} {labels}".strip()
+    assert extract(f"<article><p>{PROSE}</p>{menu}<p>{labels}</p>{menu}</article>") == PROSE
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<article>", "<article><p>cut of", "<!-- x", "<p title='a>b'>" + "x " * 50_000]
     got = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").select(main_text(F.col("html")).alias("t")).collect()
