@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,13 +51,33 @@ SENTENCE = re.compile(r"\w[.!?\u2026\u3002\u0964\u061f](?:\s|$)")
 # From how many words on the stop words of a block speak for it, and against it.
 LONG, VERY_LONG = 12, 30
 
-SKIPPED = frozenset("script style noscript template svg iframe head select textarea object button".split())
-UNWANTED = frozenset("nav header footer aside form menu dialog".split())
+# Their content is not markup.
+RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in "script style title textarea iframe".split()}
+PAGE_BEGINS = re.compile(r"</head\b|<body\b", re.I)
+# Left out without parting the text around them.
+HIDDEN = frozenset("button noscript object select svg template".split())
+UNWANTED = HIDDEN | frozenset("nav header footer aside form menu dialog".split())
 MAIN = frozenset("article main".split())
 INLINE = frozenset("""
     a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q ruby rp rt s samp small span
     strike strong sub sup time tt u var wbr
 """.split())
+OUTER = frozenset("html head body".split())
+# Start tags that end an open paragraph.
+BLOCK = frozenset("""
+    address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3
+    h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul
+""".split())
+# End tags within these do not reach elements outside.
+SCOPE = frozenset("button caption object table td template th".split())
+LISTS, TERMS, TABLE = SCOPE | set("ul ol menu dir".split()), SCOPE | {"dl"}, frozenset(["table"])
+PARTS, NO_LIMIT = BLOCK | SCOPE, frozenset()
+LIMITS = (SCOPE, LISTS, TERMS, TABLE, PARTS)
+CELLS, GROUPS = frozenset("td th".split()), frozenset("tbody thead tfoot".split())
+# Elements that a start tag ends, and those that it does not look beyond.  Their own end tags may be missing.
+SIBLINGS = {"li": (frozenset(["li"]), LISTS), **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), TERMS)),
+            **dict.fromkeys(CELLS, (CELLS, TABLE)), "tr": (frozenset(["tr"]), TABLE), **dict.fromkeys(GROUPS, (GROUPS, TABLE))}
+OPTIONAL_END = frozenset(["p", *SIBLINGS])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id or role attributes that mark unwanted parts.
 UNWANTED_NAMES = re.compile(
@@ -76,64 +97,142 @@ class Block:
     inside: bool  # within an article or main element
 
 
+@dataclass(slots=True)
+class Tag:
+    start: int  # place in the page
+    stop: int  # where the text after it begins
+    name: str  # empty for comments and declarations
+    closing: bool
+    attributes: str
+    end: int = 0  # of a start tag: the number of the tag at which its element ends
+
+
+def read_tags(page: str) -> list[Tag]:
+    """The tags of a page in order; scripts and the like count as one tag."""
+    tags: list[Tag] = []
+    at, endless = 0, set()
+    while found := TAG.search(page, at):
+        at, name = found.end(), (found[2] or "").lower()
+        if name in RAW and not found[1]:
+            end = None if name in endless else RAW[name].search(page, at)
+            if end:
+                at = end.end()
+            else:
+                endless.add(name)
+                # Without an end tag code reaches up to the body, a text up to the next tag.
+                end = PAGE_BEGINS.search(page, at) if name in ("script", "style") else TAG.search(page, at)
+                at = end.start() if end else len(page)
+            name = ""
+        tags.append(Tag(found.start(), at, name, bool(found[1]), found[3] or ""))
+    return tags
+
+
+def find_ends(tags: list[Tag]) -> None:
+    """Sets where each element ends: at its end tag, or where HTML implies it.
+
+    An element that should have an end tag and has none ends at the next block,
+    unless the page itself is cut off within it.
+    """
+    opened: list[int] = []
+    # Places in ``opened`` of each name and of each set of limits.
+    places: defaultdict[str | frozenset[str], list[int]] = defaultdict(list)
+    bounded: list[int] = []
+    whole = any(t.closing and t.name in OUTER and t.name != "head" for t in tags)
+
+    def end(names: frozenset[str], limits: frozenset[str], i: int) -> None:
+        at = max((places[n][-1] for n in names if places[n]), default=-1)
+        if at < 0 or (places[limits] and places[limits][-1] > at):
+            return
+        for k in opened[at:]:
+            tags[k].end = i
+            for key in (tags[k].name, *(x for x in LIMITS if tags[k].name in x)):
+                places[key].pop()
+        # An end tag belongs to the outermost of the ended elements; the others have none.
+        bounded.extend(k for k in opened[at + tags[i].closing:] if tags[k].name not in OPTIONAL_END)
+        del opened[at:]
+
+    for i, tag in enumerate(tags):
+        name = tag.name
+        tag.end = i
+        if not name or name in OUTER:
+            continue
+        if tag.closing:
+            limits = SIBLINGS[name][1] if name in SIBLINGS else PARTS if name in INLINE else SCOPE
+            end(frozenset([name]), NO_LIMIT if name == "table" else limits, i)
+            continue
+        if name in BLOCK:
+            end(frozenset(["p"]), SCOPE, i)
+        if name in SIBLINGS:
+            end(*SIBLINGS[name], i)
+        elif name in ("a", "button"):
+            end(frozenset([name]), SCOPE, i)
+        if name not in VOID and not (name == "svg" and tag.attributes.endswith("/")):
+            for key in (name, *(x for x in LIMITS if name in x)):
+                places[key].append(len(opened))
+            opened.append(i)
+    for k in opened:
+        tags[k].end = len(tags)
+    bounded += [k for k in opened if whole or tags[k].name in OPTIONAL_END]
+    following = len(tags)
+    blocks_after = [0] * len(tags)
+    for i in range(len(tags) - 1, -1, -1):
+        blocks_after[i] = following
+        if tags[i].name in BLOCK or tags[i].name in OUTER:
+            following = i
+    for k in bounded:
+        if tags[k].name not in MAIN:
+            tags[k].end = min(tags[k].end, blocks_after[k])
+
+
+def is_unwanted(tag: Tag, inside: bool) -> bool:
+    """Whether a start tag opens a part that does not belong to an article."""
+    if tag.name in UNWANTED and not (tag.name == "header" and inside):
+        return True
+    return bool(tag.attributes) and any(UNWANTED_NAMES.search(" ".join(m)) for m in NAMES.findall(tag.attributes))
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The blocks of a page outside of unwanted parts, in page order."""
+    tags = read_tags(page)
+    find_ends(tags)
     parts: list[str] = []
-    linked = inside = links = 0
+    linked = links = at = 0
     heading = False
-    # The unwanted element being skipped, and how many of its name are open.
-    skipped, depth = "", 0
-    at = 0
+    # The numbers of the tags that end the unwanted part and the article being read.
+    skipped = article = -1
 
-    def finish() -> Block | None:
+    def finish(i: int) -> Block | None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        block = Block(text, linked, heading, inside > 0) if text else None
+        block = Block(text, linked, heading, i <= article) if text else None
         linked = 0
         return block
 
-    while at < len(page):
-        tag = TAG.search(page, at)
-        end = tag.start() if tag else len(page)
-        if not skipped and end > at:
-            parts.append(page[at:end])
-            linked += (end - at) * (links > 0)
-        if not tag:
-            break
-        at, closing, name = tag.end(), tag[1], (tag[2] or "").lower()
-        if not name:
+    for i, tag in enumerate(tags):
+        if i > skipped and tag.start > at:
+            parts.append(page[at:tag.start])
+            linked += (tag.start - at) * (links > 0)
+        at = tag.stop
+        if i < skipped or not tag.name:
             continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            elif name in MAIN and skipped == "form" and not closing:
-                skipped, inside = "", inside + 1
-            continue
-        if name in SKIPPED and not closing:
-            # Their content is not markup.
-            stop = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = stop.end() if stop else len(page)
-            continue
-        if name == "a":
-            links = 0 if closing else 1
-        if name in INLINE and closing:
-            continue
-        named = "" if closing or not tag[3] else " ".join(filter(None, (x for m in NAMES.findall(tag[3]) for x in m)))
-        unwanted = not closing and name not in VOID and name not in ("body", "html") and (
-            (name in UNWANTED and not (name == "header" and inside)) or bool(named and UNWANTED_NAMES.search(named)))
-        if name in INLINE and not unwanted:
+        if tag.name == "a":
+            links = 0 if tag.closing else 1
+        unwanted = tag.end > i and is_unwanted(tag, i < article)
+        if unwanted:
+            skipped = tag.end
+        if tag.name in HIDDEN or (tag.name in INLINE and not unwanted):
             continue
-        if block := finish():
+        if block := finish(i):
             yield block
-        links = links if name in INLINE else 0
-        if unwanted:
-            skipped, depth = name, 1
-        elif name in MAIN:
-            inside = max(0, inside + (-1 if closing else 1))
-        heading = not closing and len(name) == 2 and name[0] == "h" and name[1] in "123456"
-    if block := finish():
+        links = links if tag.name in INLINE else 0
+        if tag.name in MAIN and not unwanted:
+            article = max(article, tag.end)
+        heading = not tag.closing and len(tag.name) == 2 and tag.name[0] == "h" and tag.name[1] in "123456"
+    if len(tags) > skipped and at < len(page):
+        parts.append(page[at:])
+        linked += (len(page) - at) * (links > 0)
+    if block := finish(len(tags)):
         yield block
 
 

@@ -43,6 +43,17 @@ def test_density_is_weighed_with_the_place():
     assert extract(f"<article><p>{PROSE}</p>{menu}<p>{labels}</p>{menu}</article>") == PROSE
 
 
+def test_missing_end_tags_end_nothing_else():
+    for page in (f"<html><head><title>T</title><meta charset=x><body><p>{PROSE}</p></body></html>", f"<head><title>T<p>{PROSE}",
+                 f'<p class="notice">Note<p>{PROSE}</p>', f'<p class="notice">Note<div>{PROSE}</div>',
+                 f'<ul><li class="ad">Ad<div>more</div><li>{PROSE}</ul>', f'<ul><li class="ad">Ad</ul><p>{PROSE}</p>',
+                 f'<li class="ad">Ad<p>{PROSE}</p>', f"<body><nav>Menu<p>{PROSE}</p></body>",
+                 f'<table><tr><td class="ad">Ad<td>{PROSE}</table>', f"<button>Go<p>{PROSE}</p><button>Stop</button>",
+                 f'<p>{PROSE}</p><div id="comments"><p>{PROSE}</p><p>{PROSE}'):
+        assert extract(page) == PROSE, page
+    assert extract(f'<p class="notice">Note<p>{PROSE}</p><p>{PROSE}</p>') == f"{PROSE} {PROSE}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<article>", "<article><p>cut of", "<!-- x", "<p title='a>b'>" + "x " * 50_000]
     got = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").select(main_text(F.col("html")).alias("t")).collect()
