@@ -79,11 +79,18 @@ SIBLINGS = {"li": (frozenset(["li"]), LISTS), **dict.fromkeys(("dd", "dt"), (fro
             **dict.fromkeys(CELLS, (CELLS, TABLE)), "tr": (frozenset(["tr"]), TABLE), **dict.fromkeys(GROUPS, (GROUPS, TABLE))}
 OPTIONAL_END = frozenset(["p", *SIBLINGS])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in class, id or role attributes that mark unwanted parts.
+# Whole names in class, id or role attributes that mark unwanted parts; compound
+# names count only if each of their words fits, as in "cookie-banner".
 UNWANTED_NAMES = re.compile(
-    r"(?:^|[\s_\-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|header|"
-    r"masthead|menu|modal|nav\w*|newsletter|notices?|overlay|pagination|pager|popup|promo\w*|related|replies|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|subscription|toolbar|widget)(?:$|[\s_\-])", re.I)
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|post|entry|article|user|reader|google|cookie|"
+    r"email|social|share|sharing|related|nav|footer|sidebar|ad|widget)[_-]?)*"
+    r"(?:ads?|adsbygoogle|advert|adverts|advertisement|advertising|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|"
+    r"disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pagination|pager|popup|promo|promos|"
+    r"promotion|related|replies|share|sharing|sidebar|social|sponsor|sponsored|sponsors|subscribe|subscription|toolbar|widget)"
+    r"(?:[_-]?(?:area|articles?|bar|box|block|buttons?|container|content|form|icons?|inner|items?|links?|list|"
+    r"media|menu|notice|policy|popup|posts?|section|"
+    r"signup|slot|stories|thread|title|top|unit|widget|wrap|wrapper|\d+))*", re.I)
+HEADER_NAMES = re.compile(r"(?:(?:site|page|main|global|top)[_-]?)?header", re.I)
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -186,15 +193,53 @@ def find_ends(tags: list[Tag]) -> None:
 
 def is_unwanted(tag: Tag, inside: bool) -> bool:
     """Whether a start tag opens a part that does not belong to an article."""
-    if tag.name in UNWANTED and not (tag.name == "header" and inside):
+    if tag.name in UNWANTED and tag.name != "header":
         return True
-    return bool(tag.attributes) and any(UNWANTED_NAMES.search(" ".join(m)) for m in NAMES.findall(tag.attributes))
+    names = " ".join(x for m in NAMES.findall(tag.attributes) for x in m).split() if tag.attributes else []
+    names = [n for n in names if len(n) <= 100]  # longer ones are no words
+    # An article's own header belongs to it.
+    return any(UNWANTED_NAMES.fullmatch(n) for n in names) or (
+        not inside and (tag.name == "header" or any(HEADER_NAMES.fullmatch(n) for n in names)))
+
+
+def unwanted_parts(tags: list[Tag]) -> dict[int, int]:
+    """First and last tag of each unwanted part.
+
+    The page's own ``main`` and ``article`` element, and what holds them, are
+    never unwanted.  An article in an unwanted part is the page's own if there
+    is none elsewhere and it makes up most of the ``main`` element, if any.
+    """
+    parts: dict[int, int] = {}
+    free: dict[str, int] = {}
+    held: dict[str, int] = {}
+    article = skipped = -1
+
+    def size(i: int) -> int:
+        return (tags[tags[i].end].start if tags[i].end < len(tags) else tags[-1].stop) - tags[i].stop
+
+    for i, tag in enumerate(tags):
+        if tag.end <= i:
+            continue
+        if is_unwanted(tag, i < article):
+            parts[i] = tag.end
+            skipped = max(skipped, tag.end)
+        if tag.name in MAIN:
+            article = max(article, tag.end)
+            found = held if i < skipped else free
+            if tag.name not in found or size(i) > size(found[tag.name]):
+                found[tag.name] = i
+    own = [held["main"]] if "main" in held and "main" not in free else []
+    whole = free.get("main", held.get("main"))
+    if "article" in held and "article" not in free and (whole is None or 2 * size(held["article"]) > size(whole)):
+        own.append(held["article"])
+    return {i: end for i, end in parts.items() if not any(i <= k and tags[k].end <= end for k in own)}
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The blocks of a page outside of unwanted parts, in page order."""
     tags = read_tags(page)
     find_ends(tags)
+    left_out = unwanted_parts(tags)
     parts: list[str] = []
     linked = links = at = 0
     heading = False
@@ -218,9 +263,9 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         if tag.name == "a":
             links = 0 if tag.closing else 1
-        unwanted = tag.end > i and is_unwanted(tag, i < article)
+        unwanted = i in left_out
         if unwanted:
-            skipped = tag.end
+            skipped = left_out[i]
         if tag.name in HIDDEN or (tag.name in INLINE and not unwanted):
             continue
         if block := finish(i):

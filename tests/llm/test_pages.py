@@ -54,6 +54,20 @@ def test_missing_end_tags_end_nothing_else():
     assert extract(f'<p class="notice">Note<p>{PROSE}</p><p>{PROSE}</p>') == f"{PROSE} {PROSE}"
 
 
+def test_names_of_unwanted_parts():
+    for name in ("content has-sidebar", "elementor-widget", "no-comments post", "nav-open", "sidebar", "widget main"):
+        assert extract(f'<div class="{name}"><article><p>{PROSE}</p></article></div>') == PROSE, name
+        assert extract(f'<article class="{name}"><p>{PROSE}</p></article>') == PROSE, name
+    for name in ("content has-sidebar", "elementor-widget", "comments-open"):
+        assert extract(f'<div class="{name}"><p>{PROSE}</p></div>') == PROSE, name
+    for name in ("ad", "left sidebar", "cookie-banner", "site-footer", "comments-area", "related-posts", "share_buttons", "header"):
+        assert extract(f'<div class="{name}"><p>{PROSE}</p></div><article>Text</article>') == "Text", name
+    comments = f'<div id="comments"><article class="comment-body">{PROSE}</article></div>'
+    assert extract(f"<article>Text</article>{comments}") == "Text"
+    assert extract(f"<main><p>{PROSE}</p><p>{PROSE}</p>{comments}</main>") == f"{PROSE} {PROSE}"
+    assert extract(f"<form><div>Short</div><main>{PROSE}</main></form>").endswith(PROSE)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<article>", "<article><p>cut of", "<!-- x", "<p title='a>b'>" + "x " * 50_000]
     got = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").select(main_text(F.col("html")).alias("t")).collect()
