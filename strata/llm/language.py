@@ -28,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.words import split_words
@@ -188,25 +188,27 @@ def predict(texts: list[str | None], model: Model) -> list[tuple[str, float]]:
 
 def sample_spans(labelled: DataFrame, text_col: str, label_col: str, per_language: int, span: int) -> list[tuple[str, str]]:
     """About ``per_language`` spans of ``span`` words for each language, one per
-    document, from places anywhere in the text.  Documents are drawn by the
-    hash of their text, so reruns draw the same."""
+    text, from places anywhere in it, and never more.  Texts are drawn by their
+    hash, so reruns draw the same; copies of a text count and come once."""
     rows = labelled.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")) \
-        .where("label IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+        .where("label IS NOT NULL AND text IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.countDistinct("hash").alias("n")).collect()}
     if not sizes:
         return []
     rate = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000.0
-    drawn = rows.where(draw < rate[F.col("label")]).select("label", "text", split_words(F.col("text")).alias("words"))
+    draw = F.pmod("hash", F.lit(1_000_000)) / 1_000_000.0
+    drawn = rows.where(draw < rate[F.col("label")]).select("label", "hash", "text", split_words(F.col("text")).alias("words"))
     begin = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.size("words") - span, F.lit(0)) + 1) + 1
-    spans = drawn.select("label", F.left(F.array_join(F.slice("words", begin.cast("int"), span), " "), F.lit(20 * span))
-                         .alias("span"))
+    spans = drawn.select("label", "hash", F.left(F.array_join(F.slice("words", begin.cast("int"), span), " "), F.lit(20 * span))
+                         .alias("span")).distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.pmod("hash", F.lit(1_000_000)), "hash"))
+    spans = spans.withColumn("place", place).where(F.col("place") <= per_language)
     return sorted((r["label"], r["span"]) for r in spans.collect())
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 1_500,
           span: int = 40, rounds: int = 12, seed: int = 7) -> Model:
-    """Learn from a bounded sample: at most about ``per_language`` spans of
+    """Learn from a bounded sample: at most ``per_language`` spans of
     ``span`` words for each language.  The rest of the table is only counted."""
     spans = sample_spans(labelled, text_col, label_col, per_language, span)
     languages = tuple(sorted({label for label, _ in spans}))

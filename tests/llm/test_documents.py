@@ -117,6 +117,14 @@ def test_language_accuracy_on_held_out_documents(spark):
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.97 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_training_sample_takes_each_text_once_and_keeps_its_bound(spark):
+    rows = [("copied text", "en")] * 2_000 + [(f"text number {i}", "en") for i in range(40)] + [(f"der text {i}", "de") for i in range(3_000)]
+    spans = Counter(language.sample_spans(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 50, 40))
+    assert set(spans.values()) == {1}
+    labels = Counter(label for label, _ in spans)
+    assert labels["en"] == 41 and 20 < labels["de"] <= 50
+
+
 def test_code_switched_words_keep_their_languages(spark):
     model = language.train(spark.createDataFrame(
         [("the cat and the dog with this house that was there " * 4, "en"), ("der hund und die katze mit dem haus das nicht ist " * 4, "de")] * 30,
