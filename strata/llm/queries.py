@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, main_text, mixing, ngram_join, quality_ledger, sharding, token_counts, url_rules
+from strata.llm import language, main_text, mixing, nearest, ngram_join, quality_ledger, sharding, token_counts, url_rules
 from strata.llm.byte_bpe import ByteBpe, count_ids
 from strata.llm.storage import use_small_batches
 
@@ -96,3 +96,10 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", ByteBpe(spark, rank_file()).round_trip(F.col("text")).alias("r")).select(
         "doc_id", count_ids(F.col("r.ids")).alias("n_tokens"), F.sha2("r.ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("r.decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = nearest.nearest(vectors, vectors.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
