@@ -2,8 +2,7 @@
 
     python -m strata list
     python -m strata run JOB INPUT_FOLDER [--show N] [--output PATH]
-    python -m strata publish {order_status,order_paid,user_click,user_register,
-                              product_dim,reports,clinic} INPUT_FOLDER OUT_FOLDER
+    python -m strata publish {commerce,clinic} INPUT_FOLDER OUT_FOLDER
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from strata.session import build_session
 
 def jobs() -> dict:
     out = {}
-    for mod in (commerce, clinic):
+    for mod in (commerce, clinic, publish):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and hasattr(fn, "__wrapped__"):
                 out[name] = fn
@@ -35,7 +34,7 @@ def main(argv=None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--output")
     pub = sub.add_parser("publish")
-    pub.add_argument("what")
+    pub.add_argument("what", choices=["commerce", "clinic"])
     pub.add_argument("input")
     pub.add_argument("out")
     args = parser.parse_args(argv)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import normalize_code
 from strata.operators.dedup import keep_earlier, keep_first, keep_newer
 from strata.operators.quality import rejected_rows, tag_rejects, valid_rows
+from strata.operators.scan import running_aggregate
 
 ORDER_STATUS_COLUMNS = ["msg_seq", "order_id", "status", "user_id", "product_id",
                         "category_id", "province", "channel", "is_new_user",
@@ -38,25 +39,23 @@ def valid_order_status(decoded: DataFrame) -> DataFrame:
                  .withColumn("channel", normalize_code("channel")))
 
 
-def clean_order_status(decoded: DataFrame, etl_time: Column | None = None,
-                       cuts: list | None = None) -> DataFrame:
+def clean_order_status(decoded: DataFrame, etl_time: Column | None = None) -> DataFrame:
     """Cleaned status detail rows.
 
     Validate, then normalise, then deduplicate per (order, status): a row
     passes when it is the first of its pair or strictly newer than every
     earlier row of the pair, so exact re-sends and older repeats drop while a
     newer repeat passes.  ``etl_time`` defaults to the processing time.
-    ``cuts`` split arrival order into chunks for the running comparison.
     """
-    kept = keep_newer(valid_order_status(decoded), ["order_id", "status"], cuts=cuts)
+    kept = keep_newer(valid_order_status(decoded), ["order_id", "status"])
     stamp = etl_time if etl_time is not None else F.current_timestamp()
     return kept.select(*ORDER_STATUS_COLUMNS, stamp.alias("etl_time"))
 
 
-def clean_order_paid(decoded: DataFrame, cuts: list | None = None) -> DataFrame:
+def clean_order_paid(decoded: DataFrame) -> DataFrame:
     """Cleaned payments: validate each row, then keep newer repeats per order."""
     valid = valid_rows(tag_rejects(decoded, "order_paid_log"))
-    return keep_newer(valid, ["order_id"], cuts=cuts).select(*ORDER_PAID_COLUMNS)
+    return keep_newer(valid, ["order_id"]).select(*ORDER_PAID_COLUMNS)
 
 
 def clean_user_click(decoded: DataFrame, keys: list[str] = CLICK_KEYS) -> DataFrame:
@@ -75,12 +74,12 @@ def clean_user_register(decoded: DataFrame) -> DataFrame:
     return keep_first(valid, ["user_id"], "msg_seq")
 
 
-def user_dimension_changelog(decoded: DataFrame, cuts: list | None = None) -> DataFrame:
+def user_dimension_changelog(decoded: DataFrame) -> DataFrame:
     """User dimension change log: per user in arrival order, a valid
     registration passes when it is the first or strictly earlier than all
     earlier ones, so the earliest registration wins."""
     valid = valid_rows(tag_rejects(decoded, "user_register_log")).select(*USER_DIM_COLUMNS)
-    return keep_earlier(valid, ["user_id"], cuts=cuts)
+    return keep_earlier(valid, ["user_id"])
 
 
 def user_dimension_snapshot(decoded: DataFrame) -> DataFrame:
@@ -126,33 +125,29 @@ FEED_DEDUP = {
 }
 
 
-def feed_outcome_counts(feed: str, decoded: DataFrame, cuts: list | None = None) -> DataFrame:
+def feed_outcome_counts(feed: str, decoded: DataFrame) -> DataFrame:
     """One row: the feed's messages that were malformed, invalid, duplicate
     (valid but not kept) or accepted, from a single pass over the decoded
     feed.
 
     For "first" feeds the accepted count is the number of distinct keys among
     valid rows; for "newer" feeds each valid row is flagged by the running
-    comparison of the cleaning job (invalid rows carry no time into it).
+    comparison of the cleaning job.  Invalid rows compare with nothing: each is
+    a key of its own, so many of them do not meet in one task.
     """
     keys, rule = FEED_DEDUP[feed]
-    tagged = tag_rejects(decoded, feed)
+    source = tag_rejects(decoded, feed)
     if feed == "order_status_log":
-        tagged = tagged.withColumn("status", normalize_code("status"))
+        source = source.withColumn("status", normalize_code("status"))
     reason = F.col("reject_reason")
     valid = reason.isNull()
     if rule == "newer":
-        from strata.operators.scan import running_aggregate
-
-        scanned = running_aggregate(tagged, F.when(valid, F.col("event_time")), "msg_seq",
-                                    how="max", keys=keys, inclusive=False, out_col="_prev",
-                                    cuts=cuts)
+        source = running_aggregate(source.withColumn("_own", F.when(~valid, F.col("msg_seq"))), "event_time", how="max",
+                                   keys=[*keys, "_own"], inclusive=False, out_col="_prev")
         prev, t = F.col("_prev"), F.col("event_time")
         accepted = F.count_if(valid & (prev.isNull() | (t > prev)))
-        source = scanned
     else:
         accepted = F.count_distinct(F.when(valid, F.struct(*keys)))
-        source = tagged
     counts = source.agg(
         F.count_if(reason == "malformed").alias("malformed"),
         F.count_if(reason.isNotNull() & (reason != "malformed")).alias("invalid"),

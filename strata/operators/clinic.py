@@ -175,6 +175,8 @@ def load_audit(clinic_flagged: DataFrame, rx_flagged: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 STATS_KEYS = ["patient_id", "patient_name", "patient_gender", "patient_age"]
+# What the patient summaries need of the visit facts.
+SUMMARY_INPUT = [*STATS_KEYS, "fee", "visit_date", "dept_id", "dept_name", "doctor_id", "doctor_name", "diagnosis", "dt"]
 
 
 def _interval(first: Column, last: Column, days: Column, floor: bool) -> Column:
@@ -360,3 +362,16 @@ def frequent_department_ranked(clinic: DataFrame) -> DataFrame:
 def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows by ``order`` (a stable look at a table)."""
     return df.orderBy(*order).limit(n)
+
+
+def stock_outlook(medicines: DataFrame, prescriptions: DataFrame, visits: DataFrame) -> DataFrame:
+    """How many days each medicine's stock lasts at its usual use: the quantity
+    prescribed over the days from the first visit to the last.  Repeated
+    prescription rows count once."""
+    used = prescriptions.distinct().groupBy(F.col("medicine_id").alias("med_code")).agg(F.sum(F.col("quantity").cast("long")).alias("used"))
+    day = parse_date("visit_date")
+    period = visits.agg((F.datediff(F.max(day), F.min(day)) + 1).alias("period_days"))  # one row
+    quantity = F.coalesce("used", F.lit(0))
+    left = F.floor(F.col("stock").cast("long") * F.col("period_days") / F.when(quantity != 0, quantity))
+    return medicines.join(used, "med_code", "left").join(F.broadcast(period)).select(
+        "med_code", "med_name", "stock", "stock_status", quantity.alias("used_quantity"), "period_days", left.cast("long").alias("days_left"))

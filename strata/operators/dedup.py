@@ -38,25 +38,20 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str] | str = "msg_seq
               .select(*df.columns))
 
 
-def _keep_by_running(df: DataFrame, keys: list[str], time_col: str, order_col: str,
-                     how: str, cuts: list | None) -> DataFrame:
-    scanned = running_aggregate(df, time_col, order_col, how=how, keys=keys,
-                                inclusive=False, out_col="_prev", cuts=cuts)
-    prev = F.col("_prev")
-    t = F.col(time_col)
+def _keep_by_running(df: DataFrame, keys: list[str], time_col: str, how: str) -> DataFrame:
+    scanned = running_aggregate(df, time_col, how=how, keys=keys, inclusive=False, out_col="_prev")
+    prev, t = F.col("_prev"), F.col(time_col)
     passes = prev.isNull() | ((t > prev) if how == "max" else (t < prev))
     return scanned.filter(passes).drop("_prev")
 
 
-def keep_newer(df: DataFrame, keys: list[str], time_col: str = "event_time",
-               order_col: str = "msg_seq", cuts: list | None = None) -> DataFrame:
-    """Rows that are the first of their key or strictly newer than all earlier
-    ones.  ``cuts`` are chunk boundaries of ``order_col`` (see
-    ``strata.operators.scan``)."""
-    return _keep_by_running(df, keys, time_col, order_col, "max", cuts)
+def keep_newer(df: DataFrame, keys: list[str], time_col: str = "event_time") -> DataFrame:
+    """Rows that are, by ``msg_seq``, the first of their key or strictly newer
+    than all earlier ones."""
+    return _keep_by_running(df, keys, time_col, "max")
 
 
-def keep_earlier(df: DataFrame, keys: list[str], time_col: str = "event_time",
-                 order_col: str = "msg_seq", cuts: list | None = None) -> DataFrame:
-    """Rows that are the first of their key or strictly older than all earlier ones."""
-    return _keep_by_running(df, keys, time_col, order_col, "min", cuts)
+def keep_earlier(df: DataFrame, keys: list[str], time_col: str = "event_time") -> DataFrame:
+    """Rows that are, by ``msg_seq``, the first of their key or strictly older
+    than all earlier ones."""
+    return _keep_by_running(df, keys, time_col, "min")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.ratios import ratio
+from strata.operators.products import CART_ACTIONS
+from strata.operators.scan import running_aggregate
+from strata.session import written_once
 
 LIFECYCLE = ["CREATED", "PAID", "SHIPPED", "REFUNDED"]
 
@@ -50,19 +53,22 @@ def payment_reconciliation(statuses: DataFrame, payments: DataFrame) -> DataFram
 
 
 def last_click_before_payment(payments: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Each payment with the user's last click at or before it.  Payments and
-    clicks of a user are read once in time order; no pairs are formed."""
-    click = F.struct(F.col("msg_seq").alias("click_seq"), F.col("event_time").alias("click_time"),
+    """Each payment with the user's last click at or before it.
+
+    Clicks order by time and arrival, so the last one is a running maximum over
+    the clicks and payments of a user.  It is handed on from hour to hour: a user
+    with a third of all clicks is spread over as many tasks as hours, and no pairs
+    are formed."""
+    click = F.struct(F.col("event_time").alias("click_time"), F.col("msg_seq").alias("click_seq"),
                      F.col("product_id").alias("click_product_id"), F.col("channel").alias("click_channel"))
-    seen = clicks.filter(F.col("user_id").isNotNull()).select(
-        "user_id", "event_time", "msg_seq", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("order_id"),
-        F.lit(None).cast("long").alias("amount"), click.alias("click"))
+    seen = clicks.filter(F.col("user_id").isNotNull()) \
+        .select("user_id", "event_time", "msg_seq", F.lit(0).alias("kind"), click.alias("click"))
     paid = payments.select("user_id", "event_time", "msg_seq", F.lit(1).alias("kind"), "order_id", "amount")
-    order = Window.partitionBy("user_id").orderBy("event_time", "kind", "msg_seq") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = paid.unionByName(seen, allowMissingColumns=True).withColumn("click", F.last("click", ignorenulls=True).over(order))
+    rows = running_aggregate(paid.unionByName(seen, allowMissingColumns=True), "click", ["event_time", "kind", "msg_seq"],
+                             how="max", keys=["user_id"], out_col="last", chunk=F.date_trunc("hour", "event_time"))
     return rows.filter(F.col("kind") == 1).select(
-        "msg_seq", "order_id", "user_id", "amount", F.col("event_time").alias("order_time"), "click.*")
+        "msg_seq", "order_id", "user_id", "amount", F.col("event_time").alias("order_time"), "last.click_seq", "last.click_time",
+        "last.click_product_id", "last.click_channel")
 
 
 def daily_retention(users: DataFrame, clicks: DataFrame, payments: DataFrame) -> DataFrame:
@@ -80,3 +86,59 @@ def daily_retention(users: DataFrame, clicks: DataFrame, payments: DataFrame) ->
     return counts.join(sizes, "register_date").select(
         "register_date", "day_number", "cohort_users", "active_users",
         ratio("active_users", "cohort_users", 4).alias("retention_rate"))
+
+
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def click_sessions(clicks: DataFrame, payments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits to the shop: a user's clicks without a longer pause between them,
+    and the orders paid from their start to ``gap_seconds`` after their end.
+
+    Both the click before and the start of a session are running maxima of time,
+    handed on from hour to hour, so a busy user is spread over many tasks."""
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    hour = F.date_trunc("hour", "event_time")
+
+    def running(rows: DataFrame, value: Column | str, order: list[str], **how) -> DataFrame:
+        return running_aggregate(rows, value, order, how="max", keys=["user_id"], chunk=hour, **how)
+
+    seen = written_once(clicks.select("user_id", "event_time", "msg_seq", "action", "product_id"))
+    order = ["event_time", "msg_seq"]
+    marked = written_once(running(seen, "event_time", order, inclusive=False, out_col="before"))
+    begins = F.col("before").isNull() | (F.col("event_time") > F.col("before") + gap)
+    a = F.col("action")
+    sessions = written_once(running(marked, F.when(begins, F.col("event_time")), order, out_col="session_start")
+                            .groupBy("user_id", "session_start").agg(
+        F.max("event_time").alias("session_end"), F.count("*").alias("event_count"), F.count_if(a == "view").alias("count_view"),
+        F.count_if(a == "click").alias("count_click"), F.count_if(a.isin(CART_ACTIONS)).alias("count_cart"),
+        F.count_distinct("product_id").alias("product_count")))
+    # A payment belongs to the last session that began before it, if at all.
+    starts = sessions.select("user_id", F.col("session_start").alias("event_time"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("msg_seq"),
+                             F.struct("session_start", "session_end").alias("session"))
+    paid = payments.select("user_id", "event_time", F.lit(1).alias("kind"), "msg_seq", "order_id")
+    placed = running(starts.unionByName(paid, allowMissingColumns=True), "session", ["event_time", "kind", "msg_seq"], out_col="last")
+    orders = placed.where((F.col("kind") == 1) & (F.col("event_time") <= F.col("last.session_end") + gap)) \
+        .groupBy("user_id", "last.session_start").agg(F.count_distinct("order_id").alias("order_count"))
+    return sessions.join(orders, ["user_id", "session_start"], "left").withColumn("order_count", F.coalesce("order_count", F.lit(0)))
+
+
+def user_summary(users: DataFrame, clicks: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per user of any source: registration, clicks, orders, revenue and
+    the product paid for most often (the larger id on a tie)."""
+    delta = F.col("amount_delta")
+    payments = ledger.where(delta > 0)
+    seen = clicks.groupBy("user_id").agg(F.count("*").alias("click_count"), F.max("event_time").alias("last_click_time"))
+    orders = ledger.groupBy("user_id").agg(
+        F.count_if(delta > 0).alias("paid_orders"), F.count_if(delta < 0).alias("refunded_orders"), F.sum(delta).alias("gmv"),
+        F.min(F.when(delta > 0, F.col("event_time"))).alias("first_paid_time"),
+        F.max(F.when(delta > 0, F.col("event_time"))).alias("last_paid_time"))
+    favourite = payments.where("product_id IS NOT NULL").groupBy("user_id", "product_id").agg(F.count("*").alias("n")) \
+        .groupBy("user_id").agg(F.max(F.struct("n", "product_id"))["product_id"].alias("favourite_product_id"))
+    rows = users.select("user_id", "province", "vip_level", F.col("event_time").alias("register_time"))
+    for part in (seen, orders, favourite):
+        rows = rows.join(part, "user_id", "full")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("paid_orders", "refunded_orders", "gmv")]
+    return rows.where("user_id IS NOT NULL").select(
+        "user_id", "province", "vip_level", "register_time", F.coalesce("click_count", F.lit(0)).alias("click_count"), "last_click_time",
+        *counts, "first_paid_time", "last_paid_time", "favourite_product_id")

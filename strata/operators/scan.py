@@ -4,30 +4,28 @@ A running total "over all earlier rows" is a window with an unbounded
 preceding frame.  Written naively, a global running total moves every row into
 one task, and a per-key running total moves a hot key's rows into one task.
 
-``running_aggregate`` splits the order column into ranges ("chunks") of about
-equal row count, taken from approximate quantiles, and works in three steps
-(when the input fits in one chunk it is a single window instead):
+``running_aggregate`` cuts the order into chunks of fixed width, so no pass over
+the data is needed to find them and their size does not depend on the input:
 
 1. total per (key, chunk): a partial aggregate, so a hot key shrinks before
    the shuffle;
 2. offset per (key, chunk): the running total of the earlier chunks of the
-   same key, computed over the small table of step 1;
+   same key.  Only keys found in several chunks have one, which are few when
+   keys live shortly;
 3. running total inside each (key, chunk), plus its offset.
 
-No task ever holds more than one chunk of one key, so a key holding a third of
-all rows, or a global ordering, is spread over many tasks.  The only data
-that reaches the driver is the list of chunk boundaries (at most
-``max_chunks`` numbers).
+No task ever holds more than one chunk of one key.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+# Messages per chunk: arrival numbers are unique, so this is also a bound.
+CHUNK_MESSAGES = 1_000_000
 
 _AGGS = {
     "sum": F.sum,
@@ -36,46 +34,9 @@ _AGGS = {
 }
 
 
-def _numeric_order(df: DataFrame, order_col: str) -> Column:
-    dtype = df.schema[order_col].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(order_col).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(order_col)).cast("long")
-    return F.col(order_col).cast("long")
-
-
-def chunk_boundaries(df: DataFrame, order_col: str, rows_per_chunk: int = 2_000_000,
-                     max_chunks: int = 1024) -> list[int]:
-    """Sorted, distinct cut points splitting ``order_col`` into ranges of
-    about ``rows_per_chunk`` rows (at most ``max_chunks`` ranges).
-
-    Counts the rows first (answered from Parquet footers when ``df`` is a bare
-    table scan) and runs the quantile pass only when more than one chunk is
-    needed.
-    """
-    n = df.count()
-    if n <= rows_per_chunk:
-        return []
-    k = min(max_chunks, math.ceil(n / rows_per_chunk))
-    probs = [i / k for i in range(1, k)]
-    q = df.agg(F.percentile_approx(_numeric_order(df, order_col), probs, 10000)).first()[0]
-    return sorted(set(c for c in (q or []) if c is not None))
-
-
-def chunk_expression(value: Column, cuts: list[int]) -> Column:
-    """Index of the range holding ``value``: the number of cuts at or below it.
-
-    Built as a balanced tree of comparisons, so each row does about
-    log2(len(cuts)) tests.
-    """
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(cuts)) if cuts else F.lit(0)
+def arrival_chunk(order_col: str = "msg_seq", size: int = CHUNK_MESSAGES) -> Column:
+    """The chunk of an arrival number."""
+    return F.floor(F.col(order_col) / size)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
@@ -87,58 +48,34 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
     return joined.drop(*[f"_r_{c}" for c in cols])
 
 
-def running_aggregate(df: DataFrame, value: Column | str, order_col: str,
+def running_aggregate(df: DataFrame, value: Column | str, order: str | list[str] = "msg_seq",
                       how: str = "sum", keys: list[str] | tuple = (),
                       inclusive: bool = True, out_col: str = "running",
-                      cuts: list | None = None, chunk: Column | None = None,
-                      rows_per_chunk: int = 2_000_000,
-                      max_chunks: int = 1024) -> DataFrame:
+                      chunk: Column | None = None) -> DataFrame:
     """Add ``out_col``: the ``how`` aggregate of ``value`` over rows of the same
-    ``keys`` ordered by ``order_col`` up to this row (``inclusive``) or before
-    it.  ``order_col`` must be unique within a key.  Nulls in ``value`` are
-    skipped; with no value to aggregate the result is null.
-
-    Chunks come from ``chunk`` (a column that never decreases along
-    ``order_col``, such as the day of a time), else from ``cuts`` (see
-    ``chunk_boundaries``; cheapest when taken from the source table's order
-    column alone), else from quantiles of ``df`` itself, which costs one
-    extra pass over it.
+    ``keys`` in ``order`` up to this row (``inclusive``) or before it.  ``order``
+    must be unique within a key.  Nulls in ``value`` are skipped; with no value
+    to aggregate the result is null.
+
+    ``chunk`` is a column that never decreases along ``order``, such as the hour
+    of a time; by default it is the range of the arrival number.
     """
     agg = _AGGS[how]
-    keys = list(keys)
+    keys, order = list(keys), [order] if isinstance(order, str) else order
     value = F.col(value) if isinstance(value, str) else value
-    if chunk is None and cuts is None:
-        cuts = chunk_boundaries(df, order_col, rows_per_chunk, max_chunks)
-    end = 0 if inclusive else -1
-    if chunk is None and not cuts:
-        # Everything fits in one chunk: a single window, one shuffle, one pass.
-        # Without keys that window runs in one task, which the chunk size
-        # bounds (at most ``rows_per_chunk`` rows when the cuts were measured).
-        w = Window.partitionBy(*keys).orderBy(order_col) \
-            .rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumn(out_col, agg(value).over(w))
-
-    if chunk is None:
-        chunk = chunk_expression(_numeric_order(df, order_col), cuts)
-    staged = df.withColumn("_scan_v", value).withColumn("_chunk", chunk)
+    staged = df.withColumn("_scan_v", value).withColumn("_chunk", arrival_chunk(order[0]) if chunk is None else chunk)
     parts = keys + ["_chunk"]
 
     totals = staged.groupBy(*parts).agg(agg("_scan_v").alias("_ctot"))
-    earlier = Window.partitionBy(*keys).orderBy("_chunk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, agg("_ctot").over(earlier).alias("_coff"))
-    if not keys and cuts is not None:
-        # At most len(cuts) + 1 rows: a proven bound, so ship it to every task.
-        offsets = F.broadcast(offsets)
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*parts, agg("_ctot").over(earlier).alias("_coff")).where(F.col("_coff").isNotNull())
     joined = _null_safe_join(staged, offsets, parts)
 
-    within_w = Window.partitionBy(*parts).orderBy(order_col) \
-        .rowsBetween(Window.unboundedPreceding, end)
-    within = agg("_scan_v").over(within_w)
+    within = agg("_scan_v").over(Window.partitionBy(*parts).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1))
     off = F.col("_coff")
     if how == "sum":
-        combined = F.when(off.isNull() & within.isNull(), F.lit(None)) \
-            .otherwise(F.coalesce(off, F.lit(0)) + F.coalesce(within, F.lit(0)))
+        combined = F.when(off.isNull(), within).otherwise(off + F.coalesce(within, F.lit(0)))
     elif how == "max":
         combined = F.greatest(off, within)
     else:

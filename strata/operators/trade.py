@@ -38,16 +38,16 @@ def _payment():
     return F.col("amount_delta") > 0
 
 
-def signed_ledger(status: DataFrame) -> DataFrame:
+def signed_ledger(status: DataFrame, keep: list[str] = []) -> DataFrame:
     """Cleaned statuses to ledger rows: PAID adds the amount, REFUNDED
     subtracts it, other statuses give no row.  A null new-user flag reads as 0
-    (an old user)."""
+    (an old user).  Columns in ``keep`` stay with their row."""
     s = F.col("status")
     return (status.filter(s.isin("PAID", "REFUNDED"))
                   .withColumn("amount_delta",
                               F.when(s == "PAID", F.col("amount")).otherwise(-F.col("amount")))
                   .withColumn("is_new_user", F.coalesce(F.col("is_new_user"), F.lit(0)))
-                  .select(*LEDGER_COLUMNS))
+                  .select(*LEDGER_COLUMNS, *keep))
 
 
 def ledger_once(status: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import clinic
 from strata.plans.catalog import job, read_table
+from strata.session import written_once
 
 DEFAULT_AS_OF = "2026-09-30"
 DEFAULT_DATA_DATE = "2026-03-19"
@@ -99,15 +100,8 @@ def patient_prescription_totals(spark, folder):
 
 
 def _visit_facts_once(spark, folder):
-    """The visit facts, written once to the shared checkpoint folder when the
-    session names one: the summaries read them in four branches, and reading
-    the written rows is cheaper than repeating the scan and the patient join
-    (a shuffle) for each branch.  It also cuts the lineage, so a lost
-    executor costs no recomputation of the joins."""
-    facts = dwd_clinic(spark, folder)
-    if spark.sparkContext.getCheckpointDir():
-        return facts.checkpoint(eager=True)
-    return facts
+    """The columns of the visit facts that the summaries read in four branches."""
+    return written_once(dwd_clinic(spark, folder).select(*clinic.SUMMARY_INPUT))
 
 
 @job
@@ -126,3 +120,9 @@ def patient_summary_for_date(spark, folder, data_date: str = DEFAULT_DATA_DATE):
 def clinic_department_monthly(spark, folder):
     """The clinic's monthly business figures per department."""
     return clinic.department_months(*[read_table(spark, folder, t) for t in ("visits", "prescriptions", "departments")])
+
+
+@job
+def medicine_stock_outlook(spark, folder):
+    """When the clinic has to reorder each medicine."""
+    return clinic.stock_outlook(dwd_medicine(spark, folder), *[read_table(spark, folder, t) for t in ("prescriptions", "visits")])

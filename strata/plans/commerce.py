@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from strata.operators import approx, cleaning, funnels, journeys, products, running, trade
 from strata.operators.quality import reject_counts, tag_rejects
-from strata.operators.scan import chunk_boundaries
 from strata.plans.catalog import job, read_table, table_path
 from strata.sources.feeds import decode_feed, read_feed
 from strata.sources.messages import to_messages
@@ -27,12 +26,6 @@ def decoded(spark: SparkSession, folder: str, feed: str, keep_text: bool = False
     return decode_feed(read_feed(spark, table_path(folder, feed)), feed, keep_text=keep_text)
 
 
-def arrival_cuts(spark: SparkSession, folder: str, feed: str) -> list[int]:
-    """Chunk boundaries of a feed's arrival order, from its ``msg_seq`` column
-    alone (no message is decoded for this)."""
-    return chunk_boundaries(read_table(spark, folder, feed).select("msg_seq"), "msg_seq")
-
-
 @job
 def ingest_order_status_log(spark, folder):
     """Typed order status messages; malformed ones flagged."""
@@ -64,8 +57,7 @@ def ingest_user_behavior(spark, folder):
 
 @job
 def dwd_order_status(spark, folder):
-    return cleaning.clean_order_status(decoded(spark, folder, "order_status_log"),
-                                       cuts=arrival_cuts(spark, folder, "order_status_log"))
+    return cleaning.clean_order_status(decoded(spark, folder, "order_status_log"))
 
 
 @job
@@ -75,8 +67,7 @@ def order_status_reject_counts(spark, folder):
 
 @job
 def dwd_order_paid(spark, folder):
-    return cleaning.clean_order_paid(decoded(spark, folder, "order_paid_log"),
-                                     cuts=arrival_cuts(spark, folder, "order_paid_log"))
+    return cleaning.clean_order_paid(decoded(spark, folder, "order_paid_log"))
 
 
 @job
@@ -110,8 +101,7 @@ def user_register_rejects(spark, folder):
 
 @job
 def dim_user_register_changelog(spark, folder):
-    return cleaning.user_dimension_changelog(decoded(spark, folder, "user_register_log"),
-                                             cuts=arrival_cuts(spark, folder, "user_register_log"))
+    return cleaning.user_dimension_changelog(decoded(spark, folder, "user_register_log"))
 
 
 @job
@@ -124,8 +114,7 @@ def feed_quality_report(spark, folder):
     """Messages of each feed that were malformed, invalid, duplicate or accepted."""
     parts = []
     for feed in FEEDS:
-        cuts = arrival_cuts(spark, folder, feed) if feed in ("order_status_log", "order_paid_log") else None
-        parts.append(cleaning.feed_outcome_counts(feed, decoded(spark, folder, feed), cuts))
+        parts.append(cleaning.feed_outcome_counts(feed, decoded(spark, folder, feed)))
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
@@ -171,14 +160,12 @@ def cumulative_gmv(spark, folder):
 
 @job
 def order_status_late_rows(spark, folder):
-    return running.late_rows(gmv_signed_ledger(spark, folder),
-                             cuts=arrival_cuts(spark, folder, "order_status_log"))
+    return running.late_rows(gmv_signed_ledger(spark, folder))
 
 
 @job
 def purchase_running_gmv(spark, folder):
-    return running.purchase_running_gmv(decoded(spark, folder, "user_behavior"),
-                                        cuts=arrival_cuts(spark, folder, "user_behavior"))
+    return running.purchase_running_gmv(decoded(spark, folder, "user_behavior"))
 
 
 @job
@@ -195,7 +182,7 @@ def product_dim_load(spark, folder):
 
 @job
 def product_window_gmv(spark, folder):
-    return trade.product_window_gmv(gmv_signed_ledger(spark, folder))
+    return trade.product_window_gmv(gmv_signed_ledger(spark, folder), salt_buckets=8)
 
 
 @job
@@ -315,3 +302,15 @@ def user_retention_daily(spark, folder):
     """Share of each day's new users who were active on that and later days."""
     return journeys.daily_retention(dim_user_register_snapshot(spark, folder), dwd_user_click(spark, folder),
                                     dwd_order_paid(spark, folder))
+
+
+@job
+def user_click_sessions(spark, folder):
+    """Visits to the shop, and which of them led to an order."""
+    return journeys.click_sessions(dwd_user_click(spark, folder), dwd_order_paid(spark, folder))
+
+
+@job
+def dws_user_summary(spark, folder):
+    """What is known of each user, for picking customer groups."""
+    return journeys.user_summary(dim_user_register_snapshot(spark, folder), dwd_user_click(spark, folder), order_ledger_once(spark, folder))

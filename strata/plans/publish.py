@@ -1,102 +1,115 @@
 """Batch runs that write each layer to its tables.
 
-Each ``publish_*`` function computes a job over an input folder and writes the
-result below ``out`` (a shared folder).  Clean and reject rows of a cleaning
-job come from one tagging pass and go to separate tables; reject counts are
-gathered with ``observe`` while the rejects are written, at no extra pass.
+Every raw message is decoded once.  Each table of the commerce side is built from
+the stored tables of the layer below it, so a report never goes back to the feeds.
+Rejected messages are stored apart, with their reason and text.
 """
 
 from __future__ import annotations
 
-import logging
 import os
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.quality import observe_reject_counts, tag_rejects
+from strata.operators import cleaning, funnels, products, trade
+from strata.operators.quality import rejected_rows, tag_rejects
 from strata.plans import clinic, commerce
-from strata.sources.messages import write_messages
-from strata.sources.tables import (VersionedTable, overwrite_external_table,
-                                   overwrite_table, write_partitions)
-
-log = logging.getLogger(__name__)
-
-
-def _p(out: str, name: str) -> str:
-    return os.path.join(out, name)
-
-
-def publish_order_status(spark: SparkSession, folder: str, out: str) -> dict:
-    """Cleaned status rows and rejects (with reason and raw text); returns and
-    logs the reject counts per reason."""
-    decoded = commerce.decoded(spark, folder, "order_status_log", keep_text=True)
-    tagged, obs = observe_reject_counts(tag_rejects(decoded, "order_status_log"))
-    overwrite_table(tagged.filter(F.col("reject_reason").isNotNull())
-                 .select("msg_seq", "msg_value", "reject_reason"),
-                 _p(out, "dwd_order_status_rejects"))
-    counts = obs.get
-    log.info("order status rejects per reason: %s", counts)
-    overwrite_table(commerce.dwd_order_status(spark, folder), _p(out, "dwd_order_status"))
-    return counts
-
+from strata.plans.catalog import job
+from strata.session import scratch_path, written_once
+from strata.sources.messages import to_messages, write_messages
+from strata.sources.tables import overwrite_external_table, overwrite_table, upsert, write_partitions
+
+# Cleaned tables of each feed.
+DETAIL = {
+    "order_status_log": {"dwd_order_status": cleaning.clean_order_status},
+    "order_paid_log": {"dwd_order_paid": cleaning.clean_order_paid},
+    "user_click_log": {"dwd_user_click": cleaning.clean_user_click},
+    "user_register_log": {"dwd_user_register": cleaning.clean_user_register,
+                          "dim_user_register_snapshot": cleaning.user_dimension_snapshot},
+}
+
+# Summaries and reports, lower layers first, by the stored tables that they need.
+REPORTS = {
+    "dws_order_trade": (["dwd_order_status"], lambda s: trade.trade_summary(trade.signed_ledger(s))),
+    "dws_product_trade_wide": (["dwd_order_status", "product_dim_load"],
+                               lambda s, dim: products.product_trade_wide(trade.product_trade(trade.signed_ledger(s)), dim)),
+    "dws_product_user_behavior": (["dwd_user_click", "product_dim_load"], products.product_behavior_wide),
+    "dws_user_funnel": (["dwd_order_paid", "dwd_user_register"], lambda p, r: funnels.user_funnel(funnels.conversions(p, r))),
+    "ads_realtime_gmv_1min": (["dws_order_trade"], trade.rollup_trade),
+    "ads_product_ranking": (["dws_product_trade_wide"], products.product_ranking),
+    "ads_product_funnel": (["dws_product_user_behavior", "dws_product_trade_wide"], products.product_funnel),
+    "ads_overall_dashboard": (["dws_order_trade", "dws_user_funnel"], funnels.overall_dashboard),
+    "ads_gmv_with_conversion": (["ads_realtime_gmv_1min", "dws_user_funnel"], funnels.gmv_with_conversion),
+}
+
+
+def publish_feed(spark: SparkSession, folder: str, out: str, feed: str) -> None:
+    """The cleaned tables of a feed and its rejected messages, from one decoding."""
+    decoded = written_once(commerce.decoded(spark, folder, feed, keep_text=True))
+    rejects = rejected_rows(tag_rejects(decoded, feed)).select("msg_seq", "msg_time", "msg_value", "reject_reason")
+    overwrite_table(rejects, os.path.join(out, f"{feed}_rejects"))
+    for name, clean in DETAIL[feed].items():
+        overwrite_table(clean(decoded), os.path.join(out, name))
+
+
+def publish_product_dim(spark: SparkSession, folder: str, out: str) -> None:
+    """Upsert the product lookup table by product id; a reload of the same
+    input leaves its content unchanged."""
+    upsert(commerce.product_dim_load(spark, folder), os.path.join(out, "product_dim_load"), ["product_id"])
 
-def publish_order_paid(spark: SparkSession, folder: str, out: str) -> None:
-    overwrite_table(commerce.order_paid_rejects(spark, folder), _p(out, "dwd_order_paid_rejects"))
-    overwrite_table(commerce.dwd_order_paid(spark, folder), _p(out, "dwd_order_paid"))
 
+def publish_reports(spark: SparkSession, out: str) -> None:
+    """Summaries and reports from the stored tables below them."""
+    for name, (inputs, build) in REPORTS.items():
+        overwrite_table(build(*[spark.read.parquet(os.path.join(out, i)) for i in inputs]), os.path.join(out, name))
 
-def publish_user_click(spark: SparkSession, folder: str, out: str) -> None:
-    decoded = commerce.decoded(spark, folder, "user_click_log", keep_text=True)
-    rejects = tag_rejects(decoded, "user_click_log").filter(F.col("reject_reason").isNotNull())
-    overwrite_table(rejects.select("msg_seq", "msg_value", "reject_reason"),
-                    _p(out, "dwd_user_click_rejects"))
-    overwrite_table(commerce.dwd_user_click(spark, folder), _p(out, "dwd_user_click"))
 
+def publish_commerce(spark: SparkSession, folder: str, out: str) -> None:
+    """All commerce tables, layer by layer, and the trade summaries as messages.
+    Tables of an earlier run are replaced."""
+    for feed in DETAIL:
+        publish_feed(spark, folder, out, feed)
+    publish_product_dim(spark, folder, out)
+    publish_reports(spark, out)
+    trades, by_product = (spark.read.parquet(os.path.join(out, t)) for t in ("dws_order_trade", "dws_product_trade_wide"))
+    write_messages(to_messages(trades, carry=["window_start"]), os.path.join(out, "topic_dws_order_trade"))
+    write_messages(to_messages(by_product, key=F.col("product_id"), carry=["product_id", "window_start"]),
+                   os.path.join(out, "topic_dws_product_trade"))
 
-def publish_user_register(spark: SparkSession, folder: str, out: str) -> None:
-    overwrite_table(commerce.user_register_rejects(spark, folder),
-                    _p(out, "dwd_user_register_rejects"))
-    overwrite_table(commerce.dwd_user_register(spark, folder), _p(out, "dwd_user_register"))
-    overwrite_table(commerce.dim_user_register_snapshot(spark, folder),
-                    _p(out, "dim_user_register"))
-    overwrite_table(commerce.dim_user_register_changelog(spark, folder),
-                    _p(out, "dim_user_register_changelog"))
 
+def revenue_by_table(spark: SparkSession, out: str) -> DataFrame:
+    """Rows and revenue of every commerce table: equal revenue shows that the
+    layers agree."""
+    def count(name: str) -> DataFrame:
+        table = spark.read.parquet(os.path.join(out, name))
+        revenue = next((F.sum(c) for c in ("gmv", "product_gmv") if c in table.columns), F.lit(None))
+        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), revenue.cast("long").alias("total_gmv"))
 
-def publish_product_dim(spark: SparkSession, folder: str, out: str) -> int:
-    """Upsert the product lookup table by product id; a reload of the same
-    input leaves its content unchanged."""
-    table = VersionedTable(spark, _p(out, "dim_product_lookup"), ["product_id"])
-    return table.upsert(commerce.product_dim_load(spark, folder))
+    names = [*(n for tables in DETAIL.values() for n in tables), "product_dim_load", *(n for n in REPORTS if n != "ads_gmv_with_conversion")]
+    return reduce(DataFrame.unionByName, map(count, names))
 
 
-def publish_reports(spark: SparkSession, folder: str, out: str) -> None:
-    """Summary and report tables of the commerce side."""
-    for name in ["dws_order_trade", "dws_product_trade_wide", "dws_product_user_behavior",
-                 "dws_user_funnel", "ads_realtime_gmv_1min", "ads_product_funnel",
-                 "ads_overall_dashboard", "ads_gmv_with_conversion"]:
-        overwrite_table(getattr(commerce, name)(spark, folder), _p(out, name))
-    VersionedTable(spark, _p(out, "ads_product_ranking"), ["product_id", "window_start"],
-                   part_time="window_start") \
-        .upsert(commerce.ads_product_ranking(spark, folder))
-    write_messages(commerce.publish_order_trade_messages(spark, folder),
-                   _p(out, "topic_dws_order_trade"))
-    write_messages(commerce.publish_product_trade_messages(spark, folder),
-                   _p(out, "topic_dws_product_trade"))
+@job
+def commerce_tables_refresh(spark, folder, out: str | None = None):
+    """Rebuild all commerce tables and compare their revenue."""
+    out = out or scratch_path(spark, "commerce")
+    publish_commerce(spark, folder, out)
+    return revenue_by_table(spark, out)
 
 
 def publish_clinic(spark: SparkSession, folder: str, out: str,
                    data_date: str = clinic.DEFAULT_DATA_DATE) -> None:
     """Clinic detail tables, the partitioned facts and both summaries."""
     for name in ["dwd_patient", "dwd_department", "dwd_doctor", "dwd_medicine"]:
-        overwrite_table(getattr(clinic, name)(spark, folder), _p(out, name))
-    write_partitions(clinic.dwd_clinic(spark, folder), _p(out, "dwd_clinic"), ["dt"])
+        overwrite_table(getattr(clinic, name)(spark, folder), os.path.join(out, name))
+    write_partitions(clinic.dwd_clinic(spark, folder), os.path.join(out, "dwd_clinic"), ["dt"])
     rx = clinic.dwd_prescription(spark, folder).withColumn(
         "visit_date", F.col("visit_date").cast("string"))
-    write_partitions(rx, _p(out, "dwd_prescription"), ["visit_date"])
+    write_partitions(rx, os.path.join(out, "dwd_prescription"), ["visit_date"])
     overwrite_external_table(clinic.dws_patient_clinic_summary(spark, folder),
                              "dws_patient_clinic_summary",
-                             _p(out, "dws_patient_clinic_summary"))
+                             os.path.join(out, "dws_patient_clinic_summary"))
     write_partitions(clinic.patient_summary_for_date(spark, folder, data_date),
-                     _p(out, "dws_patient_clinic_summary_daily"), ["data_date"])
+                     os.path.join(out, "dws_patient_clinic_summary_daily"), ["data_date"])

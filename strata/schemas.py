@@ -70,12 +70,15 @@ FEED_COLUMNS = {
                       "event_time"],
 }
 
-# Raw broker record as stored or received.
+# Raw broker record as stored or received.  ``msg_seq`` is the offset, which is
+# unique within a partition of the topic only; feeds of one partition may leave
+# ``msg_partition`` out.
 RAW_FEED_SCHEMA = T.StructType([
     T.StructField("msg_seq", L, False),
     T.StructField("msg_key", S, True),
     T.StructField("msg_value", S, True),
     T.StructField("msg_time", T.TimestampType(), True),
+    T.StructField("msg_partition", I, True),
 ])
 
 

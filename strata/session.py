@@ -9,9 +9,10 @@ joins and split skewed partitions at run time.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Time zone: all feeds carry epoch milliseconds
 # and all reports are in UTC.  AQE: coalesces small shuffle partitions, splits
@@ -57,18 +58,28 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, published tables and lineage cuts go here, so that
-    they survive the loss of any executor.  The folder must be set by the
-    deployment; this function never invents a machine-local one.
+    they survive the loss of any executor.  The deployment must set it; only a
+    session that runs in one local process gets a temporary folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and context.master.split("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="strata-shared-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` for several readers: written once to the shared folder instead of
+    being computed for each.  A lost executor then costs no recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

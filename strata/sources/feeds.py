@@ -11,6 +11,7 @@ quarantine and quality reports can count them.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,36 +22,36 @@ from strata.functions.times import from_epoch_millis
 from strata.schemas import FEED_COLUMNS, FEED_FIELDS, RAW_FEED_SCHEMA
 
 _CORRUPT = "_corrupt_record"
+_END = "end_of_input"
 
 
-def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read a stored feed (Parquet) from its first message.
-
-    Decoding JSON costs far more than reading it, so when the scan yields
-    fewer partitions than ``min_partitions`` (default: the cluster's
-    parallelism), as a feed of one Parquet row group does, the raw records are
-    spread over that many partitions first.  Large feeds already have more
-    partitions and are read as they are.
-    """
-    raw = spark.read.parquet(path)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < target:
-        raw = raw.repartition(target)
-    return raw
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A stored feed (Parquet) from its first message."""
+    return spark.read.parquet(path)
 
 
 def read_feed_stream(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet feed files as a stream, oldest file first.
 
-    Each new file is one slice of the feed in arrival order.  A deployment
-    reading a broker would use ``readStream.format("kafka")`` with
-    ``startingOffsets=earliest`` and project the same four columns.
+    Each new file is one slice of the feed in arrival order.
     """
     reader = spark.readStream.schema(RAW_FEED_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).withColumn("msg_partition", F.coalesce("msg_partition", F.lit(0)))
+
+
+def end_of_input(at: datetime) -> str:
+    """The text of a message that tells streams that nothing before ``at``
+    follows, so that their open windows close.  It counts as no order, click or
+    user anywhere."""
+    return f'{{"{_END}":{int(at.replace(tzinfo=at.tzinfo or timezone.utc).timestamp() * 1000)}}}'
+
+
+def ends_input(text: Column) -> Column:
+    """Whether a message is one of ``end_of_input``."""
+    return F.coalesce(text.startswith(f'{{"{_END}":'), F.lit(False))
 
 
 def _one_object(text: Column) -> Column:
@@ -79,11 +80,14 @@ def decode_feed(raw: DataFrame, feed: str, keep_text: bool = False) -> DataFrame
     Output: ``msg_seq, msg_time, parse_ok`` and the feed's typed columns
     (``event_time`` from the epoch-millisecond field ``timestamp``; for
     payments ``timestamp`` when present and not null, else ``eventTime``).
-    With ``keep_text`` the raw ``msg_value`` is kept as well.
+    With ``keep_text`` the raw ``msg_value`` is kept as well, and
+    ``msg_partition`` where the feed has it.  A message of ``end_of_input`` gives
+    a row with nothing but its ``event_time``.
     """
     fields = FEED_FIELDS[feed]
     schema = T.StructType([T.StructField(n, t, True) for n, t in fields]
-                          + [T.StructField(_CORRUPT, T.StringType(), True)])
+                          + [T.StructField(_END, T.LongType(), True),
+                             T.StructField(_CORRUPT, T.StringType(), True)])
     text = F.col("msg_value")
     parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                                         "columnNameOfCorruptRecord": _CORRUPT})
@@ -110,10 +114,11 @@ def decode_feed(raw: DataFrame, feed: str, keep_text: bool = False) -> DataFrame
                 millis = F.coalesce(m["timestamp"], m["eventTime"])
             else:
                 millis = m["timestamp"]
-            out.append(F.when(F.col("parse_ok"), from_epoch_millis(millis)).alias("event_time"))
+            out.append(F.when(F.col("parse_ok"), from_epoch_millis(F.coalesce(m[_END], millis))).alias("event_time"))
         else:
             out.append(field(name).alias(name))
-    keep = ["msg_seq", "msg_time", "parse_ok"] + (["msg_value"] if keep_text else [])
+    keep = ["msg_seq", "msg_time", "parse_ok"] + [c for c in ("msg_partition",) if c in raw.columns] \
+        + (["msg_value"] if keep_text else [])
     typed = staged.select(*keep, *out)
     # Emit the decoded row through a one-row generator.  Filters on decoded
     # columns then stay above the generator instead of being pushed into the
@@ -127,8 +132,9 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str,
     """Read a broker topic as a raw feed stream: committed records only, from
     the earliest offset, as ``msg_seq`` (offset), ``msg_key``, ``msg_value``
     and ``msg_time``.  Needs the Spark Kafka connector on the classpath.
-    Offsets order records within one topic partition, which is how producers
-    keyed by order or user keep a key's messages in order.
+    Offsets order records within one partition of the topic, which is how
+    producers keyed by order or user keep a key's messages in order; a record is
+    identified by ``msg_partition`` and offset.
     """
     records = (spark.readStream.format("kafka")
                .option("kafka.bootstrap.servers", servers)
@@ -139,4 +145,5 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str,
     return records.select(F.col("offset").alias("msg_seq"),
                           F.col("key").cast("string").alias("msg_key"),
                           F.col("value").cast("string").alias("msg_value"),
-                          F.col("timestamp").alias("msg_time"))
+                          F.col("timestamp").alias("msg_time"),
+                          F.col("partition").alias("msg_partition"))

@@ -1,20 +1,16 @@
-"""Table sinks: full overwrite, partition overwrite, and keyed upsert.
-
-Plain Parquet and ORC folders have no ``MERGE``.  ``VersionedTable`` gives
-upsert-by-key on top of them: each write produces new versions of the
-partitions it touches and readers take each partition's newest finished one.
-Old versions stay on disk as the table's history but are not read.
-"""
+"""Table sinks: full overwrite, partition overwrite, upsert by key, and
+micro-batches written once."""
 
 from __future__ import annotations
 
-import uuid
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-COMMIT_SCHEMA = "number long, version string, part string, query string, batch long"
+from strata.session import written_once
 
 
 def overwrite_external_table(df: DataFrame, name: str, path: str, fmt: str = "orc",
@@ -44,116 +40,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-class VersionedTable:
-    """A Parquet table updated by key, one new version per write.
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The columns of ``schema`` of the table at ``path``; no rows when nothing
+    was written yet."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
 
-    Rows are stored under ``<path>/_part=<p>/version=<v>``.  ``part_time``
-    names a timestamp column whose UTC day is the partition, so an upsert
-    rewrites only the days its rows touch and the cost of a write follows
-    the size of the update, not of the table; without it the table is one
-    partition.
 
-    After its data, a write adds one row per partition to ``<path>/_commits``.
-    Only versions found there are ever read, so a write that stopped half-way
-    leaves no trace in the table and is done again.  A commit also names the
-    streaming query and batch it came from: a replayed batch is skipped, while
-    a query with a new checkpoint, whose batches count from 0 again, is not.
-    """
+def upsert(rows: DataFrame, path: str, keys: list[str], by: str | None = None) -> None:
+    """Replace stored rows whose ``keys`` appear in ``rows`` and add the others.
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 part_time: str | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.part_time = part_time
-
-    def _part(self):
-        if self.part_time is None:
-            return F.lit("all")
-        return F.concat(F.lit("d"), F.date_format(F.col(self.part_time), "yyyyMMdd"))
-
-    def _commits(self, session: SparkSession) -> DataFrame | None:
-        path = f"{self.path}/_commits"
-        return session.read.schema(COMMIT_SCHEMA).parquet(path) if path_exists(session, path) else None
-
-    def latest_version(self, session: SparkSession | None = None) -> int | None:
-        commits = self._commits(session or self.spark)
-        return None if commits is None else commits.agg(F.max("number")).first()[0]
-
-    def _current(self, parts: list | None = None,
-                 session: SparkSession | None = None) -> DataFrame | None:
-        session = session or self.spark
-        commits = self._commits(session)
-        if commits is None:
-            return None
-        # One row per partition; as a filter on partition columns it keeps the
-        # scan away from the files of older versions.
-        newest = commits.groupBy("part").agg(F.max_by("version", "number").alias("version")).collect()
-        live = [f"{r['part']}/{r['version']}" for r in newest if parts is None or r["part"] in parts]
-        return session.read.parquet(self.path).filter(F.concat_ws("/", "_part", "version").isin(live))
-
-    def read(self, session: SparkSession | None = None) -> DataFrame | None:
-        """The table's current rows, read through ``session`` (default: the
-        table's own), e.g. a micro-batch's session inside ``foreachBatch``."""
-        current = self._current(session=session)
-        return None if current is None else current.drop("_part", "version")
-
-    def upsert(self, updates: DataFrame, batch: int | None = None, query: str = "") -> int | None:
-        """Replace stored rows whose key appears in ``updates`` and add new keys.
-
-        A write tagged with a streaming ``query`` and ``batch`` that the table
-        already holds does nothing.  Keys compare null-safe.  Returns the
-        number of the table's latest write; without rows nothing is written.
-        """
-        # Read through the session of the update (inside foreachBatch, the
-        # query's own, with its partition settings).
-        session = updates.sparkSession
-        commits = self._commits(session)
-        latest = self.latest_version(session)
-        if commits is not None and batch is not None and \
-                not commits.filter((F.col("query") == query) & (F.col("batch") == batch)).isEmpty():
-            return latest
-        staged = updates.withColumn("_part", self._part())
-        # The partitions this write touches: a handful of days per batch.
-        parts = [r[0] for r in staged.select("_part").distinct().collect()]
-        if not parts:
-            # Nothing to change (a micro-batch that only moved the watermark).
-            return latest
-        current = self._current(parts, session)
-        if current is None:
-            merged = staged
-        else:
-            keys = staged.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
-            cond = reduce(lambda a, b: a & b,
-                          [current[k].eqNullSafe(keys[f"_u_{k}"]) for k in self.keys])
-            kept = current.join(keys, cond, "left_anti").drop("version")
-            merged = kept.unionByName(staged.select(*kept.columns))
-        number = 1 + (latest or 0)
-        version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
-        (merged.withColumn("version", F.lit(version))
-               .write.mode("append").partitionBy("_part", "version").parquet(self.path))
-        session.createDataFrame([(number, version, p, query, batch) for p in parts], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
-        return number
-
-    def foreach_batch(self, checkpoint: str, transform=None):
-        """A ``foreachBatch`` function that upserts each micro-batch of the
-        query whose checkpoint is given, so a replayed batch is skipped."""
-        def write(batch: DataFrame, batch_id: int) -> None:
-            # The upsert reads the batch more than once; keep it rather than
-            # recompute the stateful plan behind it.
-            batch.persist()
-            try:
-                rows = transform(batch) if transform else batch
-                self.upsert(rows, batch_id, query_id(batch.sparkSession, checkpoint))
-            finally:
-                batch.unpersist()
-        return write
-
-
-def query_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that a streaming query keeps in its checkpoint for life."""
-    return spark.read.text(f"{checkpoint}/metadata").first()[0]
+    Only the partitions of column ``by`` that ``rows`` touch (a few days of a
+    micro-batch) are read and replaced; without ``by`` it is the whole table.  The
+    new content is written to the shared checkpoint folder before it replaces the
+    old, so repeating the same upsert leaves the table as it is.  Keys compare
+    null-safe.
+    """
+    stored = read_stored(rows.sparkSession, path, rows.schema)
+    if by:
+        touched = [r[0] for r in rows.select(by).distinct().collect()]
+        stored = stored.where(F.col(by).isin(touched))
+    new = rows.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(new[f"_u_{k}"]) for k in keys])
+    merged = written_once(stored.join(new, same, "left_anti").unionByName(rows))
+    writer = merged.write.mode("overwrite")
+    if by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(by)
+    writer.parquet(path)
+
+
+def write_batch(rows: DataFrame, path: str, name: str) -> None:
+    """Add the rows of one micro-batch to the table at ``path``, as a partition
+    ``batch=<name>``.  A batch that is complete there is not written again, so a
+    replay changes nothing."""
+    folder = f"{path}/batch={name}"
+    if not path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(folder)
+
+
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other query uses: the id that the query
+    keeps in its checkpoint for life, and the number of the batch."""
+    return f"{json.loads(spark.read.text(f'{checkpoint}/metadata').first()[0])['id']}-{batch_id}"
 
 
 def jdbc_batch_writer(url: str, table: str, properties: dict | None = None,

@@ -1,200 +1,143 @@
-"""Stateful deduplication processors for Structured Streaming.
+"""Stateful processors for Structured Streaming.
 
-Arrival-order rules ("pass the first row of a key and every strictly newer
-one") need per-key state across micro-batches.  Each processor keeps one
-timestamp per key in the state store (RocksDB) and sorts a key's rows of a
-micro-batch by ``msg_seq`` before applying the rule, so the result does not
-depend on how a batch was split into pandas chunks.
+Arrival-order rules ("pass the first row of a key and every strictly newer one")
+need state per key across micro-batches.  Each processor keeps a few numbers per
+key in the state store and sorts a key's rows of a micro-batch by arrival, so the
+result does not depend on how the input was split.
+
+With ``clock``, a watermarked time column, a key's state is dropped by an
+event-time timer once the watermark passes its last row.  The clock is part of the
+data, so a replay drops the same state at the same place.
 """
 
 from __future__ import annotations
 
 import sys
-from typing import Iterator
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 # Ship the processor classes to Python workers by value: workers then need
-# only pyspark and pandas, not this package on their path.
+# only pyspark, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ARRIVAL = ["msg_seq", "msg_partition"]
+NEVER = 2 ** 62
 
-# Event time of the best row so far, as epoch nanoseconds (no time zone
-# round trip through the state store).
-_STATE_SCHEMA = T.StructType([T.StructField("t_ns", T.LongType(), True)])
 
+def _arrival(row: Row) -> tuple:
+    return tuple(row[c] for c in ARRIVAL)
 
-class _RunningExtreme(StatefulProcessor):
-    """Pass a row when it is the first of its key or beats every earlier row."""
 
-    def __init__(self, time_col: str, order_col: str, ttl_ms: int | None):
-        self.time_col = time_col
-        self.order_col = order_col
-        self.ttl_ms = ttl_ms
+class PassByRule(StatefulProcessor):
+    """Passes a key's first row and, by ``rule``, later ones: those ``newer``
+    than all before, none (``first``), or those ``period`` after the last that
+    passed (``again``).  A row with a ``reject_reason`` always passes, without
+    state."""
 
-    def beats(self, t: int, best: int) -> bool:
-        raise NotImplementedError
+    def __init__(self, rule: str, period: int, expires: bool, checked: bool):
+        self.rule, self.period, self.expires, self.checked = rule, period, expires, checked
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", _STATE_SCHEMA, self.ttl_ms)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order_col, kind="stable")
-        best = self.seen.get()[0] if self.seen.exists() else None
-        keep = []
-        for t in pd.to_datetime(batch[self.time_col]).astype("datetime64[ns]").astype("int64"):
-            ok = best is None or self.beats(t, best)
-            keep.append(ok)
-            if ok:
-                best = t
-        if best is not None:
-            self.seen.update((int(best),))
-        out = batch[keep]
-        if len(out):
-            yield out
+        self.handle = handle
+        self.last = handle.getValueState("last", "at long, until long")
+
+    def passes(self, at: int, last: int | None) -> bool:
+        if last is None:
+            return True
+        return at > last if self.rule == "newer" else self.rule == "again" and at - last >= self.period
+
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.last.update((initialState["_at"], NEVER))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        last, until = self.last.get() if self.last.exists() else (None, None)
+        if self.expires and until is not None and until <= timerValues.getCurrentWatermarkInMs():
+            last = None  # its timer fires behind the rows of this micro-batch
+        before = until
+        changed = False
+        for row in sorted(rows, key=_arrival):
+            if self.checked and row["reject_reason"] is not None:
+                yield row
+            elif self.passes(row["_at"], last):
+                last, until, changed = row["_at"], row["_until"], True
+                yield row
+        if changed:
+            self.last.update((last, until or NEVER))
+            if self.expires:
+                if before is not None:
+                    self.handle.deleteTimer(before)
+                self.handle.registerTimer(until)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.last.clear()
+        return iter(())
 
     def close(self) -> None:
         pass
 
 
-class NewerThanSeen(_RunningExtreme):
-    def beats(self, t: int, best: int) -> bool:
-        return t > best
-
-
-class EarlierThanSeen(_RunningExtreme):
-    def beats(self, t: int, best: int) -> bool:
-        return t < best
-
-
-class FirstInPeriod(_RunningExtreme):
-    """Pass a key's first row, and again one that comes ``period_ms`` or more
-    after the last row that passed."""
-
-    def __init__(self, time_col: str, order_col: str, period_ms: int):
-        super().__init__(time_col, order_col, None)
-        self.period_ns = period_ms * 1_000_000
-
-    def beats(self, t: int, best: int) -> bool:
-        return t - best >= self.period_ns
-
-
-def dedup_stream(df: DataFrame, keys: list[str], newer: bool = True,
-                 time_col: str = "event_time", order_col: str = "msg_seq",
-                 ttl_ms: int | None = None) -> DataFrame:
-    """Streaming form of ``keep_newer`` (or ``keep_earlier`` with
-    ``newer=False``).  With ``ttl_ms`` a key's state expires that long after
-    its last write (processing time), so a repeat arriving later passes again.
-    Needs the RocksDB state store provider.
-    """
-    cls = NewerThanSeen if newer else EarlierThanSeen
-    return _per_key(df, keys, cls(time_col, order_col, ttl_ms))
+def pass_by_rule(df: DataFrame, keys: list[str], rule: str, at: Column, period_seconds: int = 0,
+                 clock: str | None = None, known: GroupedData | None = None) -> DataFrame:
+    """The rows of a stream that pass ``PassByRule``, compared by the time
+    ``at``.  ``known`` holds the last time of keys that passed earlier (``_at`` in
+    microseconds), grouped by ``keys``."""
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    staged = df.withColumn("_at", F.unix_micros(at)) \
+        .withColumn("_until", F.unix_millis(clock) if clock else F.lit(None).cast("long"))
+    return staged.groupBy(*keys).transformWithState(
+        PassByRule(rule, period_seconds * 1_000_000, clock is not None, "reject_reason" in df.columns), staged.schema,
+        "Append", "EventTime" if clock else "None", known, clock or "").drop("_at", "_until")
 
 
-def first_in_period(df: DataFrame, keys: list[str], period_ms: int, time_col: str = "msg_time",
-                    order_col: str = "msg_seq") -> DataFrame:
-    """Each key's first row by arrival, remembered for ``period_ms`` of
-    ``time_col``.  The clock is a column, so a replay gives the same rows."""
-    return _per_key(df, keys, FirstInPeriod(time_col, order_col, period_ms))
+class Conversions(StatefulProcessor):
+    """Pairs each payment of a user with the user's first registration by
+    arrival, if it was made at or before the payment.
 
+    A payment waits for the registration until the watermark passes its window;
+    a registration is remembered for good."""
 
-def _per_key(df: DataFrame, keys: list[str], processor: _RunningExtreme) -> DataFrame:
-    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return df.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=processor,
-        outputStructType=df.schema,
-        outputMode="Append",
-        timeMode="ProcessingTime" if processor.ttl_ms else "None")
-
-
-# Conversion rows emitted by the funnel processor.
-CONVERSION_SCHEMA = T.StructType([
-    T.StructField("msg_seq", T.LongType(), True),
-    T.StructField("order_id", T.LongType(), True),
-    T.StructField("user_id", T.LongType(), True),
-    T.StructField("register_time", T.TimestampType(), True),
-    T.StructField("order_time", T.TimestampType(), True),
-    T.StructField("is_converted", T.BooleanType(), True),
-])
-
-_PENDING_SCHEMA = T.StructType([
-    T.StructField("msg_seq", T.LongType(), True),
-    T.StructField("order_id", T.LongType(), True),
-    T.StructField("order_ns", T.LongType(), True),
-])
-
-
-class ConversionProcessor(StatefulProcessor):
-    """Per user: remember the first registration (by arrival) and pair each
-    payment with it.
-
-    Input rows carry ``kind`` ('registration' or 'payment'), ``msg_seq``,
-    ``order_id`` and ``event_time``.  A payment arriving before the user's
-    registration is known waits in state (expiring ``pending_ttl_ms`` after
-    it was stored); when the registration comes, waiting payments at or after
-    it are emitted.  A payment before the registration time gives no row.
-    """
-
-    def __init__(self, horizon_ms: int, pending_ttl_ms: int | None):
-        self.horizon_ns = horizon_ms * 1_000_000
-        self.pending_ttl_ms = pending_ttl_ms
+    def __init__(self, horizon: int):
+        self.horizon = horizon
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.registered = handle.getValueState("registered", _STATE_SCHEMA)
-        self.pending = handle.getListState("pending", _PENDING_SCHEMA, self.pending_ttl_ms)
-
-    def _row(self, user, seq, order, reg_ns, order_ns):
-        return (seq, order, user, pd.Timestamp(reg_ns), pd.Timestamp(order_ns),
-                order_ns - reg_ns <= self.horizon_ns)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("msg_seq", kind="stable")
-        times = pd.to_datetime(batch["event_time"]).astype("datetime64[ns]").astype("int64")
-        reg = self.registered.get()[0] if self.registered.exists() else None
-        out = []
-        for kind, seq, order, t in zip(batch["kind"], batch["msg_seq"], batch["order_id"], times):
-            if kind == "registration":
-                if reg is None:
-                    reg = int(t)
-                    self.registered.update((reg,))
-                    if self.pending.exists():
-                        for p_seq, p_order, p_ns in self.pending.get():
-                            if p_ns >= reg:
-                                out.append(self._row(user, p_seq, p_order, reg, p_ns))
-                        self.pending.clear()
-            elif reg is not None:
-                if int(t) >= reg:
-                    out.append(self._row(user, int(seq), int(order), reg, int(t)))
-            else:
-                self.pending.appendValue((int(seq), int(order), int(t)))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in CONVERSION_SCHEMA.fields])
+        self.handle = handle
+        self.registered = handle.getValueState("registered", "at long")
+        self.waiting = handle.getListState("waiting", "at long, until long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = self.registered.get()[0] if self.registered.exists() else None
+        payments, first = [], None
+        for row in rows:
+            if not row["registers"]:
+                payments.append((row["_at"], row["_until"]))
+            elif known is None and (first is None or _arrival(row) < _arrival(first)):
+                first = row
+        if first is not None:
+            known = first["_at"]
+            self.registered.update((known,))
+            payments += list(self.waiting.get())
+            self.waiting.clear()
+        if known is None:
+            for payment in payments:
+                self.waiting.appendValue(payment)
+                self.handle.registerTimer(payment[1])
+            return
+        for at, until in payments:
+            if at >= known:
+                yield Row(window_start=datetime.fromtimestamp(until // 1000, timezone.utc), is_converted=at - known <= self.horizon)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        left = [p for p in self.waiting.get() if p[1] > expiredTimerInfo.getExpiryTimeInMs()]
+        self.waiting.clear()
+        if left:
+            self.waiting.put(left)
+        return iter(())
 
     def close(self) -> None:
         pass
-
-
-def conversion_stream(payments: DataFrame, registrations: DataFrame,
-                      horizon_ms: int = 30 * 60 * 1000,
-                      pending_ttl_ms: int | None = 24 * 3600 * 1000) -> DataFrame:
-    """Streaming form of ``strata.operators.funnels.conversions`` over cleaned
-    payments and valid registrations (the processor keeps each user's first
-    registration by arrival)."""
-    cols = ["user_id", "msg_seq", "order_id", "event_time"]
-    pay = payments.select(*cols, F.lit("payment").alias("kind"))
-    reg = registrations.select("user_id", "msg_seq", F.lit(None).cast("long").alias("order_id"),
-                               "event_time", F.lit("registration").alias("kind"))
-    both = pay.unionByName(reg)
-    both.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return both.groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=ConversionProcessor(horizon_ms, pending_ttl_ms),
-        outputStructType=CONVERSION_SCHEMA,
-        outputMode="Append",
-        timeMode="ProcessingTime" if pending_ttl_ms else "None")

@@ -40,6 +40,16 @@ def test_last_click_before_payment(spark):
     assert got == {1: (2, None), 2: (None, None), 3: (None, None)}
 
 
+def test_last_click_is_handed_on_over_hours(spark):
+    """A busy user: the last click may lie hours before the payment."""
+    clicks = spark.createDataFrame([(i, 5, i, "app", _t(1 + i // 12, i % 12 * 2)) for i in range(48) if i % 7],
+                                   "msg_seq long, user_id long, product_id long, channel string, event_time timestamp")
+    paid = spark.createDataFrame([(i, i, 5, 10, _t(1 + i // 12, i % 12 * 2) + dt.timedelta(minutes=i)) for i in range(48)],
+                                 "msg_seq long, order_id long, user_id long, amount long, event_time timestamp")
+    got = {r.msg_seq: r.click_seq for r in journeys.last_click_before_payment(paid, clicks).collect()}
+    assert got == {i: i if i % 7 else i - 1 if i else None for i in range(48)}
+
+
 def test_daily_retention(spark):
     seen = "user_id long, event_time timestamp"
     users = spark.createDataFrame([(1, _t(1, 12)), (2, _t(1)), (3, _t(2))], seen)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.scan import chunk_boundaries, running_aggregate
+from strata.operators.scan import arrival_chunk, running_aggregate
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +25,8 @@ def rows(spark):
 @pytest.mark.parametrize("keys", [[], ["k"]])
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_chunked_equals_plain_window(rows, how, keys, inclusive):
-    cuts = chunk_boundaries(rows, "seq", rows_per_chunk=250, max_chunks=64)
-    assert len(cuts) > 5
     got = running_aggregate(rows, "v", "seq", how=how, keys=keys, inclusive=inclusive,
-                            out_col="r", cuts=cuts)
+                            out_col="r", chunk=arrival_chunk("seq", 700))
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     w = Window.partitionBy(*keys).orderBy("seq").rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
@@ -38,10 +36,6 @@ def test_chunked_equals_plain_window(rows, how, keys, inclusive):
     assert a == b
 
 
-def test_hot_key_is_split_over_chunks(rows):
-    cuts = chunk_boundaries(rows, "seq", rows_per_chunk=250, max_chunks=64)
-    from strata.operators.scan import chunk_expression
-    sizes = (rows.filter("k = 1").groupBy(chunk_expression(F.col("seq"), cuts).alias("c"))
-             .count().collect())
-    assert len(sizes) > 5
-    assert max(r["count"] for r in sizes) < 400
+def test_a_hot_key_is_spread_over_chunks(rows):
+    sizes = rows.filter("k = 1").groupBy(arrival_chunk("seq", 700)).count().collect()
+    assert len(sizes) > 10 and max(r["count"] for r in sizes) < 150

@@ -1,5 +1,6 @@
 """Sinks: keyed upsert, partition overwrite, external table, message round trip."""
 
+import datetime as dt
 import glob
 import json
 import os
@@ -9,50 +10,58 @@ from pyspark.sql import functions as F
 
 import support
 from strata.plans import commerce, publish
-from strata.sources.tables import VersionedTable, overwrite_external_table, write_partitions
+from strata.sources.tables import overwrite_external_table, read_stored, upsert, write_batch, write_partitions
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_upsert_replaces_by_key_and_skips_replayed_versions(spark):
-    path = tempfile.mkdtemp(prefix="upsert-")
-    t = VersionedTable(spark, path, ["k", "w"])
-    first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (None, 1, "n")], "k long, w long, v string")
-    assert t.upsert(first, 0, "q") == 1
-    second = spark.createDataFrame([(2, 1, "B"), (3, 1, "c"), (None, 1, "N")], "k long, w long, v string")
-    assert t.upsert(second, 1, "q") == 2
-    want = [(1, 1, "a"), (2, 1, "B"), (3, 1, "c"), (None, 1, "N")]
-    assert _rows(t.read()) == sorted(want, key=str)
-    # A replayed batch changes nothing.
-    t.upsert(spark.createDataFrame([(2, 1, "X")], "k long, w long, v string"), 1, "q")
-    assert _rows(t.read()) == sorted(want, key=str)
-    # A query with a new checkpoint counts its batches from 0 again.
-    t.upsert(spark.createDataFrame([(2, 1, "X")], "k long, w long, v string"), 0, "other")
-    assert (2, 1, "X") in _rows(t.read())
-
-
-def test_half_written_version_is_not_read(spark):
-    path = tempfile.mkdtemp(prefix="half-")
-    t = VersionedTable(spark, path, ["k"])
-    t.upsert(spark.createDataFrame([(1, "a")], "k long, v string"), 0, "q")
-    # Data without a commit, as a write that died leaves it.
-    spark.createDataFrame([(1, "half")], "k long, v string").write.parquet(f"{path}/_part=all/version=000000002-dead")
-    assert _rows(t.read()) == [(1, "a")]
-    t.upsert(spark.createDataFrame([(1, "b")], "k long, v string"), 1, "q")
-    assert _rows(t.read()) == [(1, "b")]
+def test_upsert_replaces_by_key_in_touched_days_only(spark):
+    path = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    schema = "k long, v string, day date"
+    first, second = dt.date(2026, 10, 1), dt.date(2026, 10, 2)
+    upsert(spark.createDataFrame([(1, "a", first), (2, "b", second), (None, "n", second)], schema), path, ["k"], "day")
+    untouched = glob.glob(os.path.join(path, "day=2026-10-01", "*.parquet"))
+    update = spark.createDataFrame([(2, "B", second), (3, "c", second), (None, "N", second)], schema)
+    for _ in range(2):  # a repeated update changes nothing
+        upsert(update, path, ["k"], "day")
+        assert _rows(spark.read.parquet(path).select("k", "v")) == sorted([(1, "a"), (2, "B"), (3, "c"), (None, "N")], key=str)
+    assert glob.glob(os.path.join(path, "day=2026-10-01", "*.parquet")) == untouched
+
+
+def test_a_micro_batch_is_written_once(spark):
+    path = tempfile.mkdtemp(prefix="batches-") + "/t"
+    rows = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert read_stored(spark, path, rows.schema).collect() == []
+    write_batch(rows, path, "q-0")
+    write_batch(rows.where("false"), path, "q-1")
+    write_batch(rows.withColumn("v", F.lit("replayed")), path, "q-0")
+    # What a write that died leaves is written anew.
+    os.makedirs(f"{path}/batch=q-2/_temporary")
+    write_batch(rows.withColumn("k", F.lit(2).cast("long")), path, "q-2")
+    assert _rows(read_stored(spark, path, rows.schema)) == [(1, "a"), (2, "a")]
 
 
 def test_product_dim_reload_leaves_content_unchanged(spark):
     out = tempfile.mkdtemp(prefix="dim-")
-    folder = support.data_dir("sf0.001")
-    v1 = publish.publish_product_dim(spark, folder, out)
-    table = VersionedTable(spark, os.path.join(out, "dim_product_lookup"), ["product_id"])
-    before = _rows(table.read())
-    v2 = publish.publish_product_dim(spark, folder, out)
-    assert v2 == v1 + 1
-    assert _rows(table.read()) == before
+    for _ in range(2):
+        publish.publish_product_dim(spark, support.data_dir("sf0.001"), out)
+        table = spark.read.parquet(os.path.join(out, "product_dim_load"))
+        assert _rows(table) == _rows(commerce.product_dim_load(spark, support.data_dir("sf0.001")))
+
+
+def test_layers_of_a_refresh_agree(spark):
+    folder, out = support.data_dir("sf0.001"), tempfile.mkdtemp(prefix="refresh-")
+    for _ in range(2):  # the second run replaces the tables of the first
+        got = {r.table_name: (r.row_count, r.total_gmv) for r in publish.commerce_tables_refresh(spark, folder, out).collect()}
+        assert len(got) == 14 and got["dwd_user_click"][1] is None
+        for name in ("dwd_order_status", "dws_order_trade", "ads_product_funnel", "ads_overall_dashboard"):
+            assert got[name][0] == getattr(commerce, name)(spark, folder).count()
+        assert got["dws_order_trade"][1] == got["ads_realtime_gmv_1min"][1] == got["ads_overall_dashboard"][1]
+        assert got["dws_product_trade_wide"][1] == got["ads_product_ranking"][1]
+    rejects = spark.read.parquet(os.path.join(out, "order_status_log_rejects"))
+    assert rejects.count() == sum(r.rejected_rows for r in commerce.order_status_reject_counts(spark, folder).collect()) > 0
 
 
 def test_dynamic_partition_overwrite_keeps_other_partitions(spark):
@@ -99,34 +108,9 @@ def test_product_messages_write_nulls(spark):
     assert any_row.msg_key == str(any_row.product_id)
 
 
-def test_publish_order_status_counts_rejects(spark):
-    out = tempfile.mkdtemp(prefix="dwd-")
-    counts = publish.publish_order_status(spark, support.data_dir("sf0.01"), out)
-    rejects = spark.read.parquet(os.path.join(out, "dwd_order_status_rejects"))
-    assert sum(counts.values()) == rejects.count() > 0
-    assert spark.read.parquet(os.path.join(out, "dwd_order_status")).count() > 0
-
-
 def test_publish_clinic_writes_partitions(spark):
     out = tempfile.mkdtemp(prefix="clinic-")
     publish.publish_clinic(spark, support.data_dir("sf0.001"), out)
     assert glob.glob(os.path.join(out, "dwd_clinic", "dt=*"))
     assert glob.glob(os.path.join(out, "dwd_prescription", "visit_date=*"))
     assert spark.table("dws_patient_clinic_summary").count() > 0
-
-
-def test_day_partitioned_upsert_rewrites_only_touched_days(spark):
-    import datetime as dt
-    import glob as g
-
-    path = tempfile.mkdtemp(prefix="upsert-days-")
-    t = VersionedTable(spark, path, ["k"], part_time="ts")
-    d1, d2 = dt.datetime(2026, 10, 1, 1), dt.datetime(2026, 10, 2, 1)
-    t.upsert(spark.createDataFrame([(1, d1, "a"), (2, d2, "b")], "k long, ts timestamp, v string"),
-             0, "q")
-    t.upsert(spark.createDataFrame([(2, d2, "B"), (3, d2, "c")], "k long, ts timestamp, v string"),
-             1, "q")
-    assert _rows(t.read().select("k", "v")) == [(1, "a"), (2, "B"), (3, "c")]
-    assert g.glob(os.path.join(path, "_part=d20261001", "version=000000001-*"))
-    assert not g.glob(os.path.join(path, "_part=d20261001", "version=000000002-*"))
-    assert g.glob(os.path.join(path, "_part=d20261002", "version=000000002-*"))

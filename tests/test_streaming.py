@@ -6,41 +6,64 @@ oldest first, so the watermark advances between slices.
 
 import datetime as dt
 import json
-import os
 import tempfile
 import time
 
 import pytest
-
 from pyspark.sql import functions as F
 
-from strata.operators.trade import TRADE_COLUMNS
-from strata.sources.tables import VersionedTable, query_id
-from strata.streaming import jobs
+from strata.schemas import RAW_FEED_SCHEMA
+from strata.sources.feeds import end_of_input, read_feed_stream
+from strata.streaming import cleaning, totals, windows
+from strata.streaming.run import count_late_rows, run_to_end, start_console
+
+T0 = dt.datetime(2026, 10, 1)
+END = T0 + dt.timedelta(days=9)
+ONE = {"files_per_batch": 1, "state_partitions": 2}
+STATUS_FEED = "order_status_log"
+
+
+def _message(seq, second, fields, partition=0, arrived=None):
+    fields = {**fields, "timestamp": int((T0 - dt.datetime(1970, 1, 1)).total_seconds() + second) * 1000}
+    return seq, "k", json.dumps(fields), arrived or T0 + dt.timedelta(seconds=second), partition
+
+
+def _status(seq, order, status, amount, second, user=7, partition=0, **more):
+    return _message(seq, second, {"order_id": order, "status": status, "user_id": user, "product_id": 1000, "channel": "APP",
+                                  "is_new_user": 0, "amount": amount}, partition, **more)
+
 
-T0 = dt.datetime(2026, 10, 1, 0, 0, 0)
-EPOCH = dt.datetime(1970, 1, 1)
+def _payment(seq, order, user, second, partition=0):
+    return _message(seq, second, {"order_id": order, "user_id": user, "product_id": 1, "category_id": 1, "amount": 5}, partition)
 
 
-def _ms(seconds):
-    return int((T0 - EPOCH).total_seconds() * 1000 + seconds * 1000)
+def _register(seq, user, second, arrived=None):
+    return _message(seq, second, {"user_id": user, "user_name": "made up", "age": 30}, arrived=arrived)
 
 
-def _status(seq, order, status, amount, second, user=7):
-    return (seq, str(order), json.dumps({
-        "order_id": order, "status": status, "user_id": user, "product_id": 1000,
-        "category_id": 101, "province": "北京", "channel": "APP", "is_new_user": 0,
-        "amount": amount, "timestamp": _ms(second)}), T0)
+def _end(seq=10**6):
+    return seq, None, end_of_input(END), END, 0
 
 
-def _write_slices(spark, root, slices):
-    src = os.path.join(root, "source")
-    for i, rows in enumerate(slices):
-        df = spark.createDataFrame(rows, "msg_seq long, msg_key string, msg_value string, "
-                                         "msg_time timestamp")
-        df.coalesce(1).write.parquet(os.path.join(src, f"slice-{i:04d}"))
-        time.sleep(0.05)
-    return os.path.join(src, "*")
+class Feed:
+    """A folder of slices that a test adds to."""
+
+    def __init__(self, spark):
+        self.spark, self.root, self.n = spark, tempfile.mkdtemp(prefix="feed-"), 0
+
+    def add(self, *slices):
+        for rows in slices:
+            self.spark.createDataFrame(rows, RAW_FEED_SCHEMA).coalesce(1).write.parquet(f"{self.root}/{self.n:04d}")
+            self.n += 1
+            time.sleep(0.02)
+        return self
+
+    @property
+    def path(self):
+        return f"{self.root}/*"
+
+    def stream(self):
+        return read_feed_stream(self.spark, self.path, 1)
 
 
 @pytest.fixture
@@ -48,151 +71,175 @@ def root():
     return tempfile.mkdtemp(prefix="stream-")
 
 
-def _windows(spark, path):
-    table = VersionedTable(spark, path, ["window_start"]).read()
-    return {(r.window_start - T0).total_seconds(): r for r in table.collect()}
-
-
-def test_late_row_kept_then_dropped(spark, root):
-    slices = [
-        [_status(1, 1, "PAID", 100, 1)],
-        [_status(2, 2, "PAID", 100, 300)],          # stream reaches 5 min
-        [_status(3, 3, "PAID", 5, 2)],              # [0, 10) still open: counted
-        [_status(4, 4, "PAID", 100, 600)],          # stream reaches 10 min
-        [_status(5, 5, "PAID", 100, 601)],
-        [_status(6, 6, "PAID", 7, 3)],              # window ended before 10 min - 7 min
-    ]
-    source = _write_slices(spark, root, slices)
-    table = os.path.join(root, "trade")
-    q = jobs.start_trade_summary(spark, source, os.path.join(root, "ckpt"), table,
-                                 max_files_per_trigger=1)
-    jobs.run_to_end(q, 300)
-    got = _windows(spark, table)
-    assert got[0.0].gmv == 105 and got[0.0].order_count == 2
-    assert jobs.rows_dropped_as_late(q) >= 1
-
-
-def test_status_dedup_and_replayed_batch(spark, root):
-    slices = [[_status(1, 1, "PAID", 100, 5), _status(2, 1, " paid", 100, 5)],
-              [_status(3, 1, "Paid", 100, 3)],
-              [_status(4, 1, "PAID", 100, 8), _status(5, 1, "REFUNDED", 100, 9)]]
-    source = _write_slices(spark, root, slices)
-    table = os.path.join(root, "trade")
-    q = jobs.start_trade_summary(spark, source, os.path.join(root, "ckpt"), table,
-                                 max_files_per_trigger=1)
-    jobs.run_to_end(q, 300)
-    got = _windows(spark, table)
-    # Payments at 5 and 8 pass; the equal repeat and the older one drop.
-    assert (got[0.0].gmv, got[0.0].refund_amount, got[0.0].pay_user_count) == (100, 100, 2)
-    t = VersionedTable(spark, table, ["window_start"])
-    before = t.latest_version()
-    # The first batch again, with other content, leaves the table as it was.
-    t.upsert(t.read().withColumn("gmv", F.lit(-1).cast("long")), 0, query_id(spark, os.path.join(root, "ckpt")))
-    assert t.latest_version() == before and _windows(spark, table)[0.0].gmv == 100
-
-
-def test_cleaning_state_expires(spark, root):
-    first = [_status(1, 1, "PAID", 100, 5)]
-    source = _write_slices(spark, root, [first])
-    table = os.path.join(root, "dwd")
-    ckpt = os.path.join(root, "ckpt")
-    jobs.run_to_end(jobs.start_order_status_cleaning(spark, source, ckpt, table, ttl_ms=1), 300)
-    time.sleep(1.5)
-    # The same payment again, once its key's state has expired: it passes
-    # again (without expiry an equal time would drop it).
-    again = spark.createDataFrame([_status(2, 1, "PAID", 100, 5)],
-                                  "msg_seq long, msg_key string, msg_value string, "
-                                  "msg_time timestamp")
-    again.coalesce(1).write.parquet(os.path.join(root, "source", "slice-0001"))
-    jobs.run_to_end(jobs.start_order_status_cleaning(spark, source, ckpt, table, ttl_ms=1), 300)
-    rows = spark.read.parquet(table).collect()
-    assert sorted(r.msg_seq for r in rows) == [1, 2]
-
-
-def test_cleaning_state_without_expiry_drops_repeat(spark, root):
-    source = _write_slices(spark, root, [[_status(1, 1, "PAID", 100, 5)],
-                                         [_status(2, 1, "PAID", 100, 5)]])
-    table = os.path.join(root, "dwd")
-    jobs.run_to_end(jobs.start_order_status_cleaning(spark, source, os.path.join(root, "c"),
-                                                     table, ttl_ms=None, max_files_per_trigger=1), 300)
-    assert [r.msg_seq for r in spark.read.parquet(table).collect()] == [1]
-
-
-def _message(seq, key, fields):
-    """A made-up feed message."""
-    return (seq, str(key), json.dumps(fields), dt.datetime(2026, 10, 1))
-
-
-def test_late_registration_counts_in_streamed_funnel(spark, root):
-    base = _ms(0)
-    pay = [_message(1, 1, {"order_id": 1, "user_id": 7, "product_id": 1, "category_id": 1, "amount": 5,
-                           "timestamp": base + 60_000}),
-           _message(2, 2, {"order_id": 2, "user_id": 8, "product_id": 1, "category_id": 1, "amount": 5,
-                           "timestamp": base + 3_700_000})]
-    reg = [_message(1, 8, {"user_id": 8, "user_name": "ab", "age": 30, "timestamp": base + 3_690_000})]
-    late = [_message(2, 7, {"user_id": 7, "user_name": "cd", "age": 30, "timestamp": base})]
-    pays = _write_slices(spark, os.path.join(root, "pay"), [pay])
-    # User 7's registration arrives after payments of an hour later.
-    regs = _write_slices(spark, os.path.join(root, "reg"), [reg, late])
-    table = os.path.join(root, "funnel")
-    jobs.run_to_end(jobs.start_user_funnel(spark, pays, regs, os.path.join(root, "ckpt"), table, max_files_per_trigger=1))
-    rows = VersionedTable(spark, table, ["window_start"]).read().collect()
-    assert sorted((r.register_count, r.converted_count) for r in rows) == [(1, 1), (1, 1)]
+def _append(rows, root, **options):
+    run_to_end(windows.append_windows(rows, f"{root}/checkpoint", f"{root}/table", state_partitions=2, **options), 300)
+    found = rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/table").collect()
+    return {(r.window_start - T0).total_seconds(): r for r in found}
 
 
-def test_unfinished_stream_raises(spark, root):
-    source = _write_slices(spark, root, [[_status(i, i, "PAID", 100, i)] for i in range(1, 9)])
-    query = jobs.start_trade_summary(spark, source, os.path.join(root, "c"), os.path.join(root, "t"), max_files_per_trigger=1)
-    with pytest.raises(TimeoutError):
-        jobs.run_to_end(query, 1)
+def _clean(spark, feed, name, root, **options):
+    run_to_end(cleaning.start_cleaning(spark, feed.path, name, f"{root}/checkpoint", f"{root}/table", f"{root}/rejects", **ONE, **options), 300)
+    return [sorted(r.msg_seq for r in spark.read.parquet(f"{root}/{t}").collect()) for t in ("table", "rejects")]
+
+
+# ------------------------------------------------------------------ closed windows
+
+def test_windows_are_written_once_and_late_rows_reported(spark, root):
+    feed = Feed(spark).add([_status(1, 1, "PAID", 100, 1), _status(2, 1, "PAID", 100, 1)], [_status(3, 2, "PAID", 70, 300)],
+                           [_status(4, 3, "PAID", 5, 2)], [_status(5, 4, "PAID", 100, 600)], [_status(6, 5, "PAID", 100, 601)])
+    trade = windows.trade_summary(feed.stream())
+    first = _append(trade, root, late=f"{root}/late")
+    # The order at 2 s came while its window was open.
+    assert {t: (r.gmv, r.order_count, r.pay_user_count) for t, r in first.items()} == {0.0: (105, 2, 2)}
+    # After a restart: five rows behind the bound, then the end.
+    feed.add([_status(10 + i, 10 + i, "PAID", 1, i) for i in range(5)], [_end()])
+    second = _append(windows.trade_summary(feed.stream()), root, late=f"{root}/late")
+    assert second[0.0] == first[0.0] and {t: r.gmv for t, r in second.items()} == {0.0: 105, 300.0: 70, 600.0: 200}
+    time.sleep(1)  # reports follow their batch
+    assert count_late_rows(spark, f"{root}/late") == 5
+
+
+def test_distinct_counts_and_minutes_follow_from_closed_windows(spark, root):
+    rows = [_status(1, 1, "PAID", 10, 1), _status(2, 1, " paid", 10, 5), _status(3, 2, "PAID", 10, 8), _status(4, 2, "REFUNDED", 4, 9, user=8),
+            _status(5, 3, "PAID", 10, 15), _status(6, 4, "REFUNDED", 3, 30)]
+    feed = Feed(spark).add(rows, [_end()])
+    short = _append(windows.trade_summary(feed.stream()), f"{root}/short")
+    assert {t: tuple(r)[2:] for t, r in short.items()} == {0.0: (26, 4, 2, 3, 0, 1), 10.0: (10, 0, 1, 1, 0, 1)}
+    minute, = _append(windows.minute_revenue(feed.stream()), f"{root}/minute").values()
+    assert tuple(minute)[2:8] == (36, 4, 3, 4, 0, 2)
+    product, = _append(windows.product_ranking(feed.stream()), f"{root}/product").values()
+    assert (product.gmv, product.order_count, product.pay_user_count) == (36, 3, 2)
+
+
+def test_replayed_windows_replace_their_rows(spark, root):
+    feed = Feed(spark).add([_status(1, 1, "PAID", 10, 1)], [_end()])
+    for run in "ab":  # a new checkpoint sends every window again
+        run_to_end(windows.upsert_windows(windows.trade_summary(feed.stream()), ["window_start"], f"{root}/{run}", f"{root}/table",
+                                          state_partitions=2), 300)
+    assert [r.gmv for r in spark.read.parquet(f"{root}/table").collect()] == [10]
+
+
+def test_no_messages_give_an_empty_table(spark, root):
+    assert _append(windows.trade_summary(Feed(spark).add([], [_end()]).stream()), root) == {}
+
+
+# ------------------------------------------------------------------ two inputs
+
+def test_equal_offsets_of_two_partitions_both_count(spark, root):
+    payments = Feed(spark).add([_payment(1, 1, 7, 60), _payment(1, 2, 7, 61, partition=1)], [_end()])
+    # The registration arrives two hours after the payments.
+    users = Feed(spark).add([_register(1, 9, 1)], [_register(2, 7, 0, arrived=T0 + dt.timedelta(hours=2))], [_end()])
+    row, = _append(windows.funnel_windows(payments.stream(), users.stream()), root).values()
+    assert (row.register_count, row.converted_count) == (2, 2)
+
 
+@pytest.mark.parametrize("ignore_idle", [False, True])
+def test_a_silent_feed_holds_windows_back_unless_ignored(spark, root, ignore_idle):
+    payments = Feed(spark).add([_payment(1, 1, 7, 60)], [_payment(2, 2, 8, 40_000)], [_payment(3, 3, 8, 40_001)])
+    users = Feed(spark).add([_register(1, 7, 0)])
+    rows = windows.funnel_windows(payments.stream(), users.stream())
+    assert len(_append(rows, root, ignore_idle=ignore_idle)) == ignore_idle
 
-def test_dashboard_follows_the_funnel(spark, root):
-    tables = [VersionedTable(spark, os.path.join(root, n), ["window_start"], "window_start") for n in ("trade", "funnel", "board")]
-    start, end = dt.datetime(2026, 10, 1), dt.datetime(2026, 10, 1, 0, 0, 10)
-    tables[0].upsert(spark.createDataFrame([(start, end, 100, 0, 1, 1, 0, 1)], ", ".join(
-        f"{c} {'timestamp' if c.startswith('window') else 'long'}" for c in TRADE_COLUMNS)))
-    jobs.refresh_dashboard(spark, *tables)
-    assert tables[2].read().first().register_count is None
-    tables[1].upsert(spark.createDataFrame([(start, end, 4, 3)], "window_start timestamp, window_end timestamp, "
-                                                                 "register_count long, converted_count long"))
-    jobs.refresh_dashboard(spark, *tables)
-    assert tables[2].read().first().register_count == 4
 
+def test_dashboard_keeps_windows_without_registrations(spark, root):
+    orders = Feed(spark).add([_status(1, 1, "PAID", 10, 61), _status(2, 2, "PAID", 20, 700)], [_end()])
+    payments = Feed(spark).add([_payment(1, 1, 7, 61)], [_end()])
+    users = Feed(spark).add([_register(1, 7, 5)], [_end()])
+    rows = _append(windows.dashboard(orders.stream(), payments.stream(), users.stream()), root)
+    assert {t: (r.gmv, r.register_count) for t, r in rows.items()} == {60.0: (10, 1), 700.0: (20, None)}
 
-def _click(seq, second, province):
-    return (seq, "7", json.dumps({
-        "user_id": 7, "action": "view", "product_id": 1000, "category_id": 101, "province": province,
-        "channel": "APP", "timestamp": _ms(second)}), T0)
 
+# ------------------------------------------------------------------ cleaning
 
-def test_first_click_is_kept_within_and_across_batches(spark, root):
-    source = _write_slices(spark, root, [[_click(2, 1, "b"), _click(1, 1, "a")], [_click(3, 1, "c"), _click(4, 2, "d")]])
-    checkpoint, table = os.path.join(root, "ckpt"), os.path.join(root, "clicks")
-    for _ in range(2):  # the second run finds nothing new
-        jobs.run_to_end(jobs.start_click_cleaning(spark, source, checkpoint, table, max_files_per_trigger=1))
-        assert sorted((r.msg_seq, r.province) for r in spark.read.parquet(table).collect()) == [(1, "a"), (4, "d")]
-    # A new checkpoint reads all messages again, and the stored clicks still count.
-    jobs.run_to_end(jobs.start_click_cleaning(spark, source, checkpoint + "2", table))
-    assert spark.read.parquet(table).count() == 2
+def test_one_pass_writes_clean_and_rejected_rows(spark, root):
+    bad = (2, "k", "{not json", T0, 0)
+    feed = Feed(spark).add([_status(3, 1, "PAID", 1, 5), bad, _status(1, 1, " paid", 1, 5)], [_status(4, 1, "Paid", 1, 3), _status(5, 1, "PAID", 1, 8)])
+    assert _clean(spark, feed, STATUS_FEED, root) == [[1, 5], [2]]
+    assert _clean(spark, feed, STATUS_FEED, root) == [[1, 5], [2]]  # nothing new
+    reject, = spark.read.parquet(f"{root}/rejects").collect()
+    assert (reject.msg_value, reject.reject_reason) == ("{not json", "malformed")
+
+
+def test_clicks_survive_a_first_batch_of_rejects(spark, root):
+    def click(seq, second, province):
+        return _message(seq, second, {"user_id": 7, "action": "view", "product_id": 1000, "province": province})
+
+    feed = Feed(spark).add([(1, "k", "", T0, 0)], [click(3, 1, "b"), click(2, 1, "a")], [click(4, 1, "c"), click(5, 2, "d")])
+    assert _clean(spark, feed, "user_click_log", root) == [[2, 5], [1]]
+
+
+def test_a_status_is_forgotten_by_arrival_time(spark, root):
+    def paid(seq, hour):
+        return _status(seq, 1, "PAID", 1, 5, arrived=T0 + dt.timedelta(hours=hour))
+
+    feed = Feed(spark).add([paid(1, 0)], [paid(2, 1)], [_status(3, 2, "PAID", 1, 5, arrived=T0 + dt.timedelta(hours=30))], [paid(4, 31)])
+    assert _clean(spark, feed, STATUS_FEED, f"{root}/a", forget_after_seconds=24 * 3600)[0] == [1, 3, 4]
+    assert _clean(spark, feed, STATUS_FEED, f"{root}/b")[0] == [1, 3]
 
 
 def test_registration_is_remembered_for_thirty_days(spark, root):
-    def register(seq, day):
-        return (seq, "7", json.dumps({"user_id": 7, "user_name": "made up", "age": 30, "gender": 1, "province": "a",
-                                      "vip_level": 0, "timestamp": _ms(seq)}), T0 + dt.timedelta(days=day))
-
-    source = _write_slices(spark, root, [[register(1, 0), register(2, 29)], [register(3, 30), register(4, 59)], [register(5, 60)]])
-    table = os.path.join(root, "users")
-    jobs.run_to_end(jobs.start_registration_cleaning(spark, source, os.path.join(root, "ckpt"), table, max_files_per_trigger=1))
-    assert sorted(r.msg_seq for r in spark.read.parquet(table).collect()) == [1, 3, 5]
-
-
-def test_minute_revenue_replaces_changed_windows(spark, root):
-    source = _write_slices(spark, root, [[_status(1, 1, "PAID", 100, 1), _status(2, 2, "PAID", 50, 12)],
-                                         [_status(3, 3, "PAID", 25, 2)]])
-    report = os.path.join(root, "report")
-    jobs.run_to_end(jobs.start_minute_revenue(spark, source, os.path.join(root, "ckpt"), os.path.join(root, "short"),
-                                              report, max_files_per_trigger=1))
-    row, = _windows(spark, report).values()
-    assert (row.gmv, row.order_count, row.pay_user_count) == (175, 3, 3)
+    feed = Feed(spark).add(*[[_register(seq, 7, 5, arrived=T0 + dt.timedelta(days=day))] for seq, day in enumerate((0, 29, 30, 59, 60))])
+    assert _clean(spark, feed, "user_register_log", root)[0] == [0, 2, 4]
+
+
+def test_a_new_stream_goes_on_from_cleaned_history(spark, root):
+    raw = spark.createDataFrame([_status(1, 1, "PAID", 1, 5), _status(2, 2, "PAID", 1, 5)], RAW_FEED_SCHEMA)
+    cleaning.clean_history(raw, STATUS_FEED, f"{root}/table", f"{root}/rejects")
+    history = spark.read.parquet(f"{root}/table/batch={cleaning.HISTORY}")
+    feed = Feed(spark).add([_status(3, 1, "PAID", 1, 5), _status(4, 2, "PAID", 1, 6), _status(5, 3, "PAID", 1, 1)])
+    assert _clean(spark, feed, STATUS_FEED, root, history=history)[0] == [1, 2, 4, 5]
+
+
+# ------------------------------------------------------------------ carried on
+
+def test_running_total_continues_after_a_restart(spark, root):
+    def bought(seq, amount, action="purchase"):
+        return _message(seq, seq, {"order_id": seq, "user_id": 1, "action": action, "amount": amount})
+
+    feed = Feed(spark).add([bought(2, 5), bought(1, 10)], [bought(3, 9, "view")])
+    for more in ([bought(4, None), bought(5, 7)], [bought(6, 1)]):
+        run_to_end(totals.start_purchase_totals(spark, feed.path, f"{root}/checkpoint", f"{root}/table", **ONE), 300)
+        feed.add(more)
+    run_to_end(totals.start_purchase_totals(spark, feed.path, f"{root}/checkpoint", f"{root}/table", **ONE), 300)
+    assert sorted((r.msg_seq, r.running_gmv) for r in spark.read.parquet(f"{root}/table").collect()) == [(1, 10), (2, 15), (4, 15), (5, 22), (6, 23)]
+
+
+def test_lateness_does_not_depend_on_batches(spark, root):
+    rows = [_status(1, 1, "PAID", 10, 1), _status(2, 2, "PAID", 20, 1000), _status(3, 3, "PAID", 5, 2), _status(4, 3, "REFUNDED", 2, 1001)]
+    for name, slices in (("a", [rows]), ("b", [[r] for r in rows])):
+        run_to_end(totals.start_late_revenue(spark, Feed(spark).add(*slices).path, f"{root}/{name}/checkpoint", f"{root}/{name}/report",
+                                             f"{root}/{name}/late", **ONE), 300)
+        report, = spark.read.parquet(f"{root}/{name}/report").collect()
+        assert tuple(report) == (T0.date(), 4, 33, 1, 5, 1000 - 420 - 10)
+        assert [r.msg_seq for r in spark.read.parquet(f"{root}/{name}/late").collect()] == [3]
+
+
+def test_shops_of_one_topic_stay_apart(spark, root):
+    feed = Feed(spark).add([_status(1, 1, "PAID", 10, 1), _status(1, 1, "PAID", 99, 1, partition=1)],
+                           [_status(2, 1, "PAID", 50, 9), _status(3, 1, "REFUNDED", 4, 9)])
+    run_to_end(totals.start_shop_revenue(spark, feed.path, f"{root}/checkpoint", f"{root}/table", **ONE), 300)
+    got = {r.partition_id: (r.paid_orders, r.refunded_orders, r.refund_amount, r.gmv) for r in spark.read.parquet(f"{root}/table").collect()}
+    assert got == {0: (1, 1, 4, 6), 1: (1, 0, 0, 99)}
+
+
+def test_minutes_are_compared_with_the_day_before(spark, root):
+    day = 24 * 3600
+    feed = Feed(spark).add([_status(1, 1, "PAID", 10, 1), _status(2, 2, "PAID", 7, 70)], [_status(3, 3, "PAID", 25, day + 5)], [_end()])
+    run_to_end(totals.start_day_comparison(windows.minute_revenue(feed.stream()), f"{root}/checkpoint", f"{root}/table", state_partitions=2), 300)
+    got = {(r.window_start - T0).total_seconds(): (r.gmv, r.gmv_day_before, r.gmv_change) for r in spark.read.parquet(f"{root}/table").collect()}
+    assert got == {0: (10, None, None), 60: (7, None, None), day: (25, 10, 15)}
+
+
+# ------------------------------------------------------------------ running
+
+def test_unfinished_stream_raises(spark, root):
+    feed = Feed(spark).add(*[[_status(i, i, "PAID", 100, i)] for i in range(1, 9)])
+    query = windows.append_windows(windows.trade_summary(feed.stream()), f"{root}/checkpoint", f"{root}/table")
+    with pytest.raises(TimeoutError):
+        run_to_end(query, 1)
+
+
+def test_console_shows_rows(spark):
+    query = start_console(Feed(spark).add([_end()]).stream().select(F.col("msg_seq")), available_now=True)
+    run_to_end(query, 120)
+    assert query.lastProgress.numInputRows == 1
