@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from strata.llm.words import split_words
 
 LANES = 120
-# Three counters of 20 bits share one 64-bit sum.
-PACK, WIDTH = 3, 20
+# Two counters of 32 bits share one 64-bit sum.  A text that fits in a row has
+# fewer pairs than either holds, so none runs into the other.
+PACK, WIDTH = 2, 32
 SUMS = 4
 
 
@@ -59,8 +60,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text_col: str = "text")
     # The paragraph's own hash rides on its first pair, so that it counts once.
     first = F.coalesce("at", F.lit(0)) == 0
     lane = F.pmod("pair", F.lit(LANES)).cast("int")
-    step = F.when(lane % PACK == 0, F.lit(1)).when(lane % PACK == 1, F.lit(1 << WIDTH)) \
-        .when(lane % PACK == 2, F.lit(1 << 2 * WIDTH)).otherwise(0).cast("long")
+    step = F.when(lane % PACK == 0, F.lit(1)).when(lane % PACK == 1, F.lit(1 << WIDTH)).otherwise(0).cast("long")
     placed = pairs.select(*held, F.floor(lane / PACK).cast("int").alias("slot"), step.alias("step"),
                           F.when(first, F.col("a")).otherwise(0).alias("a"), F.when(first, F.col("b")).otherwise(0).alias("b"))
     packed = [F.sum(F.when(F.col("slot") == i, F.col("step")).otherwise(0)).alias(f"s{i}") for i in range(LANES // PACK)]
@@ -74,8 +74,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text_col: str = "text")
 
 
 def _combine(a: Column, b: Column, sign: int) -> Column:
-    return F.zip_with(F.transform(a, lambda x, i: F.struct(x.alias("x"), i.alias("i"))), b, lambda x, y: F.pmod(
-        x["x"] + sign * y, F.when(x["i"] < LANES, F.lit(1 << WIDTH)).otherwise(F.lit(1 << 32))))
+    return F.zip_with(a, b, lambda x, y: F.pmod(x + sign * y, F.lit(1 << WIDTH)))
 
 
 def insert(vector: Column, paragraphs: Column) -> Column:
@@ -95,9 +94,9 @@ def likeness(a: Column, b: Column) -> Column:
 
     x, y = F.slice(a, 1, LANES), F.slice(b, 1, LANES)
     n, m = total(x), total(y)
-    xy = total(F.zip_with(x, y, lambda p, q: (p * q).cast("double"))) - n * m / LANES
-    xx = total(F.transform(x, lambda p: (p * p).cast("double"))) - n * n / LANES
-    yy = total(F.transform(y, lambda p: (p * p).cast("double"))) - m * m / LANES
+    xy = total(F.zip_with(x, y, lambda p, q: p.cast("double") * q)) - n * m / LANES
+    xx = total(F.transform(x, lambda p: p.cast("double") * p)) - n * n / LANES
+    yy = total(F.transform(y, lambda p: p.cast("double") * p)) - m * m / LANES
     close = F.when((xx > 0) & (yy > 0), F.least(F.greatest(xy / F.sqrt(xx * yy), F.lit(0.0)), F.lit(1.0))).otherwise(0.0)
     return F.when(a == b, 1.0).otherwise(close)
 
