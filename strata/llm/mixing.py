@@ -7,9 +7,9 @@ budget is a subset-sum problem: which documents add up to it?
 
 Documents of equal length are interchangeable there, so the problem is solved
 on the number of documents of each exact length.  An even share of every length
-covers nearly all of the budget and keeps the mix representative; a
-bounded-knapsack dynamic program over the counts still free fills what is left
-to the word, or as near as the lengths allow.  The documents themselves are
+covers most of the budget and keeps the mix representative; a bounded-knapsack
+dynamic program over the counts still free fills what is left to the word, or as
+near as the lengths allow.  The documents themselves are
 drawn by a seeded hash, as many of each length as the solution says.
 
 Only counts travel: one row per source and length.  The largest group that one
@@ -63,14 +63,28 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float], total
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, exact: int = EXACT) -> np.ndarray:
     """How many documents of each length to take, at most ``counts``, so that
-    their words come as near to ``budget`` as possible without exceeding it."""
-    take = np.zeros(len(lengths), np.int64)
+    their words come as near to ``budget`` as possible without exceeding it.
+
+    Budgets up to ``exact`` are met as nearly as any choice can.  The more of it
+    an even share covers, the more representative the choice, so less is left to
+    it only while the rest can't be filled to the word."""
+    if budget <= 0 or not (lengths * counts).sum():
+        return np.zeros(len(lengths), np.int64)
+    best = None
+    for share in (1 - 1e-9, 0.9, 0.5, 0.0):
+        take = _fill(lengths, counts, budget, exact, share)
+        if best is None or (lengths * take).sum() > (lengths * best).sum():
+            best = take
+        if (lengths * best).sum() == budget:
+            break
+    return best
+
+
+def _fill(lengths: np.ndarray, counts: np.ndarray, budget: int, exact: int, share: float) -> np.ndarray:
     size = int((lengths * counts).sum())
-    if budget <= 0 or not size:
-        return take
     if budget >= size:
         return counts.astype(np.int64)
-    take += np.floor(counts * (budget / size) * (1 - 1e-9)).astype(np.int64)
+    take = np.floor(counts * (budget / size) * share).astype(np.int64)
     left = budget - int((lengths * take).sum())
     # Long documents first, until the rest is small enough to be solved exactly.
     for i in np.argsort(-lengths):
