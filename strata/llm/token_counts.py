@@ -9,7 +9,9 @@ document's count is the sum over its words.
 
 Texts are read where they are stored, and one number per document is returned;
 nothing is shuffled.  The trie of a task is emptied when it is full, so memory
-does not grow with the number of distinct words.
+does not grow with the number of distinct words.  A word of more than
+``LONGEST_SHARED`` bytes is scored by itself, in a window as long as the longest
+piece.
 
 Defined cases: a null or empty text has no words and no tokens; of equally good
 cuts the one with fewer pieces counts; documents of any length are read whole.
@@ -18,7 +20,8 @@ cuts the one with fewer pieces counts; documents of any length are read whole.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pandas as pd
@@ -37,6 +40,10 @@ def rank_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
     return {piece: -math.log(r + 1) - total for piece, r in ranks.items()}
 
 
+# Bytes of a word up to which its prefixes are kept in the trie.
+LONGEST_SHARED = 1_000
+
+
 class PieceTrie:
     """Distinct words with the best cut of each of their prefixes."""
 
@@ -55,24 +62,18 @@ class PieceTrie:
         known = self.counts.get(word)
         if known is not None:
             return known
+        data = word.encode()
+        if len(data) > LONGEST_SHARED:
+            return self._count_alone(data)
         if len(self.best) > self.max_nodes:
             self._empty()
-        data = word.encode()
         path, children, best, pieces = [0], self.children, self.best, self.pieces
         for end in range(1, len(data) + 1):
             key = path[-1] << 8 | data[end - 1]
             node = children.get(key)
             if node is None:
-                top, fewest = -math.inf, 0
-                for start in range(max(0, end - self.longest), end):
-                    score = self.scores.get(data[start:end])
-                    if score is not None:
-                        score, n = score + best[path[start]], pieces[path[start]] + 1
-                        if score > top or score == top and n < fewest:
-                            top, fewest = score, n
-                if not fewest:
-                    raise ValueError("the vocabulary does not hold all single bytes")
                 node = children[key] = len(best)
+                top, fewest = self._best_end(data, end, [(best[n], pieces[n]) for n in path[-self.longest:]])
                 best.append(top)
                 pieces.append(fewest)
             path.append(node)
@@ -81,6 +82,28 @@ class PieceTrie:
             self.counts[word] = count
         return count
 
+    def _best_end(self, data: bytes, end: int, before: Sequence[tuple[float, int]]) -> tuple[float, int]:
+        """Score and piece count of the best cut of ``data[:end]``, from those
+        of the prefixes ``before`` it."""
+        top, fewest = -math.inf, 0
+        for start, (best, pieces) in enumerate(before, end - len(before)):
+            score = self.scores.get(data[start:end])
+            if score is not None:
+                score += best
+                if score > top or score == top and pieces + 1 < fewest:
+                    top, fewest = score, pieces + 1
+        if not fewest:
+            raise ValueError("the vocabulary does not hold all single bytes")
+        return top, fewest
+
+    def _count_alone(self, data: bytes) -> int:
+        """The count of a word too long to be worth sharing.  Only the prefixes
+        that one piece can reach back to are held."""
+        window = deque([(0.0, 0)], self.longest)
+        for end in range(1, len(data) + 1):
+            window.append(self._best_end(data, end, window))
+        return window[-1][1]
+
 
 @lru_cache(maxsize=2)
 def _trie(file_name: str) -> PieceTrie:
