@@ -57,6 +57,14 @@ def word_rule(verdict: str, *words: str) -> UrlRule:
     return UrlRule("-".join(words), verdict, rf"(?:[^/]*[.\-])?{joined}(?:[.\-:][^/]*)?(?:/|$)", words, len(words))
 
 
+def read_rules(table: DataFrame) -> list[UrlRule]:
+    """Rules from a table with ``verdict`` and either ``site`` (like
+    ``example.com/en/``) or ``words`` (like ``spam farm``).  Rules travel with
+    every task, so the table must fit in memory; rows without either are left out."""
+    rows = table.select("verdict", "site", "words").where("site IS NOT NULL OR words IS NOT NULL").collect()
+    return [site_rule(r.verdict, r.site) if r.site else word_rule(r.verdict, *r.words.split()) for r in rows if r.site or r.words.split()]
+
+
 # Host words of sites that carry spam, gambling, drug trade or trackers.
 UNWANTED_HOSTS = [word_rule("block", *words.split()) for words in (
     "spam", "spam farm", "casino", "casinos", "bets", "betting", "poker", "jackpot", "pills", "pharmacy", "viagra",
