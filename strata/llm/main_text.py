@@ -6,7 +6,8 @@ two passes.
 Parts that never belong to an article (menus, headers, footers, sidebars,
 notices, adverts, forms, reader comments) are left out beforehand.
 
-First pass: blocks that mostly consist of links are unwanted.  For all others
+First pass: blocks that mostly consist of links are unwanted, but for sentences
+within an ``article`` or ``main`` element, which are left to the second pass.  For all others
 the evidence is added up.  Long blocks with many stop words read like prose,
 which speaks for them; very long ones with hardly any are lists or tables of
 labels, which speaks against them; a place inside an ``article`` or ``main``
@@ -31,7 +32,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -92,7 +93,9 @@ UNWANTED_NAMES = re.compile(
     r"signup|slot|stories|thread|title|top|unit|widget|wrap|wrapper|\d+))*", re.I)
 HEADER_NAMES = re.compile(r"(?:(?:site|page|main|global|top)[_-]?)?header", re.I)
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+# A quote opens a value only directly behind the equals sign.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)>""", re.S)
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -114,11 +117,34 @@ class Tag:
     end: int = 0  # of a start tag: the number of the tag at which its element ends
 
 
+def find_tags(page: str) -> Callable[[int], re.Match | None]:
+    """A search for the next tag from a place on.
+
+    A tag whose end is not found is cut off, or has a stray quote that swallows
+    it.  From there on values are not told apart, so that no later search reads
+    the rest of the page once more."""
+    tag, last = TAG, page.rfind(">")
+
+    def search(at: int) -> re.Match | None:
+        nonlocal tag
+        while 0 <= (at := page.find("<", at)) and (at < last or page.startswith("<!--", at)):
+            found = tag.match(page, at) or (TAG.match(page, at) if page[at + 1] in "!?" else None)
+            if found:
+                return found
+            if tag is TAG and (page[at + 1].isalpha() or page[at + 1] == "/" and page[at + 2].isalpha()):
+                tag = PLAIN_TAG
+            else:
+                at += 1
+        return None
+
+    return search
+
+
 def read_tags(page: str) -> list[Tag]:
     """The tags of a page in order; scripts and the like count as one tag."""
     tags: list[Tag] = []
-    at, endless = 0, set()
-    while found := TAG.search(page, at):
+    at, endless, search = 0, set(), find_tags(page)
+    while found := search(at):
         at, name = found.end(), (found[2] or "").lower()
         if name in RAW and not found[1]:
             end = None if name in endless else RAW[name].search(page, at)
@@ -127,7 +153,7 @@ def read_tags(page: str) -> list[Tag]:
             else:
                 endless.add(name)
                 # Without an end tag code reaches up to the body, a text up to the next tag.
-                end = PAGE_BEGINS.search(page, at) if name in ("script", "style") else TAG.search(page, at)
+                end = PAGE_BEGINS.search(page, at) if name in ("script", "style") else search(at)
                 at = end.start() if end else len(page)
             name = ""
         tags.append(Tag(found.start(), at, name, bool(found[1]), found[3] or ""))
@@ -303,7 +329,11 @@ def first_labels(found: list[Block]) -> list[bool | None]:
         if reads < 0 and not known and SENTENCE.search(block.text):
             reads = 0
         evidence = reads + block.inside
-        labels.append(False if links else evidence > 0 if evidence else None)
+        if links:
+            # Within an article a linked sentence is text; a linked label is not.
+            labels.append(None if block.inside and SENTENCE.search(block.text) else False)
+        else:
+            labels.append(evidence > 0 if evidence else None)
     return labels
 
 

@@ -103,12 +103,15 @@ def test_mix_meets_targets(spark):
 
 def test_budget_fit_is_the_best_subset():
     draw = np.random.default_rng(1)
-    for _ in range(100):
-        lengths = np.unique(draw.integers(1, 15, 4))
+    for _ in range(2_000):
+        lengths = np.unique(draw.integers(1, 60, 5))
         counts = draw.integers(1, 4, len(lengths))
-        budget = int(draw.integers(0, 40))
+        budget = int(draw.integers(0, 250))
         take = mixing.fit_budget(lengths, counts, budget)
-        assert (take <= counts).all() and (take * lengths).sum() <= budget
+        sums = {0}
+        for n, most in zip(lengths.tolist(), counts.tolist()):
+            sums = {s + n * k for s in sums for k in range(most + 1)}
+        assert (take <= counts).all() and (take * lengths).sum() == max(s for s in sums if s <= budget)
 
 
 def test_language_accuracy_on_held_out_documents(spark):
@@ -173,6 +176,16 @@ def test_piece_counts_equal_brute_force(ranks):
         assert trie.count(word) == -best[-1][1]
 
 
+def test_a_very_long_word_stays_within_the_node_limit(ranks, monkeypatch):
+    scores = token_counts.rank_scores(ranks)
+    trie = token_counts.PieceTrie(scores, max_nodes=2_000)
+    word = "thinganding" * 90
+    shared = trie.count(word)
+    monkeypatch.setattr(token_counts, "LONGEST_SHARED", 100)
+    assert token_counts.PieceTrie(scores).count(word) == shared
+    assert trie.count("thing" * 40_000) > 0 and len(trie.best) < 2_000
+
+
 def test_fingerprints_add_up(spark):
     texts = [(0, "a b c\nd e f"), (1, "d e f\na b c"), (2, "a b c"), (3, "d e f"), (4, None), (5, ""), (6, "a b c\nx y z")]
     rows = fingerprints.fingerprints(spark.createDataFrame(texts, "at int, text string"), ["at"]).collect()
@@ -184,6 +197,17 @@ def test_fingerprints_add_up(spark):
     assert row[0] == v[0] and row[1] == v[2] and row[2] == 1 and 0.2 < row[3] < 0.9
 
 
+def test_fingerprints_count_millions_of_equal_pairs(spark):
+    texts = [(0, "a " * 1_200_000 + "\nx y"), (1, "a " * 1_200_000), (2, "x y")]
+    rows = fingerprints.fingerprints(spark.createDataFrame(texts, "at int, text string").coalesce(1), ["at"]).collect()
+    v = {r["at"]: r["vector"] for r in rows}
+    assert sum(v[1][:fingerprints.LANES]) == 1_199_999
+    df = spark.createDataFrame([(v[0], v[1], v[2])], "whole array<long>, first array<long>, second array<long>")
+    row = df.select(fingerprints.insert(F.col("first"), F.col("second")), fingerprints.delete(F.col("whole"), F.col("first")),
+                    fingerprints.likeness(F.col("whole"), F.col("first"))).first()
+    assert row[0] == v[0] and row[1] == v[2] and row[2] > 0.99
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     full, less = sharding.fill_table(names, 1_009), sharding.fill_table(names[:-1], 1_009)

@@ -1,6 +1,8 @@
 """Web page operators on small made-up pages and URLs."""
 
+import random
 import re
+import time
 
 import support
 from strata.llm import queries, url_rules
@@ -43,6 +45,28 @@ def test_density_is_weighed_with_the_place():
     assert extract(f"<article><p>{PROSE}</p>{menu}<p>{labels}</p>{menu}</article>") == PROSE
 
 
+def test_stray_quotes_leave_no_markup():
+    for tag in ("<a href=x title=Bob's>", '<a href="x" ">', "<a href=x title=\"a>b\" '>", "<a data-x = 'a>b' b=>", '<a href="x"title="y">'):
+        assert extract(f"<article><p>{PROSE} {tag}Link</a> end.</p></article>") == f"{PROSE} Link end.", tag
+    assert extract(f'<article><p>{PROSE}</p><p title="cut off>More text. And more.</p></article>').startswith(PROSE)
+
+
+def test_linked_sentences_of_an_article_stay():
+    linked = "<p><a href=x>Read here how it went on.</a></p>"
+    assert extract(f"<article><p>{PROSE}</p>{linked}<p>{PROSE}</p></article>") == f"{PROSE} Read here how it went on. {PROSE}"
+
+
+def test_time_grows_with_the_page():
+    for part in ('<a b="', '<a b=">"', "<a b='", "<", "<a ", '="', "<a =", "<!", "</"):
+        def seconds(n):
+            begin = time.process_time()
+            extract(part * n)
+            return time.process_time() - begin
+
+        seconds(10)
+        assert seconds(100_000) < 30 * max(seconds(10_000), 0.05), part
+
+
 def test_missing_end_tags_end_nothing_else():
     for page in (f"<html><head><title>T</title><meta charset=x><body><p>{PROSE}</p></body></html>", f"<head><title>T<p>{PROSE}",
                  f'<p class="notice">Note<p>{PROSE}</p>', f'<p class="notice">Note<div>{PROSE}</div>',
@@ -91,3 +115,18 @@ def test_index_finds_what_testing_all_rules_finds():
     all_.always = [e for entries in all_.filed.values() for e in entries]
     for site in ("www.example.com/en/a", "x.example.com/en", "my.bets.net/fr/", "ads-track.org/", "pills:80/", "a-b.net/es/"):
         assert index.judge(site) == all_.judge(site)
+
+
+def test_thousands_of_rules_from_a_table(spark):
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(900)]
+    rows = [(draw.choice(["allow", "block"]), f"{draw.choice(words)}.{draw.choice(['com', 'net'])}/{draw.choice(['', 'a/', 'a/b'])}", None)
+            for _ in range(2_500)] + [("block", None, " ".join(draw.sample(words, draw.randint(1, 2)))) for _ in range(2_500)]
+    rows += [("block", None, None), ("block", None, " ")]
+    rules = url_rules.read_rules(spark.createDataFrame(rows, "verdict string, site string, words string").coalesce(1))
+    assert len(rules) == 5_000
+    index, all_ = url_rules.RuleIndex(rules, {"com": 9_999, "net": 9_999, "a": 9_999, "b": 9_999}), url_rules.RuleIndex(rules, {})
+    all_.always, all_.filed = [e for entries in all_.filed.values() for e in entries], {}
+    for _ in range(60):
+        site = f"{draw.choice(words)}{draw.choice('.-')}{draw.choice(words)}.{draw.choice(['com', 'net', 'org'])}/{draw.choice(['', 'a/', 'a/bc', 'x'])}"
+        assert index.judge(site) == all_.judge(site) and len(index.candidates(site)) < 100
