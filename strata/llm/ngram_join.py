@@ -17,8 +17,8 @@ into fragments (vertical partitioning):
    hub, so pairs themselves are never listed.
 3. Within a cluster the overlaps are counted fragment by fragment and summed
    per pair.  Only a spanning forest of the links leaves the task.  Clusters
-   beyond ``TILE`` texts are cut into tiles that are compared two at a time by
-   different tasks.
+   beyond ``TILE`` texts are compared with their hub first, and only what does
+   not link with it is compared with all others, in tiles.
 
 Texts with the same words in the same order count as one text throughout.
 
@@ -36,7 +36,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -158,7 +158,8 @@ def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
 def clusters(leading: DataFrame, percent: int) -> DataFrame:
     """``hub``, ``node``: clusters such that linked texts share one."""
     shared = leading.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
-    rare = F.sort_array(F.collect_list(F.struct("texts", "gram")))
+    # A set, as copies of a text may come from many tasks.
+    rare = F.sort_array(F.collect_set(F.struct("texts", "gram")))
     # ceil(size * percent / 100) is the size of the smallest text it may link with.
     least = F.expr(f"CAST((s - CEIL(s * {percent} / 100)) DIV 2 + 1 AS INT)")
     found = leading.join(shared, "gram").groupBy("node", "size").agg(
@@ -204,24 +205,55 @@ def link_cluster(grams: list[np.ndarray], percent: int) -> np.ndarray:
         group = lower
 
 
+def _near_hub(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Which members of a tile link with the hub, whose row is among them."""
+    hub = np.frombuffer(rows.loc[rows["node"] == rows["hub"], "grams"].iloc[0], np.uint64)
+    own = rows[rows["node"] != rows["hub"]]
+    linked = []
+    for grams in own["grams"]:
+        grams = np.frombuffer(grams, np.uint64)
+        shared = np.count_nonzero(hub[np.minimum(np.searchsorted(hub, grams), len(hub) - 1)] == grams)
+        linked.append(100 * shared >= percent * (len(hub) + len(grams) - shared))
+    return own[["hub", "node"]].assign(linked=np.array(linked, bool))
+
+
+def _tile(tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), tiles).cast("int")
+
+
+def _all_tiles(tiles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), (tiles - 1).cast("int")))
+
+
 def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``u``, ``v`` that connect each group of linked texts."""
-    tiles = stored(members.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).where("tiles > 1"))
-    # Two tiles meet in one task, which compares all texts of both.
-    mine = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    pairs = F.when(F.col("tiles") == 1, F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))).otherwise(
-        F.transform(F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("tile")),
-                    lambda t: F.struct(F.least(t, F.col("tile")).alias("a"), F.greatest(t, F.col("tile")).alias("b"))))
-    placed = members.join(sent_if_small(tiles), "hub", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1))) \
-        .withColumn("tile", mine).select("hub", "node", F.explode(pairs).alias("pair"))
+    """Edges ``u``, ``v`` that connect each group of linked texts.
+
+    A cluster of up to ``TILE`` texts is compared in one task.  In a larger one
+    all texts are compared with the hub first.  Those that link with it are one
+    group already; only the others, few among near copies, are compared with
+    every text of the cluster, tile by tile."""
+    large = stored(members.groupBy("hub").agg(F.ceil(F.count("*") / TILE).alias("tiles")).where("tiles > 1"))
+    inside = members.join(sent_if_small(large), "hub")
+    tiled = inside.where("node <> hub").select("hub", "node", _tile(F.col("tiles")).alias("tile")) \
+        .unionByName(large.select("hub", F.col("hub").alias("node"), _all_tiles(F.col("tiles")).alias("tile")))
+    near = stored(tiled.join(sets, "node").groupBy("hub", "tile").applyInPandas(
+        lambda rows: _near_hub(rows, percent), "hub long, node long, linked boolean"))
+    others = near.where("NOT linked")
+    rests = stored(others.groupBy("hub").agg(F.ceil(F.count("*") / TILE).alias("rests")))
+    rests = sent_if_small(rests.join(large, "hub"))
+    one = F.lit(0).alias("rest"), F.lit(0).alias("tile")
+    placed = members.join(sent_if_small(large), "hub", "left_anti").select("hub", "node", *one) \
+        .unionByName(others.join(rests, "hub").select("hub", "node", _tile(F.col("rests")).alias("rest"), _all_tiles(F.col("tiles")).alias("tile"))) \
+        .unionByName(members.join(rests, "hub").select("hub", "node", _all_tiles(F.col("rests")).alias("rest"), _tile(F.col("tiles")).alias("tile")))
 
     def connect(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
+        rows = rows.drop_duplicates("node").sort_values("node", ignore_index=True)
         group = link_cluster([np.frombuffer(g, np.uint64) for g in rows["grams"]], percent)
         nodes = rows["node"].to_numpy()
         return pd.DataFrame({"u": nodes, "v": nodes[group]})[group != np.arange(len(group))]
 
-    return placed.join(sets, "node").groupBy("hub", "pair.a", "pair.b").applyInPandas(connect, "u long, v long")
+    found = placed.join(sets, "node").groupBy("hub", "rest", "tile").applyInPandas(connect, "u long, v long")
+    return found.unionByName(near.where("linked").select(F.col("node").alias("u"), F.col("hub").alias("v")))
 
 
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
