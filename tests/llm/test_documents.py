@@ -1,7 +1,6 @@
 """Document operators against brute force, exact round trips and held-out
 accuracy, on small rows built here.  All texts are made up for the test."""
 
-import os
 import random
 import re
 from collections import Counter
