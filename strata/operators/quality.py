@@ -91,17 +91,3 @@ def reject_counts(tagged: DataFrame) -> DataFrame:
     """Rejected messages per reason (reasons that occur at least once)."""
     return (rejected_rows(tagged).groupBy("reject_reason")
             .agg(F.count(F.lit(1)).alias("rejected_rows")))
-
-
-def observe_reject_counts(tagged: DataFrame, name: str = "reject_counts"):
-    """Attach per-reason reject counters that are reported when the job runs.
-
-    Returns ``(df, observation)``; read ``observation.get`` after an action.
-    The counts are collected alongside the write, with no extra pass.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation(name)
-    reasons = ["malformed"] + [r for r, _ in order_status_rules()]
-    metrics = [F.count_if(F.col("reject_reason") == F.lit(r)).alias(r) for r in reasons]
-    return tagged.observe(obs, *metrics), obs
