@@ -16,6 +16,7 @@ from strata.schemas import RAW_FEED_SCHEMA
 from strata.sources.feeds import end_of_input, read_feed_stream
 from strata.streaming import cleaning, totals, windows
 from strata.streaming.run import count_late_rows, run_to_end, start_console
+from strata.streaming.state import GROUPS
 
 T0 = dt.datetime(2026, 10, 1)
 END = T0 + dt.timedelta(days=9)
@@ -190,6 +191,23 @@ def test_a_new_stream_goes_on_from_cleaned_history(spark, root):
     assert _clean(spark, feed, STATUS_FEED, root, history=history)[0] == [1, 2, 4, 5]
 
 
+def test_state_is_kept_by_group_not_by_key(spark, root):
+    feed = Feed(spark).add([_payment(i, i, i, i) for i in range(3000)], [_payment(3000 + i, i, i, i) for i in range(3000)])
+    query = cleaning.start_cleaning(spark, feed.path, "order_paid_log", f"{root}/checkpoint", f"{root}/table", f"{root}/rejects", **ONE)
+    run_to_end(query, 300)
+    assert spark.read.parquet(f"{root}/table").count() == 3000
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= GROUPS
+
+
+def test_conversions_keep_state_by_group(spark, root):
+    payments = Feed(spark).add([_payment(i, i, i, 60) for i in range(3000)], [_payment(9999, 9999, 1, 70)])
+    users = Feed(spark).add([_register(i, i, 0) for i in range(3000)], [_register(9999, 9999, 1)])
+    query = windows.append_windows(windows.funnel_windows(payments.stream(), users.stream()), f"{root}/checkpoint", f"{root}/table", state_partitions=2)
+    run_to_end(query, 300)
+    # At most the registrations and the waiting payments of each group.
+    assert all(op.numRowsTotal <= 2 * GROUPS for op in query.lastProgress.stateOperators)
+
+
 # ------------------------------------------------------------------ carried on
 
 def test_running_total_continues_after_a_restart(spark, root):
