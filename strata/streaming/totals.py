@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators.cleaning import ORDER_STATUS_COLUMNS
 from strata.operators.running import is_late, purchase_running_gmv, with_bound
 from strata.operators.trade import signed_ledger
+from strata.session import written_once
 from strata.sources.feeds import decode_feed
 from strata.sources.tables import batch_name, read_stored, upsert, write_batch
 from strata.streaming.cleaning import checked_rows
@@ -98,11 +99,7 @@ def start_shop_revenue(spark: SparkSession, source: str | DataFrame, checkpoint:
         F.sum(F.when(~paid, amount).otherwise(0)).alias("refund_amount"), F.sum(F.when(paid, amount).otherwise(-amount)).alias("gmv"))
 
     def write(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
-            upsert(batch, table, ["partition_id", "day"])
-        finally:
-            batch.unpersist()
+        upsert(batch, table, ["partition_id", "day"])
 
     return start(days.writeStream.outputMode("update").foreachBatch(write), spark, checkpoint, **options)
 
@@ -111,18 +108,13 @@ def start_day_comparison(minutes: DataFrame, checkpoint: str, table: str, **opti
     """Report each closed minute once, beside the same minute a day earlier.
     That one closed earlier, so it is in the table or in the same micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.persist()
-        try:
-            day = F.make_dt_interval(days=F.lit(1))
-            new = batch.select("window_start", "window_end", "gmv")
-            span = new.agg(F.min("window_start") - day, F.max("window_start") - day).first()
-            stored = read_stored(session, table, DAY_COMPARISON).where(F.col("window_start").between(*span))
-            before = stored.select("window_start", "gmv").unionByName(new.select("window_start", "gmv")).distinct() \
-                .select((F.col("window_start") + day).alias("window_start"), F.col("gmv").alias("gmv_day_before"))
-            rows = new.join(before, "window_start", "left").withColumn("gmv_change", F.col("gmv") - F.col("gmv_day_before"))
-            write_batch(rows, table, batch_name(session, checkpoint, batch_id))
-        finally:
-            batch.unpersist()
+        session, day = batch.sparkSession, F.make_dt_interval(days=F.lit(1))
+        new = written_once(batch.select("window_start", "window_end", "gmv"))
+        span = new.agg(F.min("window_start") - day, F.max("window_start") - day).first()
+        stored = read_stored(session, table, DAY_COMPARISON).where(F.col("window_start").between(*span))
+        before = stored.select("window_start", "gmv").unionByName(new.select("window_start", "gmv")).distinct() \
+            .select((F.col("window_start") + day).alias("window_start"), F.col("gmv").alias("gmv_day_before"))
+        rows = new.join(before, "window_start", "left").withColumn("gmv_change", F.col("gmv") - F.col("gmv_day_before"))
+        write_batch(rows, table, batch_name(session, checkpoint, batch_id))
 
     return start(minutes.writeStream.outputMode("append").foreachBatch(write), minutes.sparkSession, checkpoint, **options)

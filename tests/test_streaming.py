@@ -120,6 +120,14 @@ def test_replayed_windows_replace_their_rows(spark, root):
     assert [r.gmv for r in spark.read.parquet(f"{root}/table").collect()] == [10]
 
 
+def test_upserted_windows_go_through_the_state_once(spark, root):
+    feed = Feed(spark).add([_status(1, 1, "PAID", 10, 1)], [_end()])
+    query = windows.upsert_windows(windows.trade_summary(feed.stream()), ["window_start"], f"{root}/checkpoint", f"{root}/table",
+                                   state_partitions=2)
+    run_to_end(query, 300)
+    assert max(op.numRowsTotal for p in query.recentProgress for op in p.stateOperators if op.operatorName == "stateStoreSave") == 1
+
+
 def test_no_messages_give_an_empty_table(spark, root):
     assert _append(windows.trade_summary(Feed(spark).add([], [_end()]).stream()), root) == {}
 
