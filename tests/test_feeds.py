@@ -39,3 +39,11 @@ def test_time_out_of_range_is_null(spark):
 
 def test_behaviour_feed_has_a_quarantine(spark):
     assert _decode(spark, "{", "user_behavior").reject_reason == "malformed"
+
+
+def test_only_doubtful_messages_are_parsed_twice(spark):
+    """Behind a plain "or", Spark would parse every message a second time."""
+    raw = spark.createDataFrame([(1, "k", "{}", None)], "msg_seq long, msg_key string, msg_value string, msg_time timestamp")
+    plan = decode_feed(raw, "order_status_log")._jdf.queryExecution().optimizedPlan().toString()
+    assert "VariantType" in plan
+    assert "OR (size(from_json" not in plan and "OR coalesce(static_invoke(SchemaOfVariant" not in plan
