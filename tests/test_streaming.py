@@ -6,6 +6,7 @@ oldest first, so the watermark advances between slices.
 
 import datetime as dt
 import json
+import re
 import tempfile
 import time
 
@@ -16,7 +17,7 @@ from strata.schemas import RAW_FEED_SCHEMA
 from strata.sources.feeds import end_of_input, read_feed_stream
 from strata.streaming import cleaning, totals, windows
 from strata.streaming.run import count_late_rows, run_to_end, start_console
-from strata.streaming.state import GROUPS
+from strata.streaming.state import GROUPS, pass_by_rule
 
 T0 = dt.datetime(2026, 10, 1)
 END = T0 + dt.timedelta(days=9)
@@ -207,6 +208,16 @@ def test_state_is_kept_by_group_not_by_key(spark, root):
     assert query.lastProgress.stateOperators[0].numRowsTotal <= GROUPS
 
 
+def test_wide_rows_cost_python_no_more_columns(spark, root):
+    """Python takes rows apart column by column, so what it only hands on must be one column."""
+    def handed(more):
+        rows = spark.readStream.schema("msg_seq long, msg_partition int, order_id long, event_time timestamp" + more).parquet(root)
+        plan = pass_by_rule(rows, ["order_id"], "newer", F.col("event_time"))._jdf.queryExecution().analyzed().toString()
+        return re.search(r"transformWithStateUDF\((.*?)\)", plan)[1].count("#")
+
+    assert handed("") == handed(", province string, channel string, amount long")
+
+
 def test_conversions_keep_state_by_group(spark, root):
     payments = Feed(spark).add([_payment(i, i, i, 60) for i in range(3000)], [_payment(9999, 9999, 1, 70)])
     users = Feed(spark).add([_register(i, i, 0) for i in range(3000)], [_register(9999, 9999, 1)])
