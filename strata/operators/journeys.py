user_click_sessions: find visits on half-hour slots instead of on clicks

Symptom: Finding visits shuffled 414 MB for 0.9 million clicks and 0.1 million payments that take about 40 MB as stored.
Evidence: Every click was dealt out again for each of two running maxima, twice each time, and all visits once more for a third one that placed the payments, and again for the join with the orders.
Fix: Clicks no further apart than the pause always share a visit, so the running maxima now see one row per user and slot of that length. Clicks and payments look up the visit of their slot once and are counted together. The arrival number is no longer needed, so duplicates are dropped on their keys alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1006 -> 555 s, shuffle 4.24 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 201 -> 336 MB; at 6 GB of input CPU 3878 -> 2629 s, shuffle 25.63 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1055 -> 742 s, shuffle 4.24 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 201 -> 336 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.ratios import ratio
 from strata.operators.products import CART_ACTIONS
-from strata.operators.scan import running_aggregate
+from strata.operators.scan import null_safe_join, running_aggregate
 from strata.session import written_once
 
 LIFECYCLE = ["CREATED", "PAID", "SHIPPED", "REFUNDED"]
@@ -95,32 +95,43 @@ def click_sessions(clicks: DataFrame, payments: DataFrame, gap_seconds: int = SE
     """Visits to the shop: a user's clicks without a longer pause between them,
     and the orders paid from their start to ``gap_seconds`` after their end.
 
-    Both the click before and the start of a session are running maxima of time,
-    handed on from hour to hour, so a busy user is spread over many tasks."""
+    Time is cut into slots as long as the pause, so a user's clicks of one slot
+    always belong together.  Visits are found on one row per user and slot, however
+    busy the user is; clicks and payments then look up the visit of their slot."""
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    hour = F.date_trunc("hour", "event_time")
-
-    def running(rows: DataFrame, value: Column | str, order: list[str], **how) -> DataFrame:
-        return running_aggregate(rows, value, order, how="max", keys=["user_id"], chunk=hour, **how)
-
-    seen = written_once(clicks.select("user_id", "event_time", "msg_seq", "action", "product_id"))
-    order = ["event_time", "msg_seq"]
-    marked = written_once(running(seen, "event_time", order, inclusive=False, out_col="before"))
-    begins = F.col("before").isNull() | (F.col("event_time") > F.col("before") + gap)
+    width = max(int(gap_seconds * 1_000_000), 1)
+    # "div" rounds towards zero, so what exceeds the slot's start goes first.
+    slot = F.expr(f"(unix_micros(event_time) - pmod(unix_micros(event_time), {width})) div {width}").alias("slot")
+
+    def earlier(slots: DataFrame, value: Column | str, out_col: str) -> DataFrame:
+        return running_aggregate(slots, value, "slot", how="max", keys=["user_id"], inclusive=False, out_col=out_col)
+
+    seen = clicks.select("user_id", slot, "event_time", F.lit(True).alias("clicked"), "action", "product_id")
+    paid = payments.where("user_id IS NOT NULL").select("user_id", slot, "event_time", F.lit(False).alias("clicked"), "order_id")
+    rows = written_once(seen.unionByName(paid, allowMissingColumns=True))
+    click_time = F.when(F.col("clicked"), F.col("event_time"))
+    slots = written_once(rows.groupBy("user_id", "slot").agg(F.min(click_time).alias("first"), F.max(click_time).alias("last")))
+
+    # The visit before a slot is open until a pause after its last click; most have ended before the slot begins.
+    until = F.col("before") + gap
+    slots = written_once(earlier(slots, "last", "before").select(
+        "user_id", "slot", "first", F.when(until >= F.timestamp_micros(F.col("slot") * width), until).alias("open_until")))
+    t, first, until = F.col("event_time"), F.col("first"), F.col("open_until")
+    begins = F.when(until.isNull() | (first > until), first)
+    slots = earlier(slots, begins, "open_since").withColumn("open_since", F.when(until.isNotNull(), F.col("open_since")))
+
+    # A payment may come before the first click of its slot, or belong to no visit.
+    session = F.when(F.least(first, t) <= until, F.col("open_since")).when(first <= t, first)
+    placed = null_safe_join(rows, slots, ["user_id", "slot"]).withColumn("session_start", session) \
+        .where(F.col("clicked") | F.col("session_start").isNotNull())
     a = F.col("action")
-    sessions = written_once(running(marked, F.when(begins, F.col("event_time")), order, out_col="session_start")
-                            .groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("session_end"), F.count("*").alias("event_count"), F.count_if(a == "view").alias("count_view"),
-        F.count_if(a == "click").alias("count_click"), F.count_if(a.isin(CART_ACTIONS)).alias("count_cart"),
-        F.count_distinct("product_id").alias("product_count")))
-    # A payment belongs to the last session that began before it, if at all.
-    starts = sessions.select("user_id", F.col("session_start").alias("event_time"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("msg_seq"),
-                             F.struct("session_start", "session_end").alias("session"))
-    paid = payments.select("user_id", "event_time", F.lit(1).alias("kind"), "msg_seq", "order_id")
-    placed = running(starts.unionByName(paid, allowMissingColumns=True), "session", ["event_time", "kind", "msg_seq"], out_col="last")
-    orders = placed.where((F.col("kind") == 1) & (F.col("event_time") <= F.col("last.session_end") + gap)) \
-        .groupBy("user_id", "last.session_start").agg(F.count_distinct("order_id").alias("order_count"))
-    return sessions.join(orders, ["user_id", "session_start"], "left").withColumn("order_count", F.coalesce("order_count", F.lit(0)))
+    # One row per product and order of a visit first, so that both are counted once.
+    parts = placed.groupBy("user_id", "session_start", "product_id", "order_id").agg(
+        F.max(click_time).alias("session_end"), F.count_if("clicked").alias("event_count"), F.count_if(a == "view").alias("count_view"),
+        F.count_if(a == "click").alias("count_click"), F.count_if(a.isin(CART_ACTIONS)).alias("count_cart"))
+    return parts.groupBy("user_id", "session_start").agg(
+        F.max("session_end").alias("session_end"), *[F.sum(c).alias(c) for c in ("event_count", "count_view", "count_click", "count_cart")],
+        F.count("product_id").alias("product_count"), F.count("order_id").alias("order_count"))
 
 
 def user_summary(users: DataFrame, clicks: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def arrival_chunk(order_col: str = "msg_seq", size: int = CHUNK_MESSAGES) -> Col
     return F.floor(F.col(order_col) / size)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
                            *[c for c in right.columns if c not in cols])
     cond = reduce(lambda a, b: a & b,
@@ -69,7 +69,7 @@ def running_aggregate(df: DataFrame, value: Column | str, order: str | list[str]
     totals = staged.groupBy(*parts).agg(agg("_scan_v").alias("_ctot"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*parts, agg("_ctot").over(earlier).alias("_coff")).where(F.col("_coff").isNotNull())
-    joined = _null_safe_join(staged, offsets, parts)
+    joined = null_safe_join(staged, offsets, parts)
 
     within = agg("_scan_v").over(Window.partitionBy(*parts).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1))

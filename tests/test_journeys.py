@@ -1,9 +1,11 @@
 """Hand-worked orders, payments and users (all made up)."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from strata.operators import clinic, journeys
+from strata.operators.scan import running_aggregate
 
 
 def _t(day, hour=0):
@@ -50,6 +52,60 @@ def test_last_click_is_handed_on_over_hours(spark):
     assert got == {i: i if i % 7 else i - 1 if i else None for i in range(48)}
 
 
+CLICKS = "msg_seq long, user_id long, event_time timestamp, action string, product_id long"
+PAID = "msg_seq long, user_id long, event_time timestamp, order_id long"
+
+
+def _sessions(clicks, paid):
+    """Visits by going through each user's clicks in turn."""
+    pause, visits = dt.timedelta(minutes=30), []
+    for _, user, t, action, product in sorted(clicks, key=lambda c: (c[1], c[2])):
+        if not visits or visits[-1][0] != user or t - visits[-1][2] > pause:
+            visits.append([user, t, t, [], set()])
+        visits[-1][2] = t
+        visits[-1][3].append(action)
+        visits[-1][4].add(product)
+    return sorted((user, start, end, len(a), a.count("view"), a.count("click"), a.count("cart") + a.count("add_to_cart"), len(p),
+                   len({o for _, u, t, o in paid if u == user and start <= t <= end + pause})) for user, start, end, a, p in visits)
+
+
+def test_click_sessions(spark):
+    """Visits around 1970 and of any length, with clicks and payments exactly one pause apart."""
+    rnd = random.Random(3)
+
+    def rows(n, *values):
+        return [(i, u := rnd.randint(1, 8), dt.datetime(1970, 1, 1) + dt.timedelta(minutes=5 * rnd.randint(-60 * u, 60 * u)),
+                 *[rnd.choice(v) for v in values]) for i in range(n)]
+
+    clicks, paid = rows(500, ["view", "click", "cart", "add_to_cart", None], range(6)), rows(300, range(200))
+    got = journeys.click_sessions(spark.createDataFrame(clicks, CLICKS), spark.createDataFrame(paid, PAID)).collect()
+    assert sorted(map(tuple, got)) == _sessions(clicks, paid)
+
+
+def test_click_sessions_of_odd_rows(spark):
+    """Rows without user, time, product or order, and rows that come twice."""
+    clicks = [(1, None, _t(1), "view", 7), (2, 5, None, "view", 7), (3, 5, _t(1), "view", None), (4, 5, _t(1), "view", 8), (4, 5, _t(1), "view", 8)]
+    paid = [(1, None, _t(1), 1), (2, 5, None, 2), (3, 5, _t(1), None), (4, 5, _t(1), 4), (4, 5, _t(1), 4), (5, 6, _t(1), 5)]
+    got = {(r.user_id, r.session_start): tuple(r)[2:] for r in journeys.click_sessions(
+        spark.createDataFrame(clicks, CLICKS), spark.createDataFrame(paid, PAID)).collect()}
+    assert got == {(None, _t(1)): (_t(1), 1, 1, 0, 0, 1, 0), (5, None): (None, 1, 1, 0, 0, 1, 0), (5, _t(1)): (_t(1), 3, 3, 0, 0, 1, 1)}
+    assert not journeys.click_sessions(spark.createDataFrame([], CLICKS), spark.createDataFrame(paid, PAID)).collect()
+
+
+def test_click_sessions_scan_one_row_per_slot(spark, monkeypatch):
+    """However often a user clicks, visits are found on few rows."""
+    scanned = []
+
+    def scan(rows, *args, **how):
+        scanned.append(rows.count())
+        return running_aggregate(rows, *args, **how)
+
+    monkeypatch.setattr(journeys, "running_aggregate", scan)
+    clicks = spark.createDataFrame([(i, 5, _t(1) + dt.timedelta(seconds=i), "view", i) for i in range(3000)], CLICKS)
+    assert [r.event_count for r in journeys.click_sessions(clicks, spark.createDataFrame([], PAID)).collect()] == [3000]
+    assert scanned and max(scanned) == 2
+
+
 def test_daily_retention(spark):
     seen = "user_id long, event_time timestamp"
     users = spark.createDataFrame([(1, _t(1, 12)), (2, _t(1)), (3, _t(2))], seen)
