payment_last_click: deal rows out once for a running aggregate

Symptom: Finding each payment's last click shuffled 223 MB for 0.9 million clicks and 0.1 million payments that take about 40 MB as stored.
Evidence: The running aggregate joined rows with the totals of earlier chunks under null-safe keys, which the window after the join could not use, so all rows were shuffled a second time (60 MB). Totals came back for every hour of a user, also for hours without a payment.
Fix: The total of earlier chunks now stands in front of its chunk as one more row, so there is no join and rows are shuffled once. The new argument "only" names the rows to return; other chunks get no total.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 630 s, shuffle 2.21 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2443 -> 2158 s, shuffle 13.41 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 45 -> 44 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 724 -> 641 s, shuffle 2.21 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -65,8 +65,9 @@ def last_click_before_payment(payments: DataFrame, clicks: DataFrame) -> DataFra
         .select("user_id", "event_time", "msg_seq", F.lit(0).alias("kind"), click.alias("click"))
     paid = payments.select("user_id", "event_time", "msg_seq", F.lit(1).alias("kind"), "order_id", "amount")
     rows = running_aggregate(paid.unionByName(seen, allowMissingColumns=True), "click", ["event_time", "kind", "msg_seq"],
-                             how="max", keys=["user_id"], out_col="last", chunk=F.date_trunc("hour", "event_time"))
-    return rows.filter(F.col("kind") == 1).select(
+                             how="max", keys=["user_id"], out_col="last", chunk=F.date_trunc("hour", "event_time"),
+                             only=F.col("kind") == 1)
+    return rows.select(
         "msg_seq", "order_id", "user_id", "amount", F.col("event_time").alias("order_time"), "last.click_seq", "last.click_time",
         "last.click_product_id", "last.click_channel")
 

@@ -12,7 +12,8 @@ the data is needed to find them and their size does not depend on the input:
 2. offset per (key, chunk): the running total of the earlier chunks of the
    same key.  Only keys found in several chunks have one, which are few when
    keys live shortly;
-3. running total inside each (key, chunk), plus its offset.
+3. running total inside each (key, chunk), where the offset stands in front as
+   one more row.  Rows are therefore dealt out once, and joined with nothing.
 
 No task ever holds more than one chunk of one key.
 """
@@ -51,33 +52,31 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFr
 def running_aggregate(df: DataFrame, value: Column | str, order: str | list[str] = "msg_seq",
                       how: str = "sum", keys: list[str] | tuple = (),
                       inclusive: bool = True, out_col: str = "running",
-                      chunk: Column | None = None) -> DataFrame:
+                      chunk: Column | None = None, only: Column | None = None) -> DataFrame:
     """Add ``out_col``: the ``how`` aggregate of ``value`` over rows of the same
     ``keys`` in ``order`` up to this row (``inclusive``) or before it.  ``order``
     must be unique within a key.  Nulls in ``value`` are skipped; with no value
     to aggregate the result is null.
 
     ``chunk`` is a column that never decreases along ``order``, such as the hour
-    of a time; by default it is the range of the arrival number.
+    of a time; by default it is the range of the arrival number.  With ``only``,
+    the rows for which it is not true count, but are not returned.
     """
     agg = _AGGS[how]
     keys, order = list(keys), [order] if isinstance(order, str) else order
     value = F.col(value) if isinstance(value, str) else value
-    staged = df.withColumn("_scan_v", value).withColumn("_chunk", arrival_chunk(order[0]) if chunk is None else chunk)
+    asked = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+    staged = df.withColumn("_scan_v", value).withColumn("_chunk", arrival_chunk(order[0]) if chunk is None else chunk) \
+        .withColumn("_asked", asked)
     parts = keys + ["_chunk"]
 
-    totals = staged.groupBy(*parts).agg(agg("_scan_v").alias("_ctot"))
+    totals = staged.groupBy(*parts).agg(agg("_scan_v").alias("_ctot"), F.bool_or("_asked").alias("_any"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, agg("_ctot").over(earlier).alias("_coff")).where(F.col("_coff").isNotNull())
-    joined = null_safe_join(staged, offsets, parts)
-
-    within = agg("_scan_v").over(Window.partitionBy(*parts).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1))
-    off = F.col("_coff")
-    if how == "sum":
-        combined = F.when(off.isNull(), within).otherwise(off + F.coalesce(within, F.lit(0)))
-    elif how == "max":
-        combined = F.greatest(off, within)
-    else:
-        combined = F.least(off, within)
-    return joined.withColumn(out_col, combined).drop("_scan_v", "_chunk", "_coff")
+    offsets = totals.select(*parts, "_any", agg("_ctot").over(earlier).alias("_scan_v")) \
+        .where(F.col("_any") & F.col("_scan_v").isNotNull()).drop("_any")
+
+    # An offset has no "_asked", which puts it first and takes it out again.
+    within = Window.partitionBy(*parts).orderBy(F.col("_asked").isNotNull(), *order)
+    running = agg("_scan_v").over(within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    return staged.unionByName(offsets, allowMissingColumns=True).withColumn(out_col, running) \
+        .where("_asked").drop("_scan_v", "_chunk", "_asked")

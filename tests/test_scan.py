@@ -39,3 +39,24 @@ def test_chunked_equals_plain_window(rows, how, keys, inclusive):
 def test_a_hot_key_is_spread_over_chunks(rows):
     sizes = rows.filter("k = 1").groupBy(arrival_chunk("seq", 700)).count().collect()
     assert len(sizes) > 10 and max(r["count"] for r in sizes) < 150
+
+
+def test_rows_are_dealt_out_once(rows):
+    """Besides the rows, only totals of chunks are shuffled: once by chunk and once by key."""
+    plan = running_aggregate(rows, "v", "seq", keys=["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
+
+
+def test_only_some_rows_are_returned(rows):
+    how = {"how": "max", "keys": ["k"], "out_col": "r", "chunk": arrival_chunk("seq", 700)}
+    wanted = F.col("v") % 9 == 0
+    got = running_aggregate(rows, "v", "seq", only=wanted, **how)
+    assert got.columns == ["seq", "k", "v", "r"]
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, running_aggregate(rows, "v", "seq", **how).where(wanted).collect()))
+
+
+def test_rows_without_key_or_value_and_repeated_rows(spark):
+    odd = spark.createDataFrame([(1, None, None), (2, None, 5), (2, None, 5), (900, None, 4), (901, 1, None), (None, 1, 3)], "seq long, k long, v long")
+    got = running_aggregate(odd, "v", "seq", keys=["k"], out_col="r", chunk=arrival_chunk("seq", 700))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
+        (1, None, None, None), (2, None, 5, 5), (2, None, 5, 10), (900, None, 4, 14), (901, 1, None, 3), (None, 1, 3, 3)]))
